@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ebbtide.operators.journeys import page_transitions
+from ebbtide.operators.skew import find_hot_keys, look_up
 from ebbtide.schema import PAGES, Pages
 from ebbtide.sources.storage import materialize
 from ebbtide.sources.tables import small_table
@@ -65,25 +66,36 @@ def _solve_directly(pages: list[Row], moves: DataFrame) -> DataFrame:
 
 
 def _solve_by_joins(per_page: DataFrame, moves: DataFrame) -> DataFrame:
-    """Look one move further ahead per pass.
+    """Look one change of page further ahead per pass.
 
+    Staying on a page decides nothing, so chances are taken among the moves that leave it.
     ``undecided`` is the chance that a session has neither ended nor reached the target within the
-    moves seen so far, and so bounds the error that is left.
+    changes seen so far, and so bounds the error that is left.
     """
+    stays = F.col("page") == F.col("next_page")
+    pages = materialize(
+        per_page.join(moves.where(stays), "page", "left").select(
+            *per_page.columns, (F.col("n_events") - F.zeroifnull("n_moves")).alias("n_leaving")
+        )
+    )
     chances = materialize(
-        moves.join(per_page, "page").select(
-            "page", "next_page", (F.col("n_moves") / F.col("n_events")).alias("chance")
+        look_up(moves.where(~stays), pages, "page", find_hot_keys(moves, "page")).select(
+            "page", "next_page", (F.col("n_moves") / F.col("n_leaving")).alias("chance")
         )
     )
-    direct = per_page.select("page", F.col("p_next").alias("p_reach"), F.lit(0.0).alias("undecided"))
-    state = materialize(direct.withColumn("undecided", F.lit(1.0)))
+    is_hub = find_hot_keys(chances, "next_page")
+    first_step = pages.select(
+        "page",
+        (F.col("p_next") * F.col("n_events") / F.col("n_leaving")).alias("p_reach"),
+        F.lit(0.0).alias("undecided"),
+    )
+    state = first_step.withColumn("undecided", F.lit(1.0))
     while not state.where(F.col("undecided") > TOLERANCE).isEmpty():
-        onward = chances.join(state.withColumnRenamed("page", "next_page"), "next_page").select(
-            "page", F.col("chance") * F.col("p_reach"), F.col("chance") * F.col("undecided")
-        )
+        ahead = look_up(chances, state.withColumnRenamed("page", "next_page"), "next_page", is_hub)
+        later_steps = ahead.selectExpr("page", "chance * p_reach", "chance * undecided")
         state = materialize(
-            direct.union(onward)
+            first_step.union(later_steps)
             .groupBy("page")
             .agg(F.sum("p_reach").alias("p_reach"), F.sum("undecided").alias("undecided"))
         )
-    return per_page.join(state.drop("undecided"), "page")
+    return pages.join(state, "page").select(*per_page.columns, "p_reach")

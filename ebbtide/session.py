@@ -15,6 +15,10 @@ def local_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # Small jobs spend most of their time on building and compiling plans, not on rows.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("ebbtide")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

@@ -83,7 +83,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is good if it is exactly one JSON object whose numeric fields are absent, null or
     unquoted numbers of the declared type; a bare ``NaN`` is a number. Good lines fill the event
     columns, quarantined ones keep their text in ``line``. In text fields an unquoted value becomes
-    its compact JSON text. Keys are case-sensitive and the last of a repeated key counts.
+    its compact JSON text, with characters beyond U+FFFF escaped. Keys are case-sensitive and the
+    last of a repeated key counts.
     """
     line = F.col("line")
     token_types = ", ".join(f"`{_MARK}{key}`: string" for key in _KEYS.values())
