@@ -5,12 +5,29 @@ from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
     NaiveBayes,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 
 from ebbtide.operators.sampling import SEED
 
 
+class _ForestModel(RandomForestClassificationModel):
+    """Wraps its trees in Python objects only when they are asked for.
+
+    PySpark's own model does so on creation, with thousands of calls into the JVM.
+    """
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 def logistic(l2_penalty: float = 0.0) -> LogisticRegression:
     """Logistic regression with an intercept, stopped after ten iterations."""
     return LogisticRegression(maxIter=10, regParam=l2_penalty, family="binomial")
@@ -18,7 +35,7 @@ def logistic(l2_penalty: float = 0.0) -> LogisticRegression:
 
 def random_forest(max_bins: int = 32, seed: int = SEED) -> RandomForestClassifier:
     """Fifty Gini trees of depth five on bootstrap samples."""
-    return RandomForestClassifier(
+    return _Forest(
         numTrees=50, maxDepth=5, maxBins=max_bins, featureSubsetStrategy="sqrt", seed=seed
     )
 

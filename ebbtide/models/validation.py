@@ -41,7 +41,8 @@ class Validation:
     def report(self) -> DataFrame:
         """The held-out predictions, each with the F1 of its fold."""
         fold_f1 = F.get(F.lit(self.fold_f1).cast("array<double>"), "fold").alias("fold_f1")
-        return self.held_out.select("user_id", "label", "fold", "probability", "prediction", fold_f1)
+        columns = ("user_id", "label", "fold", "probability", "prediction")
+        return self.held_out.select(*columns, fold_f1)
 
 
 def cross_validate(
@@ -56,7 +57,8 @@ def cross_validate(
 
     predictions = concurrently(train.sparkSession, [partial(hold_out, n) for n in range(folds)])
     held_out = reduce(DataFrame.unionByName, predictions)
-    scores = dict(classification_metrics(held_out, ["fold"]).select("fold", "weighted_f1").collect())
+    metrics = classification_metrics(held_out, ["fold"]).collect()
+    scores = {row.fold: row.weighted_f1 for row in metrics}
     return Validation(held_out, [scores.get(fold) for fold in range(folds)])
 
 
@@ -98,7 +100,8 @@ def grid_search(
 
     def search(grid: Grid) -> tuple[list[tuple], PipelineModel]:
         settings = sorted(grid.settings)
-        trials = [partial(cross_validate, train, grid.candidate(s), folds, features) for s in settings]
+        candidates = map(grid.candidate, settings)
+        trials = [partial(cross_validate, train, c, folds, features) for c in candidates]
         f1 = {s: result.mean_f1 for s, result in zip(settings, concurrently(spark, trials))}
         best = max(settings, key=lambda setting: f1[setting] or 0.0)
         rows = [(grid.model, grid.parameter, float(s), n_train, f1[s], s == best) for s in settings]

@@ -4,9 +4,10 @@
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.clock import DAY_MS, epoch_day
@@ -15,7 +16,7 @@ from ebbtide.operators.cleaning import drop_anonymous
 from ebbtide.operators.ordering import first_per_group
 from ebbtide.operators.reshaping import aggregate_rows
 from ebbtide.operators.skew import find_hot_keys, look_up
-from ebbtide.operators.users import churned_users
+from ebbtide.operators.users import user_event_counts
 from ebbtide.schema import FEATURES, PAGES, Pages
 from ebbtide.sources.storage import materialize
 
@@ -104,12 +105,17 @@ def churn_by_attribute(
     pages: Pages = PAGES,
 ) -> DataFrame:
     """The churn rate per value of each attribute, taking a user's latest value that is not null."""
-    moment = F.struct("ts_ms", "event_id")
-    latest = (
-        F.max_by(name, F.when(F.col(name).isNotNull(), moment)).cast("string").alias(name)
-        for name in attributes
+    states = (
+        drop_anonymous(log)
+        .groupBy("user_id", *attributes)
+        .agg(ever(pages.is_cancel).alias("label"), F.max(_moment()).alias("last_seen"))
     )
-    users = drop_anonymous(log).groupBy("user_id").agg(ever(pages.is_cancel).alias("label"), *latest)
+
+    def latest(name: str) -> Column:
+        stated_at = F.when(F.col(name).isNotNull(), F.col("last_seen"))
+        return F.max_by(name, stated_at).cast("string").alias(name)
+
+    users = states.groupBy("user_id").agg(F.max("label").alias("label"), *map(latest, attributes))
     return (
         users.unpivot("label", list(attributes), "attribute", "value")
         .groupBy("attribute", "value")
@@ -121,10 +127,11 @@ def top_artists(log: DataFrame, n: int = 10, pages: Pages = PAGES) -> DataFrame:
     """Each cohort's ``n`` artists with the most listeners; ties go by plays, then by name."""
     plays = drop_anonymous(log).where(pages.is_play & (F.col("artist") != ""))
     listeners = plays.groupBy("user_id", "artist").count()
-    churned = churned_users(log, pages).withColumn("label", F.lit(1))
+    users = materialize(user_event_counts(log, pages))
+    is_hot = find_hot_keys(users, "user_id", weight="n_events")
     artists = (
-        look_up(listeners, churned, "user_id", find_hot_keys(drop_anonymous(log), "user_id"), "left")
-        .groupBy(F.coalesce("label", F.lit(0)).alias("label"), "artist")
+        look_up(listeners, users.select("user_id", "label"), "user_id", is_hot)
+        .groupBy("label", "artist")
         .agg(F.count("*").alias("n_listeners"), F.sum("count").alias("n_plays"))
     )
     order = [F.desc("n_listeners"), F.desc("n_plays"), "artist"]
@@ -132,6 +139,13 @@ def top_artists(log: DataFrame, n: int = 10, pages: Pages = PAGES) -> DataFrame:
     return top.select("label", "position", "artist", "n_listeners", "n_plays")
 
 
+def _moment() -> Column:
+    """Time, null first, and then event id as one number, which unlike a struct needs no sorting."""
+    before_year_one = -(2**50)
+    time = F.coalesce("ts_ms", F.lit(before_year_one)).cast("decimal(16,0)")
+    return time * F.lit(Decimal(2**64)) + F.col("event_id")
+
+
 def _churn_figures() -> list[Column]:
     return [
         F.count("*").alias("n_users"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.conditions import flag, has_user, is_probability
 from ebbtide.operators.ordering import OrderedGroups
 from ebbtide.operators.skew import find_hot_keys, look_up
+from ebbtide.sources.storage import materialize
 
 THRESHOLD = 0.5
 
@@ -30,7 +31,10 @@ def valid_scores(scores: DataFrame) -> DataFrame:
 def labelled_cases(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """One case per valid score of a user in ``labels``; repeated scores each count."""
     valid = valid_scores(scores)
-    return with_prediction(look_up(valid, labels, "user_id", find_hot_keys(valid, "user_id")))
+    is_hot = find_hot_keys(valid, "user_id")
+    if is_hot is not None:
+        labels = materialize(labels)
+    return with_prediction(look_up(valid, labels, "user_id", is_hot))
 
 
 def confusion_matrix(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from ebbtide.operators.events import flag_churn_events, flag_downgrade_events
 from ebbtide.operators.ordering import OrderedGroups, first_per_group
 from ebbtide.operators.skew import find_hot_keys, look_up
 from ebbtide.schema import PAGES, Pages
+from ebbtide.sources.storage import materialize
 
 EVENT_ORDER = ("ts_ms", "event_id")
 _TIMELINE_COLUMNS = (
@@ -42,7 +43,7 @@ def events_before_cancellation(log: DataFrame, n: int = 10, pages: Pages = PAGES
     """The ``n`` distinct events just before each user's first cancellation, nearest first."""
     events = timed_events(log).select("user_id", "event_id", "ts_ms", "page")
     moment = F.struct(*EVENT_ORDER)
-    first_cancellations = (
+    first_cancellations = materialize(
         events.where(pages.is_cancel).groupBy("user_id").agg(F.min(moment).alias("cancellation"))
     )
     earlier = (

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ebbtide.sources.storage import materialize
+from ebbtide.sources.storage import stored_copy
 
 Order = Sequence[Column | str]
 
@@ -155,10 +155,10 @@ class OrderedGroups:
 def _cut_into_slices(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Number evenly sized ranges of the sort order, and store the rows so the numbers hold.
 
-    Spark samples the range bounds anew for each query, which is why the result is materialized.
+    Spark samples the range bounds anew for each query, so unstored numbers would shift.
     The input partition is the last sort key, so that even a run of identical rows can be cut.
     """
     ranges = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
         *keys, *order, "_origin"
     )
-    return materialize(ranges.drop("_origin").withColumn(_SLICE, F.spark_partition_id()))
+    return stored_copy(ranges.drop("_origin").withColumn(_SLICE, F.spark_partition_id()))

@@ -10,6 +10,7 @@ from ebbtide.functions.conditions import flag
 from ebbtide.operators.ordering import OrderedGroups
 from ebbtide.operators.skew import find_hot_keys
 from ebbtide.schema import PAGES
+from ebbtide.sources.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -40,16 +41,20 @@ def with_periods(
     events = log.where(F.col(roles.action).isin(roles.counted, roles.closing)).select(
         *keep, roles.user, roles.action, roles.time, flag(is_closing).alias("is_closing")
     )
+    # One pass gives both the instants at which periods close and the size of every user.
+    counts = materialize(
+        events.groupBy(roles.user, F.when(is_closing, F.col(roles.time)).alias(roles.time)).agg(
+            F.count("*").alias("n_events"), F.sum("is_closing").alias("n_closing")
+        )
+    )
     # One boundary row per instant carries the count and sorts ahead of the events of that instant.
     # The events weigh nothing, so any number of them can tie and still be spread over tasks.
-    boundaries = log.where(is_closing).groupBy(roles.user, roles.time).agg(
-        F.count("*").alias("n_closing")
-    )
+    boundaries = counts.where(F.col("n_closing") > 0).drop("n_events")
     timeline = OrderedGroups.slice_hot(
         events.unionByName(boundaries, allowMissingColumns=True),
         [roles.user],
         [F.desc_nulls_last(roles.time), F.desc_nulls_last("n_closing")],
-        find_hot_keys(events, roles.user),
+        find_hot_keys(counts, roles.user, weight="n_events"),
     )
     numbered = timeline.running_totals(period=F.coalesce("n_closing", F.lit(0))).rows()
     return numbered.where(F.col("n_closing").isNull()).drop("n_closing")

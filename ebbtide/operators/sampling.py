@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 from itertools import accumulate
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.hashing import digest_bucket, uniform_draw
 from ebbtide.operators.cleaning import drop_anonymous
+from ebbtide.sources.storage import materialize
 
 SEED = 42
 TRAIN_TEST = {"train": 80, "test": 20}
@@ -31,9 +33,20 @@ def with_split(
 
 
 def split_users(
-    users: DataFrame, percents: Mapping[str, int] = TRAIN_TEST, seed: int = SEED
+    users: DataFrame,
+    percents: Mapping[str, int] = TRAIN_TEST,
+    seed: int = SEED,
+    method: Literal["hash", "random"] = "hash",
 ) -> list[DataFrame]:
-    """The splits of ``with_split`` as separate tables, in the given order."""
+    """The splits of ``with_split`` as separate tables, in the given order.
+
+    ``method="random"`` draws rows instead, for tables without ids. Such a split changes with the
+    table's partitioning.
+    """
+    if method == "random":
+        return materialize(users).randomSplit([float(p) for p in percents.values()], seed)
+    if method != "hash":
+        raise ValueError(f"method must be 'hash' or 'random', not {method!r}")
     marked = with_split(users, percents, seed)
     return [marked.where(F.col("split") == name).select(*users.columns) for name in percents]
 

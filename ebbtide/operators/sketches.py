@@ -50,21 +50,27 @@ def active_users(daily_sketches: DataFrame) -> DataFrame:
 
 def column_cardinality(df: DataFrame) -> DataFrame:
     """For every column, its non-null values and an estimate of how many of them differ."""
-    partial, merged = [], []
-    for index, name in enumerate(df.columns):
-        value = column_named(name)
-        # Sketches take neither doubles nor empty text, but they take the hash of anything.
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        partial.append(F.count(value).alias(f"count_{index}"))
-        partial.append(F.hll_sketch_agg(hashed, HLL_BITS).alias(f"sketch_{index}"))
-        merged.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.coalesce(F.sum(f"count_{index}"), F.lit(0)).alias("n_values"),
-                _distinct_estimate(f"sketch_{index}").alias("approx_distinct"),
-            )
+    # Sketches take neither doubles nor empty text, but they take the hash of anything.
+    values = map(column_named, df.columns)
+    hashes = df.select(*(F.when(value.isNotNull(), F.xxhash64(value)) for value in values))
+    hashes = hashes.toDF(*(f"column_{index}" for index in range(len(df.columns))))
+    partial = (
+        _with_merge_group(hashes)
+        .groupBy("_merge_group")
+        .agg(
+            *(F.count(column).alias(f"{column}_count") for column in hashes.columns),
+            *(F.hll_sketch_agg(column, HLL_BITS).alias(column) for column in hashes.columns),
+        )
+    )
+    rows = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.coalesce(F.sum(f"{column}_count"), F.lit(0)).alias("n_values"),
+            _distinct_estimate(column).alias("approx_distinct"),
         )
-    return aggregate_rows(_with_merge_group(df).groupBy("_merge_group").agg(*partial), merged)
+        for name, column in zip(df.columns, hashes.columns)
+    ]
+    return aggregate_rows(partial, rows)
 
 
 def frequent_values(

@@ -12,21 +12,22 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 4096
 
 
-def find_hot_keys(df: DataFrame, *key: str) -> Column | None:
+def find_hot_keys(df: DataFrame, *key: str, weight: str | None = None) -> Column | None:
     """A test for the keys with more than ``spark.ebbtide.hotKeyRows`` rows; None if none has.
 
-    This costs one pass over the key columns. Only the largest ``MAX_HOT_KEYS`` are singled out,
-    so any other key holds less than that fraction of the rows. Keys are compared by hash, which
-    covers null and bounds what is collected. The test picks a route for a row, never its result,
-    so a collision does no harm.
+    This costs one pass over the key columns. Where ``df`` holds counts instead of the rows
+    themselves, ``weight`` names them. Only the largest ``MAX_HOT_KEYS`` are singled out, so any
+    other key holds less than that fraction of the rows. Keys are compared by hash, which covers
+    null and bounds what is collected. The test picks a route for a row, never its result, so a
+    collision does no harm.
     """
     limit = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     key_hash = F.xxhash64(*key)
     largest = (
         df.groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") > limit)
-        .orderBy(F.desc("count"))
+        .agg(F.sum(weight or F.lit(1)).alias("n_rows"))
+        .where(F.col("n_rows") > limit)
+        .orderBy(F.desc("n_rows"))
         .take(MAX_HOT_KEYS)
     )
     return key_hash.isin([row.key_hash for row in largest]) if largest else None
@@ -39,7 +40,8 @@ def look_up(
 
     Rows of hot keys stay where they are and receive their at most ``MAX_HOT_KEYS`` table rows by
     broadcast. Adaptive execution cannot do this for us: it does not split a skewed join whose
-    other side is an aggregate on the same key, which every per-user table is.
+    other side is an aggregate on the same key, which every per-user table is. With hot keys both
+    inputs are read twice, so a ``table`` that is costly to compute should be materialized.
     """
     if is_hot is None:
         return rows.join(table, key, how)

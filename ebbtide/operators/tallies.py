@@ -54,7 +54,7 @@ def event_tallies(events: DataFrame, pages: Pages = PAGES) -> DataFrame:
 
 def combine(tallies: DataFrame, *keys: str) -> DataFrame:
     """Combine the tallies that share the keys into one."""
-    present = (name for name in tallies.columns if name in _COMBINE)
+    present = (name for name in tallies.columns if name in _COMBINE and name not in keys)
     return tallies.groupBy(*keys).agg(*(_COMBINE[name](name).alias(name) for name in present))
 
 
@@ -81,27 +81,24 @@ def user_tallies(
     return combine(sessions, "user_id")
 
 
-def session_marks(events: DataFrame, pages: Pages = PAGES) -> DataFrame:
-    """What each event proves: that its session exists and, on a play, that it has a play."""
-    marks = F.when(pages.is_play, F.lit([False, True])).otherwise(F.lit([False]))
-    return events.select("user_id", "session_id", F.explode(marks).alias("of_play"))
+def session_marks(tallies: DataFrame) -> DataFrame:
+    """What each tally proves: that its session exists and, if it counts one, has a play."""
+    marks = F.when(F.col("n_plays") > 0, F.lit([False, True])).otherwise(F.lit([False]))
+    return tallies.select("user_id", "session_id", F.explode(marks).alias("of_play"))
 
 
-def accumulate(
-    events: DataFrame, new_marks: DataFrame, earlier: DataFrame | None = None, pages: Pages = PAGES
-) -> DataFrame:
-    """Per-user tallies of ``events`` on top of ``earlier`` ones, in a batch or on a stream.
+def accumulate(new_marks: DataFrame, *tallies: DataFrame) -> DataFrame:
+    """Combine tallies per user, in a batch or on a stream, and add the sessions that are new.
 
-    ``new_marks`` holds, once each, the session marks of the events that were never seen before.
+    ``new_marks`` holds, once each, the session marks that the tallies do not count yet.
     """
-    sessions = new_marks.select(
+    parts = new_marks.select(
         "user_id",
         flag(~F.col("of_play")).alias("n_sessions"),
         flag(F.col("of_play")).alias("n_play_sessions"),
     )
-    parts = event_tallies(events, pages).unionByName(sessions, allowMissingColumns=True)
-    if earlier is not None:
-        parts = parts.unionByName(earlier, allowMissingColumns=True)
+    for part in tallies:
+        parts = parts.unionByName(part, allowMissingColumns=True)
     return combine(parts, "user_id")
 
 

@@ -47,6 +47,7 @@ class EventStore:
             .withColumn("event_date", utc_date())
             # Few files per date, while a busy date is still written by many tasks.
             .hint("rebalance", "event_date")
+            .sortWithinPartitions("event_date", "event_id")
             # Under the default attempt id, this commit would adopt files left by a killed merge.
             .write.option("mapreduce.job.application.attempt.id", time.time_ns() % 2**31)
             .partitionBy("event_date")

@@ -31,7 +31,9 @@ def load_export(spark: SparkSession, source: str, output: str) -> Run:
     return run
 
 
-def export_to_user_table(spark: SparkSession, source: str, output: str, pages: Pages = PAGES) -> Run:
+def export_to_user_table(
+    spark: SparkSession, source: str, output: str, pages: Pages = PAGES
+) -> Run:
     """Go from JSON-lines files to training input. Writes ``users`` beside the loaded log."""
     with Output(spark, output).new_run() as run:
         run.write("users", user_features(store_export(run, source), pages))

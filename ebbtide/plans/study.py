@@ -24,8 +24,8 @@ from ebbtide.sources.tables import small_table
 def run_study(spark: SparkSession, source: str, output: str, pages: Pages = PAGES) -> Run:
     """Profile and clean an export, compare its cohorts, and find the best of three classifiers.
 
-    The result is the table ``models``. Beside it lie the loaded log, ``audit``, ``numeric_summary``,
-    ``missing_values``, the unfilled ``users``, ``cohort_means`` and ``feature_importances``.
+    The result is the table ``models``. Beside it lie the loaded log, the unfilled ``users``,
+    ``audit``, ``numeric_summary``, ``missing_values``, ``cohort_means`` and ``importances``.
     """
     with Output(spark, output).new_run() as run:
         log = store_export(run, source)
@@ -35,7 +35,7 @@ def run_study(spark: SparkSession, source: str, output: str, pages: Pages = PAGE
             train, test = training_sets(fill_undefined(users))
             ranked = train_all(train, test, study_classifiers())
             run.write("models", _model_report(train, ranked))
-            run.write("feature_importances", feature_importances(spark, ranked["random_forest"].model))
+            run.write("importances", feature_importances(spark, ranked["random_forest"].model))
 
         reports = {
             "audit": audit(log, "raw").unionByName(audit(drop_anonymous(log), "clean")),
@@ -43,7 +43,8 @@ def run_study(spark: SparkSession, source: str, output: str, pages: Pages = PAGE
             "missing_values": missing_value_counts(log),
             "cohort_means": cohort_means(users),
         }
-        concurrently(spark, [choose_model, *(partial(run.write, *item) for item in reports.items())])
+        writes = [partial(run.write, name, report) for name, report in reports.items()]
+        concurrently(spark, [choose_model, *writes])
     return run
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbtide.operators.cleaning import drop_anonymous
 from ebbtide.operators.encoding import CategoryIndex
 from ebbtide.operators.features import fill_undefined, with_features
-from ebbtide.operators.tallies import accumulate, session_marks
+from ebbtide.operators.tallies import accumulate, combine, event_tallies, session_marks
 from ebbtide.schema import FEATURES, PAGES, Pages
 from ebbtide.sources.storage import Output, Run
 from ebbtide.sources.tables import small_table
@@ -51,19 +51,19 @@ class UserStore:
             self._update(pending, dates, list(self._output().complete_runs()))
 
     def _update(self, log: DataFrame, applied: DataFrame, earlier: list[Run]) -> None:
-        events = drop_anonymous(log)
-        marks = session_marks(events, self.pages).distinct()
+        events = event_tallies(drop_anonymous(log), self.pages)
         genders = CategoryIndex.fit(events, "gender")
-        known_users = None
+        marks = session_marks(combine(events, "user_id", "session_id"))
+        # With gender as a key, rather than a minimum of strings, the events need no sorting.
+        parts = [combine(events, "user_id", "gender")]
         if earlier:
             seen = self.spark.read.parquet(*(run.path("marks") for run in earlier))
             same_mark = [marks[name].eqNullSafe(seen[name]) for name in marks.columns]
             marks = marks.join(seen, same_mark, "left_anti")
             genders = genders.plus(earlier[0].read("genders"))
-            known_users = earlier[0].read("tallies")
+            parts.append(earlier[0].read("tallies"))
         with self._output().new_run() as run:
-            new_marks = run.write("marks", marks)
-            tallies = run.write("tallies", accumulate(events, new_marks, known_users, self.pages))
+            tallies = run.write("tallies", accumulate(run.write("marks", marks), *parts))
             users = fill_undefined(with_features(tallies, genders))
             run.write("users", users.select("user_id", "label", *FEATURES, "last_batch_date"))
             run.write("genders", genders.counts)

@@ -1,6 +1,7 @@
-"""A Spark session for one machine. On a cluster, pass your own session to the library instead."""
+"""Sessions and their settings. The library runs in whatever session its caller passes."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -8,7 +9,7 @@ from pyspark.sql import SparkSession
 def local_session(
     cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A local session with one shuffle partition per core and no web page."""
+    """A session for one machine, with one shuffle partition per core and no web page."""
     defaults = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
@@ -22,3 +23,16 @@ def local_session(
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("ebbtide")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the caller has set themselves."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -9,6 +9,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbtide.session import default_settings
+
+# Lets a task write a few partitions at once, instead of first sorting all its rows by partition.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 _RUN_NAME = re.compile(r"run-(\d+)")
 _COMPLETE = "_COMPLETE"
 
@@ -41,6 +46,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored_copy(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, and later steps read only what they use.
+
+    This suits rows as numerous as events. Their partitioning is not kept.
+    """
+    path = work_folder(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path or URI, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -77,7 +92,8 @@ class Run:
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table and return the stored rows, so that later steps need not recompute it."""
         path = self.path(name)
-        df.write.partitionBy(*partition_by).parquet(path)
+        with default_settings(self.spark, UNSORTED_WRITES if partition_by else {}):
+            df.write.partitionBy(*partition_by).parquet(path)
         if partition_by and not any("=" in entry for entry in list_folder(self.spark, path)):
             # Without rows there are no partitions, and no file would tell a reader the columns.
             df.limit(0).write.parquet(path, mode="append")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ebbtide.functions.clock import DAY_MS, HOUR_MS, floor_to
 from ebbtide.functions.conditions import has_time
@@ -12,7 +13,7 @@ from ebbtide.streaming.runtime import (
     append_rows,
     appended_rows,
     current_rows,
-    distinct_rows,
+    first_deliveries,
     publish_changes,
 )
 
@@ -30,7 +31,7 @@ def start_hourly_activity(
 ) -> StreamingQuery:
     """Count each event once in its UTC clock hour. A late event revises its hour."""
     hour = floor_to("ts_ms", HOUR_MS).alias("hour_start_ms")
-    events = distinct_rows(log.where(has_time()).select("event_id", hour, "page"), ["event_id"])
+    events = first_deliveries(log.where(has_time()).select("event_id", hour, "page"))
     hours = events.groupBy("hour_start_ms").agg(
         F.count("*").alias("n_events"),
         F.count_if(pages.is_play).alias("n_plays"),
@@ -64,8 +65,7 @@ def start_error_links(
     events = timed_events(log)
     period = floor_to("ts_ms", within_ms)
     shared = ("user_id", "event_id", "ts_ms")
-    errors = distinct_rows(events.where(pages.is_error).select(*shared, "status"), ["event_id"])
-    errors = errors.select(
+    errors = first_deliveries(events.where(pages.is_error).select(*shared, "status")).select(
         "user_id",
         period.alias("period"),
         F.pmod(F.hash("event_id"), F.lit(ERROR_SALTS)).alias("salt"),
@@ -74,7 +74,7 @@ def start_error_links(
         "status",
     )
     cancellations = (
-        distinct_rows(events.where(pages.is_cancel).select(*shared), ["event_id"])
+        first_deliveries(events.where(pages.is_cancel).select(*shared))
         .withColumn("period", F.explode(F.array(period - within_ms, period)))
         .withColumn("salt", F.explode(F.lit(list(range(ERROR_SALTS)))))
         .withColumnsRenamed({"event_id": "cancel_event_id", "ts_ms": "cancel_ts_ms"})
@@ -83,7 +83,7 @@ def start_error_links(
         cancellations.join(errors, ["user_id", "period", "salt"])
         .withColumn("ms_before", F.col("cancel_ts_ms") - F.col("error_ts_ms"))
         .where(F.col("ms_before").between(0, within_ms))
-        .select("user_id", "cancel_event_id", "error_event_id", "cancel_ts_ms", "ms_before", "status")
+        .select(StructType.fromDDL(_LINK_SCHEMA).names)
     )
     return append_rows(links, output, interval)
 

@@ -1,7 +1,6 @@
 """What the streaming jobs share: restartable sinks, and removal of repeated rows."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,29 +8,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ebbtide.operators.ordering import first_per_group
+from ebbtide.session import default_settings
+from ebbtide.sources.storage import UNSORTED_WRITES
 
-# Used for a query unless the session has settings of its own.
+# State in RocksDB, checkpointed as changes, and without the extra lookup that counting it costs.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def distinct_rows(stream: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """Each row the first time that it arrives. ``key`` names columns that identify a row.
+def thin_out(stream: DataFrame) -> DataFrame:
+    """Drop the copies of a row within each Arrow batch, without a shuffle and without state.
 
-    A stream's ``dropDuplicates`` shuffles every copy of a row to one task. Copies within an Arrow
-    batch are therefore dropped first, which thins out a hot row by the size of those batches.
+    A stream's ``dropDuplicates`` sends every copy of a row to one task, as it combines nothing
+    beforehand. This step before it cuts a hot row down by the size of those batches.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from rows.aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key or stream.columns))
+    return stream.mapInArrow(distinct_per_batch, stream.schema)
+
+
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Each event the first time that its id arrives."""
+    return thin_out(events).dropDuplicates(["event_id"])
 
 
 def append_rows(
@@ -82,18 +89,6 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _defaults(spark, _STATE_ON_DISK):
+    # A query keeps the settings that it was started under.
+    with default_settings(spark, {**_STATE_ON_DISK, **UNSORTED_WRITES}):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A query keeps the ones that it was started under."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -12,11 +12,11 @@ from ebbtide.models.fitting import predict
 from ebbtide.models.scorer import ChurnScorer
 from ebbtide.operators.cleaning import drop_anonymous
 from ebbtide.operators.features import fill_undefined, with_features
-from ebbtide.operators.tallies import accumulate, session_marks, with_behaviour
+from ebbtide.operators.tallies import accumulate, event_tallies, session_marks, with_behaviour
 from ebbtide.schema import FEATURES, PAGES, Pages
 from ebbtide.sources.storage import Output, Run
 from ebbtide.sources.tables import small_table
-from ebbtide.streaming.runtime import current_rows, distinct_rows, publish_changes
+from ebbtide.streaming.runtime import current_rows, publish_changes, thin_out
 
 
 def start_user_features(
@@ -63,8 +63,9 @@ def current_users(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _running_tallies(log: DataFrame, pages: Pages) -> DataFrame:
-    events = drop_anonymous(log)
-    return accumulate(events, distinct_rows(session_marks(events, pages)), pages=pages)
+    events = event_tallies(drop_anonymous(log), pages)
+    sessions = thin_out(events.select("user_id", "session_id", "n_plays"))
+    return accumulate(session_marks(sessions).dropDuplicates(), events)
 
 
 def _pinned_model(spark: SparkSession, model: str, output: str) -> Run:

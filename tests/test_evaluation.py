@@ -1,7 +1,9 @@
 import random
+from math import log
 
 import pytest
 
+from ebbtide.models.training import named_metric
 from ebbtide.operators import evaluation
 from ebbtide.sources.tables import small_table
 from tests.support import assert_same_rows, rows_of
@@ -13,12 +15,21 @@ def cases(spark, rows):
 
 def test_weighted_f1_is_not_the_f1_of_churn(spark):
     table = cases(spark, [(0, 0.1)] * 6 + [(0, 0.9)] + [(1, 0.1)] * 2 + [(1, 0.9)])
-    assert evaluation.classification_metrics(table).first().asDict() == pytest.approx(
-        {
-            **{"n_cases": 10, "tn": 6, "fp": 1, "fn": 2, "tp": 1, "accuracy": 0.7},
-            **{"weighted_precision": 0.675, "weighted_recall": 0.7, "weighted_f1": 0.68},
-            "churn_f1": 0.4,
-        }
+    metrics = evaluation.classification_metrics(table).first()
+    assert (metrics.n_cases, metrics.tn, metrics.fp, metrics.fn, metrics.tp) == (10, 6, 1, 2, 1)
+    assert metrics.accuracy == metrics.weighted_recall == pytest.approx(0.7)
+    assert metrics.weighted_precision == pytest.approx(0.675)
+    assert (metrics.weighted_f1, metrics.churn_f1) == pytest.approx((0.68, 0.4))
+
+
+def test_metrics_agree_with_those_of_spark_ml(spark):
+    rng = random.Random(2)
+    rows = [(int(rng.random() < 0.3), rng.random()) for _ in range(200)]
+    table = cases(spark, rows)
+    ours = evaluation.classification_metrics(table).first()
+    log_loss = -sum(log(p if label else 1 - p) for label, p in rows) / len(rows)
+    assert [named_metric(table, name) for name in ("f1", "weightedPrecision", "logLoss")] == (
+        pytest.approx([ours.weighted_f1, ours.weighted_precision, log_loss])
     )
 
 
@@ -36,7 +47,8 @@ def test_auc_is_the_share_of_rightly_ordered_pairs(spark, as_if_large):
     rng = random.Random(5)
     rows = [(rng.randrange(2), rng.randrange(30) / 30) for _ in range(300)]
     wins = [(p > q) + (p == q) / 2 for a, p in rows if a == 1 for b, q in rows if b == 0]
-    assert evaluation.roc_auc(cases(spark, rows)).first().auc == pytest.approx(sum(wins) / len(wins))
+    auc = evaluation.roc_auc(cases(spark, rows)).first().auc
+    assert auc == pytest.approx(sum(wins) / len(wins))
 
 
 def test_auc_of_equal_scores_and_of_one_label(spark):

@@ -27,7 +27,8 @@ def assert_beats_the_commoner_label(rows):
 
 
 @pytest.mark.parametrize(
-    "query", [modelling.train_logistic, modelling.train_random_forest, modelling.train_boosted_trees]
+    "query",
+    [modelling.train_logistic, modelling.train_random_forest, modelling.train_boosted_trees],
 )
 def test_classifiers_predict_the_test_users(spark, large_dir, query):
     rows = query(spark, large_dir).collect()
@@ -43,7 +44,7 @@ def test_naive_bayes_scores_every_test_user_of_awkward_tables(spark, awkward_dir
 
 def test_downgrade_model(spark, large_dir):
     rows = modelling.train_downgrade_model(spark, large_dir).collect()
-    downgraded = set(sql_rows(large_dir, "SELECT user_id FROM activity_log WHERE page = 'Downgrade'"))
+    downgraded = sql_rows(large_dir, "SELECT user_id FROM activity_log WHERE page = 'Downgrade'")
     assert all(row.label == ((row.user_id,) in downgraded) for row in rows)
     assert_beats_the_commoner_label(rows)
 
@@ -69,7 +70,8 @@ def test_grid_search(spark, large_dir):
 
 
 def test_compare_models(spark, large_dir):
-    winner, *others = rows = modelling.compare_models(spark, large_dir).orderBy("model_rank").collect()
+    rows = modelling.compare_models(spark, large_dir).orderBy("model_rank").collect()
+    winner, *others = rows
     assert [row.test_f1 for row in rows] == sorted((row.test_f1 for row in rows), reverse=True)
     assert rows[-1].test_f1 > baseline(large_dir, "bucket >= 80")
     assert winner.validation_f1 > baseline(large_dir, "bucket BETWEEN 60 AND 79")
@@ -78,7 +80,8 @@ def test_compare_models(spark, large_dir):
 
 
 def test_gender_matters_less_than_days_active(spark, large_dir):
-    rank = {r.feature: r.importance_rank for r in modelling.feature_importances(spark, large_dir).collect()}
+    rows = modelling.feature_importances(spark, large_dir).collect()
+    rank = {row.feature: row.importance_rank for row in rows}
     assert sorted(rank.values()) == [1, 2, 3, 4, 5, 6]
     assert rank["days_active"] < rank["gender_dum"]
 

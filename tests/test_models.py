@@ -38,7 +38,8 @@ def noisy_users(spark):
 
 
 def flip_labels(users, condition):
-    return users.withColumn("label", F.when(condition, 1 - F.col("label")).otherwise(F.col("label")))
+    label = F.col("label")
+    return users.withColumn("label", F.when(condition, 1 - label).otherwise(label))
 
 
 def as_arrays(users):
@@ -67,6 +68,8 @@ def test_every_classifier_finds_the_planted_signal(spark, planted):
     ranking = feature_importances(spark, trained["random_forest"].model).collect()
     assert (ranking[0].feature, ranking[0].importance_rank) == ("days_active", 1)
     assert sum(row.importance for row in ranking) == pytest.approx(1)
+    trees = trained["random_forest"].model.stages[-1].trees
+    assert len(trees) == 50 and max(tree.depth for tree in trees) <= 5
 
 
 def test_forest_ignores_test_labels_row_order_and_cluster_size(spark, noisy_users):

@@ -70,7 +70,8 @@ def test_selecting_flagged_events_and_pages(golden):
     downgrades = events.only_flagged(events.flag_downgrade_events(golden), "downgrade")
     assert_same_rows(churn.select("event_id"), [(5,), (12,)])
     assert_same_rows(downgrades.select("event_id"), [(8,)])
-    assert_same_rows(events.events_on_pages(golden, [ERROR, CANCEL], ["event_id"]), [(4,), (5,), (12,)])
+    on_pages = events.events_on_pages(golden, [ERROR, CANCEL], ["event_id"])
+    assert_same_rows(on_pages, [(4,), (5,), (12,)])
 
 
 def test_a_custom_rule_sees_null_pages(spark, awkward_dir):

@@ -21,6 +21,13 @@ def test_splits_are_disjoint_complete_and_independent_of_layout(spark):
         assert split.count() / 400 == pytest.approx(share, abs=0.07)
 
 
+def test_a_random_split_is_disjoint_and_complete(spark):
+    users = planted_users(spark)
+    train, test = sampling.split_users(users.repartition(5), method="random")
+    assert_same_rows(train.union(test), users)
+    assert test.count() / 400 == pytest.approx(0.2, abs=0.07)
+
+
 def test_folds_are_even_within_the_training_users(spark):
     train, _ = sampling.split_users(planted_users(spark, 15_000))
     sizes = dict(rows_of(sampling.with_fold(train, 3).groupBy("fold").count()))

@@ -86,7 +86,8 @@ def test_user_features(spark, awkward_dir, inbox, output):
     expected = sql_rows(awkward_dir, streams.USER_FEATURES_WITH_GENDER_SQL)
     assert_same_rows(users.current_users(spark, output), expected)
     touched = {(row["user_id"],) for row in TABLES["activity_log"][2::3] if row["user_id"]}
-    assert_same_rows(published_changes(spark, output).where("batch_id = 2").select("user_id"), touched)
+    last_changes = published_changes(spark, output).where("batch_id = 2")
+    assert_same_rows(last_changes.select("user_id"), touched)
 
 
 def test_hourly_activity(spark, awkward_dir, inbox, output):
