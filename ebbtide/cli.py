@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide import queries
+from ebbtide.models.classifiers import CLASSIFIERS
 from ebbtide.plans import preparation, scoring
 from ebbtide.plans.event_store import EventStore
-from ebbtide.plans.study import run_forest, run_study
+from ebbtide.plans.study import assess_classifier, run_forest, run_study
 from ebbtide.plans.user_store import UserStore
 from ebbtide.schema import DELIVERY_SCHEMA, LOG_SCHEMA
 from ebbtide.sources.json_lines import stream_lines
@@ -20,6 +21,7 @@ from ebbtide.sources.tables import stream_parquet
 from ebbtide.streaming import ingest, monitoring, users
 
 ROWS_SHOWN = 50
+_CHOICES = {"classifier": list(CLASSIFIERS)}
 
 
 def study(spark: SparkSession, source: str, output: str) -> None:
@@ -57,9 +59,17 @@ def sample(spark: SparkSession, log: str, output: str, fraction: float = 0.1) ->
     _show(preparation.sample_log(spark.read.parquet(log), output, fraction).read("log"))
 
 
-def train(spark: SparkSession, log: str, model: str) -> None:
-    """Train the random forest on a Parquet log and save it."""
-    print(scoring.train_scorer(spark.read.parquet(log), model).folder)
+def assess(
+    spark: SparkSession, log: str, output: str, classifier: str = "random_forest", label: str = ""
+) -> None:
+    """Validate and test one classifier on a Parquet log; --label names another outcome page."""
+    run = assess_classifier(spark.read.parquet(log), CLASSIFIERS[classifier](), output, label)
+    _show(run.read("metrics"))
+
+
+def train(spark: SparkSession, log: str, model: str, classifier: str = "random_forest") -> None:
+    """Train a classifier on a Parquet log and save it."""
+    print(scoring.train_scorer(spark.read.parquet(log), model, CLASSIFIERS[classifier]()).folder)
 
 
 def score(spark: SparkSession, log: str, model: str, output: str) -> None:
@@ -137,6 +147,7 @@ COMMANDS = (
     clean,
     validate,
     sample,
+    assess,
     train,
     score,
     upsert_scores,
@@ -191,7 +202,10 @@ def _parser() -> argparse.ArgumentParser:
                 subcommand.add_argument(parameter.name)
             else:
                 subcommand.add_argument(
-                    f"--{parameter.name}", type=parameter.annotation, default=parameter.default
+                    f"--{parameter.name}",
+                    type=parameter.annotation,
+                    default=parameter.default,
+                    choices=_CHOICES.get(parameter.name),
                 )
     subcommands.add_parser("list", help="Name all queries.").set_defaults(command=None)
     return parser

@@ -50,10 +50,14 @@ def naive_bayes() -> NaiveBayes:
     return NaiveBayes(modelType="gaussian", smoothing=0.0)
 
 
+CLASSIFIERS = {
+    "logistic": logistic,
+    "random_forest": random_forest,
+    "boosted_trees": boosted_trees,
+    "naive_bayes": naive_bayes,
+}
+
+
 def study_classifiers() -> dict[str, Classifier]:
     """The three classifiers that are compared by default, by name."""
-    return {
-        "logistic": logistic(),
-        "random_forest": random_forest(),
-        "boosted_trees": boosted_trees(),
-    }
+    return {name: CLASSIFIERS[name]() for name in ("logistic", "random_forest", "boosted_trees")}

@@ -79,7 +79,7 @@ def roc_auc(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     positives, negatives = F.col("positives"), F.col("negatives")
     ascending = OrderedGroups.slice_all(_labels_per_score(cases, by), by, ["probability"])
-    ranked = ascending.running_totals(negatives_so_far=negatives).rows()
+    ranked = ascending.running_totals({"negatives_so_far": negatives}).rows()
     half_wins = positives.cast("decimal(18,0)") * (2 * F.col("negatives_so_far") - negatives)
     half_pairs = 2.0 * F.sum(positives) * F.sum(negatives)
     return ranked.groupBy(*by).agg(
@@ -94,44 +94,40 @@ def threshold_sweep(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     ``is_best`` marks the highest F1, and among equals the highest threshold.
     """
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     scores = _labels_per_score(cases, by).withColumnRenamed("probability", "threshold")
-    merit = F.struct(_f1(tp, fp + fn).alias("f1"), "threshold")
-    cuts = (
-        OrderedGroups.slice_all(scores, by, [F.desc("threshold")])
-        .group_totals(F.sum, all_positives=F.col("positives"))
-        .running_totals(tp=F.col("positives"), fp=F.col("negatives"))
-        .transform(lambda rows: rows.withColumn("fn", F.col("all_positives") - tp))
-        .group_totals(F.max, best=merit)
+    flagged = OrderedGroups.slice_all(scores, by, [F.desc("threshold")]).running_totals(
+        {"tp": F.col("positives"), "fp": F.col("negatives")}, with_group_totals=True
     )
-    return cuts.rows().select(
-        *by,
-        "threshold",
-        tp,
-        fp,
-        fn,
-        _share(tp, tp + fp).alias("churn_precision"),
-        _share(tp, tp + fn).alias("churn_recall"),
-        _f1(tp, fp + fn).alias("churn_f1"),
-        (F.col("threshold") == F.col("best.threshold")).alias("is_best"),
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("total_tp") - F.col("tp")
+    cuts = materialize(
+        flagged.rows().select(
+            *by,
+            "threshold",
+            tp,
+            fp,
+            fn.alias("fn"),
+            _share(tp, tp + fp).alias("churn_precision"),
+            _share(tp, tp + fn).alias("churn_recall"),
+            _f1(tp, fp + fn).alias("churn_f1"),
+        )
     )
+    cut = F.struct(*by, "threshold")
+    best = cuts.groupBy(*by).agg(F.max_by(cut, F.struct("churn_f1", "threshold")).alias("best"))
+    marked = cuts.join(best.select("best"), cut == F.col("best"), "left")
+    return marked.select(*cuts.columns, F.col("best").isNotNull().alias("is_best"))
 
 
 def lift_by_decile(
     cases: DataFrame, by: Sequence[str] = (), tie_breaker: str = "user_id"
 ) -> DataFrame:
     """Predicted and actual churn in each tenth of the ranking, the riskiest tenth first."""
-    ranked = (
-        OrderedGroups.slice_all(
-            cases.select(*by, "probability", tie_breaker, "label"),
-            by,
-            [F.desc("probability"), tie_breaker],
-        )
-        .group_totals(F.sum, all_cases=F.lit(1))
-        .running_totals(position=F.lit(1))
-        .rows()
+    riskiest_first = OrderedGroups.slice_all(
+        cases.select(*by, "probability", tie_breaker, "label"),
+        by,
+        [F.desc("probability"), tie_breaker],
     )
-    decile = F.expr("CAST(10 * (position - 1) DIV all_cases + 1 AS INT)")
+    ranked = riskiest_first.running_totals({"cases": F.lit(1)}, with_group_totals=True).rows()
+    decile = F.expr("CAST(10 * (cases - 1) DIV total_cases + 1 AS INT)")
     deciles = ranked.groupBy(*by, decile.alias("decile")).agg(
         F.count("*").alias("n_cases"),
         F.sum("label").alias("n_churned"),

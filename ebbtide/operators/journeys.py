@@ -65,7 +65,7 @@ def level_history(log: DataFrame) -> DataFrame:
     """
     events = timed_events(log).where(F.col("level") != "").select("user_id", "level", *EVENT_ORDER)
     ends_spell = flag(F.col("next.level") != F.col("level"))
-    steps = _steps(events, ["user_id"], ["level", "ts_ms"]).running_totals(n_ended=ends_spell)
+    steps = _steps(events, ["user_id"], ["level", "ts_ms"]).running_totals({"n_ended": ends_spell})
     return (
         steps.rows()
         .groupBy("user_id", (F.col("n_ended") - ends_spell + 1).alias("spell_no"), "level")

@@ -1,6 +1,6 @@
 """Ranks, running totals and neighbours within groups that may be too large for one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -34,7 +34,7 @@ def first_per_group(
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Order, position: str) -> DataFrame:
     """Number all rows of every group from 1 without gaps; with no keys, of the whole table."""
-    return OrderedGroups.slice_all(df, keys, order).running_totals(**{position: F.lit(1)}).rows()
+    return OrderedGroups.slice_all(df, keys, order).running_totals({position: F.lit(1)}).rows()
 
 
 @dataclass(frozen=True)
@@ -77,39 +77,32 @@ class OrderedGroups:
         """Filter rows or add columns between two window steps."""
         return replace(self, _rows=step(self._rows))
 
-    def running_totals(self, **amounts: Column) -> "OrderedGroups":
-        """Add the sum of each amount, which is never null, up to and including the row."""
-        earlier = self._slices_of_group().rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            self._per_slice(F.sum, amounts)
-            .withColumn(_CARRY, F.struct(*(F.sum(n).over(earlier).alias(n) for n in amounts)))
-            .withColumn("_needed", F.count("*").over(earlier) > 0)
-        )
-        so_far = self._rows_of_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._combine(
-            {name: F.sum(amount).over(so_far) for name, amount in amounts.items()},
-            carried,
-            lambda own, carry: own + F.coalesce(carry, F.lit(0)),
-        )
-
-    def group_totals(
-        self, aggregate: Callable[[Column | str], Column], **values: Column
+    def running_totals(
+        self, amounts: Mapping[str, Column], with_group_totals: bool = False
     ) -> "OrderedGroups":
-        """Add the whole group's ``F.sum``, ``F.min`` or ``F.max`` of each value to every row."""
-        group = Window.partitionBy(*self._keys)
+        """Add the sum of each amount, which is never null, up to and including the row.
+
+        ``with_group_totals`` also adds ``total_<name>``, its sum over the whole group.
+        """
+        start, end = Window.unboundedPreceding, Window.unboundedFollowing
+        rows, slices = self._rows_of_slice(), self._slices_of_group()
+        own, from_others = {}, {}
+        for name, amount in amounts.items():
+            own[name] = F.sum(amount).over(rows.rowsBetween(start, Window.currentRow))
+            from_others[name] = F.sum(name).over(slices.rowsBetween(start, -1))
+            if with_group_totals:
+                total = f"total_{name}"
+                own[total] = F.sum(amount).over(rows.rowsBetween(start, end))
+                from_others[total] = F.sum(name).over(slices.rowsBetween(start, end)) - F.col(name)
+        is_cut = F.count("*").over(slices.rowsBetween(start, end)) > 1
+        carry = F.struct(*(value.alias(name) for name, value in from_others.items()))
         carried = (
-            self._per_slice(aggregate, values)
-            .withColumn(_CARRY, F.struct(*(aggregate(n).over(group).alias(n) for n in values)))
-            .withColumn("_needed", F.count("*").over(group) > 1)
-        )
-        whole = self._rows_of_slice().rowsBetween(
-            Window.unboundedPreceding, Window.unboundedFollowing
-        )
-        return self._combine(
-            {name: aggregate(value).over(whole) for name, value in values.items()},
-            carried,
-            lambda own, carry: F.coalesce(carry, own),
+            self._sliced_rows()
+            .groupBy(*self._slice_key())
+            .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+            .withColumn(_CARRY, F.when(is_cut, carry))
         )
+        return self._combine(own, carried, lambda here, other: here + F.coalesce(other, F.lit(0)))
 
     def with_next(self, name: str, columns: Sequence[str]) -> "OrderedGroups":
         """Add a struct of the given columns of the group's next row; null on its last row."""
@@ -117,7 +110,7 @@ class OrderedGroups:
         first_rows = first_per_group(self._sliced_rows(), self._slice_key(), self._order, 1, "_row")
         carried = first_rows.withColumn(
             _CARRY, F.lead(F.struct(value.alias(name))).over(self._slices_of_group())
-        ).withColumn("_needed", F.col(_CARRY).isNotNull())
+        )
         return self._combine({name: F.lead(value).over(self._rows_of_slice())}, carried, F.coalesce)
 
     def _combine(
@@ -130,15 +123,11 @@ class OrderedGroups:
             return replace(self, _rows=self._rows.withColumns(within_slice))
         # Structs are equal where their nulls agree, so a null key finds its slices too.
         slice_key = F.struct(*self._slice_key())
-        needed = carried.where("_needed").select(slice_key.alias("_slice_key"), _CARRY)
+        needed = carried.select(slice_key.alias("_slice_key"), _CARRY).dropna(subset=_CARRY)
         rows = self._rows.join(F.broadcast(needed), slice_key == F.col("_slice_key"), "left")
         merged = {name: merge(own, F.col(_CARRY)[name]) for name, own in within_slice.items()}
         return replace(self, _rows=rows.withColumns(merged).drop("_slice_key", _CARRY))
 
-    def _per_slice(self, aggregate: Callable, values: dict[str, Column]) -> DataFrame:
-        totals = (aggregate(value).alias(name) for name, value in values.items())
-        return self._sliced_rows().groupBy(*self._slice_key()).agg(*totals)
-
     def _sliced_rows(self) -> DataFrame:
         return self._rows.where(F.col(_SLICE) != _UNSLICED)
 

@@ -56,7 +56,7 @@ def with_periods(
         [F.desc_nulls_last(roles.time), F.desc_nulls_last("n_closing")],
         find_hot_keys(counts, roles.user, weight="n_events"),
     )
-    numbered = timeline.running_totals(period=F.coalesce("n_closing", F.lit(0))).rows()
+    numbered = timeline.running_totals({"period": F.coalesce("n_closing", F.lit(0))}).rows()
     return numbered.where(F.col("n_closing").isNull()).drop("n_closing")
 
 

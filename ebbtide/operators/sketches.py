@@ -1,7 +1,7 @@
 """Estimates from small mergeable summaries, for questions whose exact answer needs a big shuffle.
 
 Every input partition yields a summary of some kilobytes, and a large log has a million partitions.
-The summaries are therefore merged in two steps, first within ``MERGE_GROUPS`` groups of partitions.
+A log's summaries are therefore merged in two steps, first within ``MERGE_GROUPS`` groups.
 """
 
 from collections.abc import Sequence

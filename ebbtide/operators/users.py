@@ -41,7 +41,7 @@ def churn_label_report(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
     """All users sorted by id as text and numbered, with a second numbering of those who churned."""
     numbered = (
         OrderedGroups.slice_all(churn_labels(log, pages), [], ["user_id"])
-        .running_totals(position=F.lit(1), churned_position=F.col("label"))
+        .running_totals({"position": F.lit(1), "churned_position": F.col("label")})
         .rows()
     )
     only_churned = F.when(F.col("label") == 1, F.col("churned_position"))

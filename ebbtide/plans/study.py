@@ -1,8 +1,10 @@
-"""The churn study from end to end: JSON-lines files in, tested models and their reports out."""
+"""The churn study from end to end: a log in, tested models and their reports out."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
+from pyspark.ml.classification import Classifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from ebbtide.models.classifiers import random_forest, study_classifiers
 from ebbtide.models.explanation import feature_importances
 from ebbtide.models.fitting import training_sets
 from ebbtide.models.training import TrainedModel, train_all, train_and_test
+from ebbtide.models.validation import FOLDS
 from ebbtide.operators.cleaning import drop_anonymous
 from ebbtide.operators.cohorts import cohort_means
 from ebbtide.operators.features import fill_undefined, user_features
@@ -20,6 +23,11 @@ from ebbtide.schema import PAGES, Pages
 from ebbtide.sources.storage import Output, Run
 from ebbtide.sources.tables import small_table
 
+_RESULTS_SCHEMA = (
+    "n_test bigint, n_test_churned bigint, cv_f1 double, "
+    "tn bigint, fp bigint, fn bigint, tp bigint, test_f1 double"
+)
+
 
 def run_study(spark: SparkSession, source: str, output: str, pages: Pages = PAGES) -> Run:
     """Profile and clean an export, compare its cohorts, and find the best of three classifiers.
@@ -66,18 +74,39 @@ def run_forest(spark: SparkSession, source: str, output: str, pages: Pages = PAG
     return run
 
 
+def assess_classifier(
+    log: DataFrame,
+    classifier: Classifier,
+    output: str,
+    label_page: str | None = None,
+    folds: int | None = FOLDS,
+    pages: Pages = PAGES,
+) -> Run:
+    """Validate, fit and test one classifier on a typed log.
+
+    Label 1 means a visit to ``label_page``, by default the cancellation. Writes the test users'
+    ``predictions``, and ``metrics``: the cross-validated F1, the test F1 and the confusion matrix.
+    """
+    users = user_features(log, replace(pages, cancel=label_page or pages.cancel))
+    trained = train_and_test(*training_sets(users), classifier, folds)
+    with Output(log.sparkSession, output).new_run() as run:
+        run.write("predictions", trained.predictions)
+        run.write("metrics", small_table(run.spark, [_results(trained)], _RESULTS_SCHEMA))
+    return run
+
+
+def _results(trained: TrainedModel) -> tuple:
+    test = trained.metrics
+    cells = (test.tn, test.fp, test.fn, test.tp)
+    return (test.n_cases, test.tp + test.fn, trained.cv_f1, *cells, test.weighted_f1)
+
+
 def _model_report(train: DataFrame, ranked: Mapping[str, TrainedModel]) -> DataFrame:
-    n_train, rows = train.count(), []
-    for place, (name, trained) in enumerate(ranked.items()):
-        test = trained.metrics
-        sizes = (n_train, test.n_cases, test.tp + test.fn)
-        cells = (test.tn, test.fp, test.fn, test.tp)
-        rows.append((name, *sizes, trained.cv_f1, *cells, test.weighted_f1, place == 0))
+    n_train, best = train.count(), next(iter(ranked))
     return small_table(
         train.sparkSession,
-        rows,
-        "model string, n_train bigint, n_test bigint, n_test_churned bigint, cv_f1 double, "
-        "tn bigint, fp bigint, fn bigint, tp bigint, test_f1 double, is_best boolean",
+        [(name, n_train, *_results(trained), name == best) for name, trained in ranked.items()],
+        f"model string, n_train bigint, {_RESULTS_SCHEMA}, is_best boolean",
     )
 
 

@@ -1,21 +1,22 @@
 """Training, validating and explaining churn models on the user table of the log."""
 
-from dataclasses import replace
-
 from pyspark.ml.classification import Classifier
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.models import classifiers, explanation, segments, training, validation
 from ebbtide.models.fitting import fit_model, predict, training_sets
-from ebbtide.operators import features
+from ebbtide.plans.study import assess_classifier
 from ebbtide.queries.features import features_at_cutoff, user_features
 from ebbtide.schema import FEATURES, PAGES
+from ebbtide.sources.storage import work_folder
 from ebbtide.sources.tables import read_log
 
 
-def _test_predictions(spark: SparkSession, data_dir: str, classifier: Classifier) -> DataFrame:
-    train, test = training_sets(user_features(spark, data_dir))
-    return training.train_and_test(train, test, classifier).predictions
+def _test_predictions(
+    spark: SparkSession, data_dir: str, classifier: Classifier, **options
+) -> DataFrame:
+    log, output = read_log(spark, data_dir), work_folder(spark, "assessment")
+    return assess_classifier(log, classifier, output, **options).read("predictions")
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +39,10 @@ def train_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_predictions(spark, data_dir, classifiers.naive_bayes())
 
 
-def train_downgrade_model(
-    spark: SparkSession, data_dir: str, label_page: str = PAGES.downgrade
-) -> DataFrame:
-    """The test users as predicted by a forest for which ``label_page`` is the outcome."""
-    users = features.user_features(read_log(spark, data_dir), replace(PAGES, cancel=label_page))
-    train, test = training_sets(users)
-    return training.train_and_test(train, test, classifiers.random_forest(), folds=None).predictions
+def train_downgrade_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test users as predicted by a forest for which a downgrade is the outcome."""
+    forest = classifiers.random_forest()
+    return _test_predictions(spark, data_dir, forest, label_page=PAGES.downgrade, folds=None)
 
 
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:

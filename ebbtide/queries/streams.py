@@ -1,10 +1,14 @@
 """The streaming jobs, run over the stored tables until those are worked off."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.plans.scoring import train_scorer
 from ebbtide.queries.features import USER_FEATURES_SQL
 from ebbtide.schema import DELIVERY_SCHEMA, LOG_SCHEMA
+from ebbtide.session import default_settings
 from ebbtide.sources.storage import work_folder
 from ebbtide.sources.tables import ACTIVITY_LOG, DELIVERIES, read_log, stream_parquet, table_path
 from ebbtide.streaming import monitoring, users
@@ -14,11 +18,23 @@ def _stream_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, ACTIVITY_LOG), LOG_SCHEMA)
 
 
+def _replay(spark: SparkSession, start: Callable[..., StreamingQuery], *inputs) -> str:
+    """Run a job to its end in a new folder, and return that folder.
+
+    Each shuffle partition costs a state store. Unless their number is set, take one per core.
+    """
+    output = work_folder(spark, "stream")
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, one_per_core):
+        query = start(*inputs, output)
+    query.awaitTermination()
+    return output
+
+
 def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's label and features as last published by the stream."""
-    output = work_folder(spark, "live-users")
-    users.start_user_features(_stream_log(spark, data_dir), output).awaitTermination()
-    return users.current_users(spark, output)
+    output = _replay(spark, users.start_user_features, _stream_log(spark, data_dir))
+    return users.live_users(spark, output).current()
 
 
 USER_FEATURES_WITH_GENDER_SQL = f"""
@@ -30,9 +46,8 @@ JOIN (SELECT user_id, min(gender) AS gender FROM activity_log GROUP BY user_id)
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, errors, downgrades and cancellations per clock hour, each event counted once."""
-    output = work_folder(spark, "live-hours")
-    monitoring.start_hourly_activity(_stream_log(spark, data_dir), output).awaitTermination()
-    return monitoring.current_hours(spark, output)
+    output = _replay(spark, monitoring.start_hourly_activity, _stream_log(spark, data_dir))
+    return monitoring.live_hours(spark, output).current()
 
 
 HOURLY_ACTIVITY_SQL = """
@@ -48,8 +63,7 @@ GROUP BY hour_start_ms
 
 def stream_errors_before_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cancellation linked to the errors that the user met in the 24 hours before it."""
-    output = work_folder(spark, "error-links")
-    monitoring.start_error_links(_stream_log(spark, data_dir), output).awaitTermination()
+    output = _replay(spark, monitoring.start_error_links, _stream_log(spark, data_dir))
     return monitoring.error_links(spark, output)
 
 
@@ -64,9 +78,9 @@ WHERE user_id <> '' AND c.page = 'Cancellation Confirmation' AND e.page = 'Error
 
 def stream_score_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last churn risk of every user in the deliveries, from a forest trained on the log."""
-    model, output = work_folder(spark, "model"), work_folder(spark, "live-scores")
+    model = work_folder(spark, "model")
     train_scorer(read_log(spark, data_dir), model)
     history = _stream_log(spark, data_dir)
     deliveries = stream_parquet(spark, table_path(data_dir, DELIVERIES), DELIVERY_SCHEMA)
-    users.start_user_scores(history, deliveries, model, output).awaitTermination()
-    return users.current_users(spark, output)
+    output = _replay(spark, users.start_user_scores, history, deliveries, model)
+    return users.live_users(spark, output).current()

@@ -42,12 +42,6 @@ _NAN_TOKEN = f"NaN{_MARK}"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING_OR_NAN = rf'(?s)(?<!\\)"({_STRING_BODY})"|(NaN)(?!\s*:)'
 _MARKED_STRING_OR_NAN = rf'(?s)("){_MARK}({_STRING_BODY}")|"(NaN){_MARK}"'
-# The next member, counting from the start of the line, that holds a valid string or a short number.
-_NEXT_SIMPLE_MEMBER = r"""(?x)
-    \G (?<head> (?: [{,] \x20? "[^"\\]*+": \x20? (?: null | true | false )?+ )++ ) (?<= [:\x20] )
-    (?: (?<quote> ") (?: [^"\\\x00-\x1f]++ | \\["\\/bfnrt] | \\u\p{XDigit}{4} )*+ "
-      | -? (?: 0 | [1-9]\d{0,17}+ ) (?: (?<fraction> \.\d ) \d*+ )? (?= [,}] ) )
-"""
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -89,8 +83,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is good if it is exactly one JSON object whose numeric fields are absent, null or
     unquoted numbers of the declared type; a bare ``NaN`` is a number. Good lines fill the event
     columns, quarantined ones keep their text in ``line``. In text fields an unquoted value becomes
-    its compact JSON text, with characters beyond U+FFFF escaped. Keys are case-sensitive and the
-    last of a repeated key counts.
+    its compact JSON text as Spark spells it: ``1e7`` as ``1.0E7``, characters beyond U+FFFF as
+    escapes. Keys are case-sensitive and the last of a repeated key counts.
     """
     line = F.col("line")
     token_types = ", ".join(f"`{_MARK}{key}`: string" for key in _KEYS.values())
@@ -136,9 +130,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        lines.select(_shape(F.col("line")).alias("shape"))
-        .distinct()
-        .select(_tokens(F.col("shape"), "map<string, string>").alias("tokens"))
+        lines.select(_tokens(F.col("line"), "map<string, string>").alias("tokens"))
         .select(F.explode_outer("tokens").alias("key", "token"))
         .where(F.col("key").isNotNull())
         .select("key", kind.alias("kind"))
@@ -153,11 +145,6 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     )
 
 
-def _shape(line: Column) -> Column:
-    """The line with simple values replaced by one of the same type, so that most lines coincide."""
-    return F.regexp_replace(line, _NEXT_SIMPLE_MEMBER, "${head}${quote}0${quote}${fraction}")
-
-
 def _parse_directly(line: Column) -> Column:
     """Parse under the declared types, where nothing can follow the object's closing brace."""
     fields = ", ".join(f"{_KEYS[column]} {kind}" for column, kind in EVENT_FIELDS.items())

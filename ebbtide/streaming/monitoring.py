@@ -9,13 +9,8 @@ from ebbtide.functions.clock import DAY_MS, HOUR_MS, floor_to
 from ebbtide.functions.conditions import has_time
 from ebbtide.operators.cleaning import timed_events
 from ebbtide.schema import PAGES, Pages
-from ebbtide.streaming.runtime import (
-    append_rows,
-    appended_rows,
-    current_rows,
-    first_deliveries,
-    publish_changes,
-)
+from ebbtide.streaming.change_table import ChangeTable
+from ebbtide.streaming.runtime import append_rows, appended_rows, first_deliveries, publish_changes
 
 # How many ways the errors of one user and period are split. It is part of the stored state's key.
 ERROR_SALTS = 8
@@ -39,13 +34,13 @@ def start_hourly_activity(
         F.count_if(pages.is_downgrade).alias("n_downgrades"),
         F.count_if(pages.is_cancel).alias("n_cancellations"),
     )
-    error_rate = F.col("n_errors") / F.col("n_events")
-    return publish_changes(hours.withColumn("error_rate", error_rate), output, interval)
+    hours = hours.withColumn("error_rate", F.col("n_errors") / F.col("n_events"))
+    return publish_changes(hours, live_hours(log.sparkSession, output), interval)
 
 
-def current_hours(spark: SparkSession, output: str) -> DataFrame:
-    """The latest figures of every hour."""
-    return current_rows(spark, output, "hour_start_ms")
+def live_hours(spark: SparkSession, output: str) -> ChangeTable:
+    """What ``start_hourly_activity`` publishes."""
+    return ChangeTable(spark, output, "hour_start_ms")
 
 
 def start_error_links(

@@ -4,12 +4,11 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ebbtide.operators.ordering import first_per_group
 from ebbtide.session import default_settings
 from ebbtide.sources.storage import UNSORTED_WRITES
+from ebbtide.streaming.change_table import ChangeTable
 
 # State in RocksDB, checkpointed as changes, and without the extra lookup that counting it costs.
 _STATE_ON_DISK = {
@@ -56,33 +55,20 @@ def appended_rows(spark: SparkSession, output: str, schema: str) -> DataFrame:
 
 def publish_changes(
     aggregate: DataFrame,
-    output: str,
+    table: ChangeTable,
     interval: str | None,
     finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """After each batch, write the rows that it changed to ``changes/batch_id=<n>``.
+    """After each batch, add the rows that it changed to ``table``.
 
-    The rows hold new values, not differences, so a batch that is written again after a stop only
-    repeats what it said before. ``finish`` is a last step, applied to each batch as a plain table.
+    ``finish`` is a last step, applied to each batch as a plain table.
     """
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        rows = finish(changed) if finish else changed
-        rows.write.parquet(f"{output}/changes/batch_id={batch_id}", mode="append")
+        table.add(finish(changed) if finish else changed, batch_id)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(publish)
-    return _start(aggregate.sparkSession, writer, output, interval)
-
-
-def published_changes(spark: SparkSession, output: str) -> DataFrame:
-    """Every row that ``publish_changes`` wrote, with its ``batch_id``."""
-    return spark.read.parquet(f"{output}/changes")
-
-
-def current_rows(spark: SparkSession, output: str, key: str) -> DataFrame:
-    """The last row that ``publish_changes`` wrote for each key."""
-    last = first_per_group(published_changes(spark, output), [key], [F.desc("batch_id")], 1, "_row")
-    return last.drop("batch_id", "_row")
+    return _start(aggregate.sparkSession, writer, table.folder, interval)
 
 
 def _start(

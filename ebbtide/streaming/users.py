@@ -16,7 +16,8 @@ from ebbtide.operators.tallies import accumulate, event_tallies, session_marks,
 from ebbtide.schema import FEATURES, PAGES, Pages
 from ebbtide.sources.storage import Output, Run
 from ebbtide.sources.tables import small_table
-from ebbtide.streaming.runtime import current_rows, publish_changes, thin_out
+from ebbtide.streaming.change_table import ChangeTable
+from ebbtide.streaming.runtime import publish_changes, thin_out
 
 
 def start_user_features(
@@ -28,7 +29,7 @@ def start_user_features(
     """
     columns = ["gender" if name == "gender_dum" else name for name in FEATURES]
     users = with_behaviour(_running_tallies(log, pages)).select("user_id", "label", *columns)
-    return publish_changes(fill_undefined(users), output, interval)
+    return publish_changes(fill_undefined(users), live_users(log.sparkSession, output), interval)
 
 
 def start_user_scores(
@@ -54,12 +55,12 @@ def start_user_scores(
 
     tallies = _running_tallies(history.unionByName(deliveries, allowMissingColumns=True), pages)
     delivered = tallies.where(F.col("last_batch_date").isNotNull())
-    return publish_changes(delivered, output, interval, score)
+    return publish_changes(delivered, live_users(history.sparkSession, output), interval, score)
 
 
-def current_users(spark: SparkSession, output: str) -> DataFrame:
-    """Each user's last row from either of the two jobs."""
-    return current_rows(spark, output, "user_id")
+def live_users(spark: SparkSession, output: str) -> ChangeTable:
+    """What either of the two jobs publishes."""
+    return ChangeTable(spark, output, "user_id")
 
 
 def _running_tallies(log: DataFrame, pages: Pages) -> DataFrame:

@@ -197,7 +197,7 @@ def test_generated_and_damaged_lines(spark, lines):
     assert_same_rows(json_lines.infer_schema(frame), expected_schema(lines))
 
 
-def test_reducing_lines_to_shapes_keeps_their_types_and_their_faults(spark):
+def test_schema_of_borderline_values(spark):
     values = ['"a"', '"\\u00e9\\n"', '"\\x"', '"\t"', "0", "-7", "01", "1.", "1.50", "1e3", "1.5e3"]
     values += ["9" * 18, "9" * 19, str(2**63 - 1), "null", "null5", "true", "", '"a""b"', "5 5"]
     lines = [f'{{"n{n}":null,"k{n}":{value}, "z{n}": 1}}' for n, value in enumerate(values)]

@@ -31,18 +31,18 @@ def test_sliced_windows_equal_plain_windows(rows, route):
         is_hot = find_hot_keys(rows, "key") if route == "hot" else None
         groups = OrderedGroups.slice_hot(rows, ["key"], order, is_hot)
     actual = (
-        groups.running_totals(so_far=F.col("amount"), position=F.lit(1))
-        .group_totals(F.sum, total=F.col("amount"))
-        .group_totals(F.max, peak=F.col("so_far"))
+        groups.running_totals({"amounts": F.col("amount")}, with_group_totals=True)
+        .running_totals({"position": F.lit(1)})
         .with_next("next", ["step"])
     )
     group = Window.partitionBy("key")
     expected = rows.select(
         "*",
-        F.sum("amount").over(group.orderBy(*order)).alias("so_far"),
-        F.row_number().over(group.orderBy(*order)),
+        F.sum("amount").over(group.orderBy(*order)),
         F.sum("amount").over(group),
-    ).select("*", F.max("so_far").over(group), F.lead(F.struct("step")).over(group.orderBy(*order)))
+        F.row_number().over(group.orderBy(*order)),
+        F.lead(F.struct("step")).over(group.orderBy(*order)),
+    )
     assert_same_rows(actual.rows(), expected)
 
 

@@ -19,7 +19,7 @@ from ebbtide.schema import DELIVERY_SCHEMA, FEATURES, LOG_SCHEMA
 from ebbtide.sources.json_lines import stream_lines
 from ebbtide.sources.tables import DELIVERIES, read_log, read_table, stream_parquet, table_path
 from ebbtide.streaming import ingest, monitoring, users
-from ebbtide.streaming.runtime import published_changes
+from ebbtide.streaming.change_table import ChangeTable
 from tests.samples import awkward_tables, write_file
 from tests.support import assert_same_rows, rows_of, settings, sql_rows
 
@@ -66,6 +66,14 @@ def run_on_the_log(spark, start_job, inbox, output):
     run_with_a_crash(start, deliver, output)
 
 
+def test_snapshots_spare_readers_the_older_batches(spark, output):
+    table = ChangeTable(spark, output, "id", batches_per_snapshot=2)
+    for batch_id, ids in [(0, (0, 4)), (1, (1, 3)), (1, (1, 3)), (2, (2, 3))]:
+        table.add(spark.range(*ids).withColumn("value", F.lit(batch_id)), batch_id)
+    assert_same_rows(table.current(), [(0, 0), (1, 1), (2, 2), (3, 0)])
+    assert not any("batch_id=0" in path for path in table.current().inputFiles())
+
+
 def test_ingest(spark, awkward_dir, inbox, output):
     def deliver(part):
         lines = (row["line"] + "\n" for row in TABLES["activity_lines"][part::3])
@@ -84,16 +92,16 @@ def test_ingest(spark, awkward_dir, inbox, output):
 def test_user_features(spark, awkward_dir, inbox, output):
     run_on_the_log(spark, users.start_user_features, inbox, output)
     expected = sql_rows(awkward_dir, streams.USER_FEATURES_WITH_GENDER_SQL)
-    assert_same_rows(users.current_users(spark, output), expected)
+    assert_same_rows(users.live_users(spark, output).current(), expected)
     touched = {(row["user_id"],) for row in TABLES["activity_log"][2::3] if row["user_id"]}
-    last_changes = published_changes(spark, output).where("batch_id = 2")
+    last_changes = users.live_users(spark, output).changes(since=2)
     assert_same_rows(last_changes.select("user_id"), touched)
 
 
 def test_hourly_activity(spark, awkward_dir, inbox, output):
     run_on_the_log(spark, monitoring.start_hourly_activity, inbox, output)
     expected = sql_rows(awkward_dir, streams.HOURLY_ACTIVITY_SQL)
-    assert_same_rows(monitoring.current_hours(spark, output), expected)
+    assert_same_rows(monitoring.live_hours(spark, output).current(), expected)
     assert "RocksDB" in Path(output, "checkpoint", "offsets", "0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
@@ -128,7 +136,7 @@ def test_scores_come_from_the_first_model_even_after_retraining(spark, awkward_d
         .join(delivered, "user_id", "left_semi")
         .select("user_id", "n_events", "label", *FEATURES, "probability", "prediction")
     )
-    assert_same_rows(users.current_users(spark, output), expected)
+    assert_same_rows(users.live_users(spark, output).current(), expected)
 
 
 def test_streamed_scores_equal_scores_computed_at_once(spark, small_dir):
