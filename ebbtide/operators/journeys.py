@@ -98,5 +98,4 @@ def _steps(events: DataFrame, keys: list[str], next_columns: list[str]) -> Order
     """
     groups = OrderedGroups.slice_hot(events, keys, EVENT_ORDER, find_hot_keys(events, *keys))
     is_last_copy = ~F.col("event_id").eqNullSafe(F.col("next.event_id"))
-    linked = groups.with_next("next", ["event_id", *next_columns])
-    return linked.transform(lambda rows: rows.where(is_last_copy))
+    return groups.with_next("next", ["event_id", *next_columns]).where(is_last_copy)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from ebbtide.sources.storage import stored_copy
 Order = Sequence[Column | str]
 
 _SLICE = "_slice"
-_UNSLICED = -1
 _CARRY = "_carry"
 
 
@@ -49,33 +49,38 @@ class OrderedGroups:
     Rows that tie in ``order`` may fall on both sides of a cut, in any order among themselves.
     """
 
-    _rows: DataFrame
     _keys: Sequence[str]
     _order: Order
-    _has_slices: bool
+    # The rows of the groups that fit a task, and those of the groups that are cut.
+    _whole: DataFrame | None
+    _sliced: DataFrame | None
+    _slices_are_placed: bool = False
 
     @classmethod
     def slice_all(cls, df: DataFrame, keys: Sequence[str], order: Order) -> "OrderedGroups":
         """For a few large groups, such as the scores of each model."""
-        return cls(_cut_into_slices(df, keys, order), keys, order, True)
+        return cls(keys, order, None, _cut_into_slices(df, keys, order))
 
     @classmethod
     def slice_hot(
         cls, df: DataFrame, keys: Sequence[str], order: Order, is_hot: Column | None
     ) -> "OrderedGroups":
-        """For many small groups and a few hot ones; the small ones cost a single shuffle."""
-        rows = df.withColumn(_SLICE, F.lit(_UNSLICED))
-        if is_hot is not None:
-            rows = rows.where(~is_hot).unionByName(_cut_into_slices(df.where(is_hot), keys, order))
-        return cls(rows, keys, order, is_hot is not None)
+        """For many small groups and a few hot ones; the small ones take a plain window."""
+        if is_hot is None:
+            return cls(keys, order, df, None)
+        return cls(keys, order, df.where(~is_hot), _cut_into_slices(df.where(is_hot), keys, order))
 
     def rows(self) -> DataFrame:
         """The rows with all the columns added so far."""
-        return self._rows.drop(_SLICE)
+        parts = (part.drop(_SLICE) for part in (self._whole, self._sliced) if part is not None)
+        return reduce(DataFrame.unionByName, parts)
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
-        """Filter rows or add columns between two window steps."""
-        return replace(self, _rows=step(self._rows))
+    def where(self, condition: Column) -> "OrderedGroups":
+        """Keep only some of the rows for the steps that follow."""
+        whole, sliced = (
+            None if part is None else part.where(condition) for part in (self._whole, self._sliced)
+        )
+        return replace(self, _whole=whole, _sliced=sliced)
 
     def running_totals(
         self, amounts: Mapping[str, Column], with_group_totals: bool = False
@@ -85,60 +90,66 @@ class OrderedGroups:
         ``with_group_totals`` also adds ``total_<name>``, its sum over the whole group.
         """
         start, end = Window.unboundedPreceding, Window.unboundedFollowing
-        rows, slices = self._rows_of_slice(), self._slices_of_group()
-        own, from_others = {}, {}
-        for name, amount in amounts.items():
-            own[name] = F.sum(amount).over(rows.rowsBetween(start, Window.currentRow))
-            from_others[name] = F.sum(name).over(slices.rowsBetween(start, -1))
-            if with_group_totals:
-                total = f"total_{name}"
-                own[total] = F.sum(amount).over(rows.rowsBetween(start, end))
-                from_others[total] = F.sum(name).over(slices.rowsBetween(start, end)) - F.col(name)
-        is_cut = F.count("*").over(slices.rowsBetween(start, end)) > 1
-        carry = F.struct(*(value.alias(name) for name, value in from_others.items()))
-        carried = (
-            self._sliced_rows()
-            .groupBy(*self._slice_key())
-            .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-            .withColumn(_CARRY, F.when(is_cut, carry))
-        )
-        return self._combine(own, carried, lambda here, other: here + F.coalesce(other, F.lit(0)))
+        totals = {f"total_{name}": name for name in amounts} if with_group_totals else {}
+
+        def sums(rows: WindowSpec) -> dict[str, Column]:
+            so_far, all_rows = rows.rowsBetween(start, 0), rows.rowsBetween(start, end)
+            return {
+                **{name: F.sum(amount).over(so_far) for name, amount in amounts.items()},
+                **{total: F.sum(amounts[name]).over(all_rows) for total, name in totals.items()},
+            }
+
+        def sums_of_other_slices(sliced: DataFrame, slices: WindowSpec) -> DataFrame:
+            earlier, every = slices.rowsBetween(start, -1), slices.rowsBetween(start, end)
+            carry = F.struct(
+                *(F.sum(name).over(earlier).alias(name) for name in amounts),
+                *((F.sum(n).over(every) - F.col(n)).alias(total) for total, n in totals.items()),
+            )
+            return (
+                sliced.groupBy(*self._keys, _SLICE)
+                .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+                .withColumn(_CARRY, F.when(F.count("*").over(every) > 1, carry))
+            )
+
+        return self._add(sums, sums_of_other_slices, lambda own, other: own + F.zeroifnull(other))
 
     def with_next(self, name: str, columns: Sequence[str]) -> "OrderedGroups":
         """Add a struct of the given columns of the group's next row; null on its last row."""
         value = F.struct(*columns)
-        first_rows = first_per_group(self._sliced_rows(), self._slice_key(), self._order, 1, "_row")
-        carried = first_rows.withColumn(
-            _CARRY, F.lead(F.struct(value.alias(name))).over(self._slices_of_group())
-        )
-        return self._combine({name: F.lead(value).over(self._rows_of_slice())}, carried, F.coalesce)
-
-    def _combine(
-        self,
-        within_slice: dict[str, Column],
-        carried: DataFrame,
-        merge: Callable[[Column, Column], Column],
-    ) -> "OrderedGroups":
-        if not self._has_slices:
-            return replace(self, _rows=self._rows.withColumns(within_slice))
-        # Structs are equal where their nulls agree, so a null key finds its slices too.
-        slice_key = F.struct(*self._slice_key())
-        needed = carried.select(slice_key.alias("_slice_key"), _CARRY).dropna(subset=_CARRY)
-        rows = self._rows.join(F.broadcast(needed), slice_key == F.col("_slice_key"), "left")
-        merged = {name: merge(own, F.col(_CARRY)[name]) for name, own in within_slice.items()}
-        return replace(self, _rows=rows.withColumns(merged).drop("_slice_key", _CARRY))
 
-    def _sliced_rows(self) -> DataFrame:
-        return self._rows.where(F.col(_SLICE) != _UNSLICED)
+        def next_row(rows: WindowSpec) -> dict[str, Column]:
+            return {name: F.lead(value).over(rows)}
 
-    def _slice_key(self) -> list[str]:
-        return [*self._keys, _SLICE]
+        def first_row_of_next_slice(sliced: DataFrame, slices: WindowSpec) -> DataFrame:
+            first_rows = first_per_group(sliced, [*self._keys, _SLICE], self._order, 1, "_row")
+            return first_rows.withColumn(_CARRY, F.lead(F.struct(value.alias(name))).over(slices))
 
-    def _rows_of_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._slice_key()).orderBy(*self._order)
+        return self._add(next_row, first_row_of_next_slice, F.coalesce)
 
-    def _slices_of_group(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys).orderBy(_SLICE)
+    def _add(
+        self,
+        columns: Callable[[WindowSpec], dict[str, Column]],
+        carries: Callable[[DataFrame, WindowSpec], DataFrame],
+        merge: Callable[[Column, Column], Column],
+    ) -> "OrderedGroups":
+        """Add window ``columns``; in a slice, ``merge`` each with its field of the carry."""
+        group = Window.partitionBy(*self._keys)
+        whole, sliced = self._whole, self._sliced
+        if whole is not None:
+            whole = whole.withColumns(columns(group.orderBy(*self._order)))
+        if sliced is not None:
+            # Structs are equal where their nulls agree, so a null key finds its slices too.
+            slice_key = F.struct(*self._keys, _SLICE)
+            carried = carries(sliced, group.orderBy(_SLICE)).dropna(subset=_CARRY)
+            carried = F.broadcast(carried.select(slice_key.alias("_slice_key"), _CARRY))
+            own = columns(Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order))
+            sliced = (
+                (sliced if self._slices_are_placed else _one_slice_per_partition(sliced))
+                .join(carried, slice_key == F.col("_slice_key"), "left")
+                .withColumns({name: merge(own[name], F.col(_CARRY)[name]) for name in own})
+                .drop("_slice_key", _CARRY)
+            )
+        return replace(self, _whole=whole, _sliced=sliced, _slices_are_placed=True)
 
 
 def _cut_into_slices(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -151,3 +162,9 @@ def _cut_into_slices(df: DataFrame, keys: Sequence[str], order: Order) -> DataFr
         *keys, *order, "_origin"
     )
     return stored_copy(ranges.drop("_origin").withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _one_slice_per_partition(sliced: DataFrame) -> DataFrame:
+    """Place slices by their number; hashing would put several of them into the same task."""
+    partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(partitions, _SLICE)

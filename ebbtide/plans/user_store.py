@@ -1,6 +1,7 @@
 """A stored user table that daily deliveries keep current without another pass over the old log."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,25 +33,24 @@ class UserStore:
         """The current user table, with the date of the last delivery that touched each user."""
         return self._output().current().read("users")
 
-    def applied_deliveries(self) -> DataFrame:
-        """The ``batch_date`` of every delivery in the current table."""
-        return self._output().current().read("deliveries")
+    def applied_deliveries(self) -> set[date]:
+        """The dates of the deliveries in the current table."""
+        return _batch_dates(self._output().current().read("deliveries"))
 
     def load_history(self, log: DataFrame) -> None:
         """Start the table from the log that precedes the deliveries, unless it exists already."""
         if self._output().latest() is None:
-            self._update(log, small_table(self.spark, [], "batch_date date"), [])
+            self._update(log, set(), [])
 
     def apply(self, deliveries: DataFrame) -> None:
         """Add those of the deliveries, each one whole, whose ``batch_date`` is not yet applied."""
         applied = self.applied_deliveries()
-        # One row per day, so the calendar bounds this broadcast.
-        pending = deliveries.join(F.broadcast(applied), "batch_date", "left_anti")
-        if not pending.isEmpty():
-            dates = applied.union(pending.select("batch_date").distinct())
-            self._update(pending, dates, list(self._output().complete_runs()))
+        if pending := _batch_dates(deliveries) - applied:
+            days = [F.lit(day.isoformat()).cast("date") for day in pending]
+            new_rows = deliveries.where(F.col("batch_date").isin(days))
+            self._update(new_rows, applied | pending, list(self._output().complete_runs()))
 
-    def _update(self, log: DataFrame, applied: DataFrame, earlier: list[Run]) -> None:
+    def _update(self, log: DataFrame, applied: set[date], earlier: list[Run]) -> None:
         events = event_tallies(drop_anonymous(log), self.pages)
         genders = CategoryIndex.fit(events, "gender")
         marks = session_marks(combine(events, "user_id", "session_id"))
@@ -67,7 +67,13 @@ class UserStore:
             users = fill_undefined(with_features(tallies, genders))
             run.write("users", users.select("user_id", "label", *FEATURES, "last_batch_date"))
             run.write("genders", genders.counts)
-            run.write("deliveries", applied)
+            dates = [(day,) for day in sorted(applied)]
+            run.write("deliveries", small_table(self.spark, dates, "batch_date date"))
 
     def _output(self) -> Output:
         return Output(self.spark, self.folder)
+
+
+def _batch_dates(df: DataFrame) -> set[date]:
+    """The distinct delivery dates, of which the calendar allows only so many."""
+    return {row.batch_date for row in df.select("batch_date").distinct().collect()}

@@ -14,7 +14,7 @@ from ebbtide.session import default_settings
 # Lets a task write a few partitions at once, instead of first sorting all its rows by partition.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
-_RUN_NAME = re.compile(r"run-(\d+)")
+_RUN_PREFIX = "run-"
 _COMPLETE = "_COMPLETE"
 
 
@@ -76,6 +76,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def numbered_entries(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers of a folder's entries that are named ``<prefix><number>``."""
+    suffixes = (name[len(prefix) :] for name in list_folder(spark, path) if name.startswith(prefix))
+    return [int(suffix) for suffix in suffixes if suffix.isdecimal()]
+
+
 @dataclass(frozen=True)
 class Run:
     """The named Parquet tables that one run of a job wrote."""
@@ -137,8 +143,7 @@ class Output:
         file_system.create(marker, False).close()
 
     def _numbers(self) -> list[int]:
-        matches = map(_RUN_NAME.fullmatch, list_folder(self.spark, self.folder))
-        return [int(match.group(1)) for match in matches if match]
+        return numbered_entries(self.spark, self.folder, _RUN_PREFIX)
 
     def _run(self, number: int) -> Run:
-        return Run(self.spark, f"{self.folder}/run-{number:06d}")
+        return Run(self.spark, f"{self.folder}/{_RUN_PREFIX}{number:06d}")

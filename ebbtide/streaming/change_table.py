@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.operators.ordering import first_per_group
-from ebbtide.sources.storage import Output, list_folder
+from ebbtide.sources.storage import Output, numbered_entries
 from ebbtide.sources.tables import small_table
 
 _BATCH_PREFIX = "batch_id="
@@ -36,7 +36,7 @@ class ChangeTable:
     def changes(self, since: int = 0) -> DataFrame:
         """The rows of batch ``since`` and of later ones, with their ``batch_id``."""
         root = f"{self.folder}/changes"
-        batches = [int(name.removeprefix(_BATCH_PREFIX)) for name in list_folder(self.spark, root)]
+        batches = numbered_entries(self.spark, root, _BATCH_PREFIX)
         folders = [self._batch_folder(batch_id) for batch_id in batches if batch_id >= since]
         if not folders:
             raise FileNotFoundError(f"{root} holds no batch from {since} on")

@@ -51,7 +51,7 @@ def test_identical_rows_are_spread_over_tasks_and_numbered_without_gaps(spark):
     copies = copies.toDF("key", "step").checkpoint()
     numbered = number_rows(copies, ["key"], ["step"], "position")
     per_task = [count for _, count in rows_of(numbered.groupBy(F.spark_partition_id()).count())]
-    assert max(per_task) <= 8_000
+    assert max(per_task) <= 3_000
     assert sorted(rows_of(numbered.select("position"))) == [(n,) for n in range(1, 16_001)]
 
 
