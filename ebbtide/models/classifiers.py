@@ -8,11 +8,14 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.regression import RandomForestRegressor
 
 from ebbtide.operators.sampling import SEED
 
+_FOREST_SHAPE = {"numTrees": 50, "maxDepth": 5, "featureSubsetStrategy": "sqrt"}
 
-class _ForestModel(RandomForestClassificationModel):
+
+class LazyForestModel(RandomForestClassificationModel):
     """Wraps its trees in Python objects only when they are asked for.
 
     PySpark's own model does so on creation, with thousands of calls into the JVM.
@@ -23,9 +26,11 @@ class _ForestModel(RandomForestClassificationModel):
         return super().trees
 
 
-class _Forest(RandomForestClassifier):
-    def _create_model(self, java_model) -> _ForestModel:
-        return _ForestModel(java_model)
+class RandomForest(RandomForestClassifier):
+    """Spark's random forest, unchanged but for the Python side of the fitted model."""
+
+    def _create_model(self, java_model) -> LazyForestModel:
+        return LazyForestModel(java_model)
 
 
 def logistic(l2_penalty: float = 0.0) -> LogisticRegression:
@@ -35,9 +40,16 @@ def logistic(l2_penalty: float = 0.0) -> LogisticRegression:
 
 def random_forest(max_bins: int = 32, seed: int = SEED) -> RandomForestClassifier:
     """Fifty Gini trees of depth five on bootstrap samples."""
-    return _Forest(
-        numTrees=50, maxDepth=5, maxBins=max_bins, featureSubsetStrategy="sqrt", seed=seed
-    )
+    return RandomForest(maxBins=max_bins, seed=seed, **_FOREST_SHAPE)
+
+
+def risk_forest(seed: int = SEED) -> RandomForestRegressor:
+    """The forest for ranking users by the risk of a rare outcome.
+
+    Spark's classifier merges leaves that vote alike, so where churn is nowhere the majority it
+    gives everyone one risk. Regressing on the 0/1 label splits by the same measure and keeps them.
+    """
+    return RandomForestRegressor(predictionCol="probability", seed=seed, **_FOREST_SHAPE)
 
 
 def boosted_trees(seed: int = SEED) -> GBTClassifier:
@@ -53,6 +65,7 @@ def naive_bayes() -> NaiveBayes:
 CLASSIFIERS = {
     "logistic": logistic,
     "random_forest": random_forest,
+    "risk_forest": risk_forest,
     "boosted_trees": boosted_trees,
     "naive_bayes": naive_bayes,
 }

@@ -7,6 +7,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import Classifier
 from pyspark.ml.feature import MinMaxScaler, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,9 +79,11 @@ def fit_model(
 
 
 def predict(model: PipelineModel, users: DataFrame) -> DataFrame:
-    """Add the model's ``probability`` of label 1 and its ``prediction``. Works on streams too."""
-    chance = vector_to_array("probability")[1].alias("probability")
-    return with_prediction(model.transform(users).select(*users.columns, chance))
+    """Add the model's ``probability`` of label 1 and its ``prediction``."""
+    scored = model.transform(users).select(*users.columns, "probability")
+    if isinstance(scored.schema["probability"].dataType, VectorUDT):
+        scored = scored.withColumn("probability", vector_to_array("probability")[1])
+    return with_prediction(scored)
 
 
 def _assembler(features: Sequence[str]) -> VectorAssembler:

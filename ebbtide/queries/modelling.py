@@ -65,7 +65,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test users ranked by their risk of cancelling in the four weeks after the cutoff."""
     train, test = training_sets(features_at_cutoff(spark, data_dir))
-    scored = predict(fit_model(train, classifiers.random_forest()), test)
+    scored = predict(fit_model(train, classifiers.risk_forest()), test)
     return training.rank_by_risk(scored.select("user_id", "label", "probability"))
 
 

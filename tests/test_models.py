@@ -84,6 +84,17 @@ def test_forest_ignores_test_labels_row_order_and_cluster_size(spark, noisy_user
         assert scores(other.repartition(5).sortWithinPartitions("n_sessions")) == expected
 
 
+def test_the_risk_forest_ranks_an_outcome_that_is_nowhere_the_majority(spark):
+    users = spark.range(4000).selectExpr(
+        "string(id) AS user_id",
+        "id % 2 AS exposed",
+        "int(id DIV 2 % 50 < if(id % 2 = 1, 10, 1)) AS label",
+    )
+    scored = predict(fit_model(users, classifiers.risk_forest(), ["exposed"]), users)
+    risk = dict(rows_of(scored.select("exposed", "probability").distinct()))
+    assert risk == pytest.approx({0: 0.02, 1: 0.2}, abs=0.01)
+
+
 def test_naive_bayes_gives_the_gaussian_posterior(noisy_users):
     train, test = training_sets(noisy_users.withColumn("gender_dum", F.lit(1.0)))
     test = test.withColumn("days_active", F.col("days_active") - 8)
@@ -139,6 +150,15 @@ def test_a_single_label_is_predicted_for_everyone(spark, planted, kept, chance):
     assert rows_of(ranking) == [(name, 0.0) for name in FEATURES]
 
 
+def test_two_users_who_differ_in_one_feature_are_enough_to_fit(spark):
+    users = planted_users(spark, 12)
+    constant = {name: F.lit(0.0) for name in FEATURES if name != "days_active"}
+    train = users.where("user_id IN ('0', '1')").withColumns(constant).coalesce(1)
+    candidates = {name: build() for name, build in classifiers.CLASSIFIERS.items()}
+    for trained in train_all(train, users, candidates, folds=None).values():
+        assert trained.predictions.where("probability BETWEEN 0 AND 1").count() == 12
+
+
 def test_identical_users_get_the_share_of_churn(spark):
     users = planted_users(spark, 8).withColumns({name: F.lit(1.0) for name in FEATURES})
     scored = predict(fit_model(users, classifiers.naive_bayes()), users)

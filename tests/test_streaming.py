@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ebbtide.functions.clock import DAY_MS
 from ebbtide.models.classifiers import logistic
 from ebbtide.models.scorer import ChurnScorer
 from ebbtide.operators.users import user_event_counts
@@ -106,6 +107,25 @@ def test_hourly_activity(spark, awkward_dir, inbox, output):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_running_stream_revises_an_hour_for_a_late_event(spark, inbox, output):
+    log = stream_parquet(spark, str(inbox), LOG_SCHEMA)
+    query = monitoring.start_hourly_activity(log, output, "100 milliseconds")
+    try:
+        for event_id, ts_ms in enumerate([5, 400 * DAY_MS, 6]):
+            # The stream skips hidden files, so it sees this one only once it is whole.
+            write_file(inbox / "_partial", "activity_log", [{"event_id": event_id, "ts_ms": ts_ms}])
+            (inbox / "_partial").rename(inbox / f"{event_id}.parquet")
+            while sum(progress["numInputRows"] for progress in query.recentProgress) <= event_id:
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    hours = monitoring.live_hours(spark, output).changes()
+    assert_same_rows(
+        hours.select("batch_id", "hour_start_ms", "n_events"),
+        [(0, 0, 1), (1, 400 * DAY_MS, 1), (2, 0, 2)],
+    )
+
+
 def test_error_links(spark, awkward_dir, inbox, output):
     run_on_the_log(spark, monitoring.start_error_links, inbox, output)
     expected = sql_rows(awkward_dir, streams.ERROR_LINKS_SQL)
