@@ -5,19 +5,26 @@
 text).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.llm.chat import format_chats
 from ebbtide.llm.decontamination import find_leaks
+from ebbtide.llm.licenses import scan_licenses
 from ebbtide.llm.mixing import plan_mix, ramp_schedules, word_count
 from ebbtide.llm.near_duplicates import Likeness, find_near_duplicates
+from ebbtide.llm.quality_ranker import fit_ranker, measure_traits, preferences_from_labels
 from ebbtide.llm.quality_rules import judge_quality
+from ebbtide.llm.repeated_passages import find_repeats
 from ebbtide.llm.sharding import assign_shards
+from ebbtide.llm.toxicity import fit_toxicity
 from ebbtide.sources.storage import stored_copy
 from ebbtide.sources.tables import read_table
 
 SOURCE_WEIGHTS = (3, 1, 2)
 SHARDS = 24
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.7
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +32,29 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses and rights notices that each document states."""
+    return scan_licenses(_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, with a fifth of the labels held out for testing."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(0, of=5)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out, "score", predicted, "terms", "evidence")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of 50 words or more that nearly repeat an earlier document."""
+    return find_repeats(_documents(spark, data_dir))
+
+
+def training_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final state of every logged conversation, as ChatML with its loss spans."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the curriculum takes from each document, in order of first use."""
     sized = stored_copy(
@@ -47,6 +77,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(_documents(spark, data_dir), Likeness(shingle_words=4))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality, with a quarter of the labels held out for testing.
+
+    The corpus is cut at the quantile that the poor documents make up among the training labels.
+    """
+    held_out = _in_fold(2, of=4)
+    labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("quality").isin(0, 1))
+    (poor_share,) = labels.agg(F.zeroifnull(F.avg(1 - F.col("quality")))).first()
+    traits = measure_traits(_documents(spark, data_dir))
+    scores = fit_ranker(traits, preferences_from_labels(labels)).score(traits, poor_share, GOOD_FROM)
+    predicted = F.col("kept").cast("int").alias("predicted")
+    return scores.select("doc_id", held_out, "score", predicted, "strength")
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with a checksum to verify the written shards by.
 
@@ -67,3 +111,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of == fold).alias("held_out")
