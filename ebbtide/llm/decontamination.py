@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from ebbtide.llm.grouping import filter_by_ids, fits_broadcast, identified_texts
 from ebbtide.sources.storage import stored_copy
 
-# The inputs of the majority circuit in ``with_simhash``; one less than a power of two.
+# The inputs of the majority circuit in ``with_simhash``; one less than a power of two. The next
+# size would make the generated method too long for the JVM to compile.
 MAX_WINDOW = 31
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -117,12 +118,10 @@ def with_simhash(windows: DataFrame) -> DataFrame:
     """
     columns = windows.columns
     votes = {
-        f"vote_{n}": F.coalesce(
-            F.when(F.col("width") > n, F.get("words", F.col("start") + n)),
-            F.lit(-(n % 2)).cast("long"),
-        )
+        f"vote_{n}": F.coalesce(F.get("window", n), F.lit(-(n % 2)).cast("long"))
         for n in range(MAX_WINDOW)
     }
+    windows = windows.withColumn("window", F.slice("words", F.col("start") + 1, F.col("width")))
     windows, planes = windows.withColumns(votes), list(votes)
     while len(planes) > 1:
         # Each adder leaves its carry, worth twice its inputs, in the place of its second input.
