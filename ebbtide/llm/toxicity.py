@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm.block_max import BlockMaxIndex
 from ebbtide.llm.logistic import fit_logistic, sigmoid
-from ebbtide.llm.words import ALPHANUMERIC, Words, map_texts
+from ebbtide.llm.words import ALPHANUMERIC, Words, map_texts, offsets_of
 from ebbtide.sources.storage import stored_copy
 
 # Besides each word, its first so many letters are terms, so that inflected forms count together.
@@ -58,18 +58,18 @@ class Vocabulary:
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, term and weight of every non-zero entry of the texts' unit vectors, in order.
 
-        The pooled term comes after the others. A text without a telling term has no vector.
+        The pooled term comes after the others. A text without words has no vector.
         """
         words = Words.split(texts, ALPHANUMERIC)
         owners, width, cells = words.owners(), len(self.terms) + 1, []
         for forms in _term_forms(words):
             terms = pc.index_in(forms, self.terms).fill_null(-1).to_numpy()[words.ids]
             cells.append(owners[terms >= 0] * width + terms[terms >= 0])
-        cells = np.concatenate(cells)
-        pooled = np.unique(cells // width) * width + len(self.terms)
-        cells, counts = np.unique(np.append(cells, pooled), return_counts=True)
+        pooled = np.flatnonzero(words.counts()) * width + len(self.terms)
+        cells, counts = np.unique(np.concatenate([*cells, pooled]), return_counts=True)
         rows, terms = np.divmod(cells, width)
-        frequency = np.where(terms < len(self.terms), 1 + np.log(counts), words.counts()[rows] ** 0.5)
+        is_pooled = terms == len(self.terms)
+        frequency = np.where(is_pooled, np.sqrt(words.counts()[rows]), 1 + np.log(counts))
         weights = frequency * np.append(self.idf, POOLED_WORD_WEIGHT)[terms]
         return rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
@@ -78,7 +78,7 @@ class Vocabulary:
 class ToxicityModel:
     """The indexed examples, and the ``calibration`` that turns ballots into log odds.
 
-    A text's ballot is the log ratio of its votes, whether it has any neighbour, and 1.
+    A text's ballot is the log ratio of its votes, whether it has a telling term, and 1.
     """
 
     vocabulary: Vocabulary
@@ -117,10 +117,12 @@ class ToxicityModel:
         return {"margin": margins, "toxic": examples["toxic"]}
 
     def _search(self, texts: pa.Array, k: int) -> Iterator[tuple]:
+        """Texts without a telling term all have the same vector, and need no search each."""
         rows, terms, weights = self.vocabulary.vectors(texts)
-        present, starts = np.unique(rows, return_index=True)
-        for row, own, weight in zip(present, *(np.split(a, starts[1:]) for a in (terms, weights))):
-            yield row, own, *self.index.nearest(own, weight, k)
+        offsets = offsets_of(np.bincount(rows))
+        for row in np.flatnonzero(np.diff(offsets) > 1):
+            own = slice(offsets[row], offsets[row + 1])
+            yield row, terms[own], *self.index.nearest(terms[own], weights[own], k)
 
     def _margin(self, nearest: np.ndarray, cosines: np.ndarray) -> float:
         clean, toxic = np.bincount(self.example_labels[nearest], cosines**2, 2) + PRIOR_VOTE
@@ -160,7 +162,7 @@ def fit_toxicity(
 
 
 def _ballots(margins: np.ndarray) -> np.ndarray:
-    """The margin of a text without neighbours is NaN."""
+    """The margin of a text without a telling term is NaN."""
     return np.column_stack([np.nan_to_num(margins), ~np.isnan(margins), np.ones(len(margins))])
 
 
@@ -239,7 +241,7 @@ def _index_examples(
     entries = entries.sort_by([("weight", "descending"), ("term", "ascending")])
     ids, labels, terms, weights = (column.to_numpy() for column in entries.columns)
     ids, heaviest, example = np.unique(ids, return_index=True, return_inverse=True)
-    order = np.lexsort((labels[heaviest], -weights[heaviest], terms[heaviest]))
+    order = np.lexsort((-weights[heaviest], terms[heaviest]))
     rows, n_terms = np.argsort(order)[example], len(vocabulary.terms) + 1
     index = BlockMaxIndex.build(rows, terms, weights, n_terms)
     return ToxicityModel(vocabulary, index, ids[order], labels[heaviest][order], vote.neighbours)
