@@ -69,9 +69,10 @@ def find_leaks(
     """One row per document and item in it: ``doc_id``, ``item_id``, ``similarity``, ``first_word``.
 
     Words are runs of letters and digits in lower case, counted from 0. ``similarity`` is the share
-    of the item's shingle weight that the best passage holds, the earliest among equals. A shingle
-    weighs less the more items have it, so a common question template proves little. A verbatim
-    copy is always found; an edited one if one of its windows stays within the radius.
+    of the item's shingle weight that the best passage holds, the earliest among equals, and
+    ``first_word`` is where the first of those shingles begins. A shingle weighs less the more items
+    have it, so a common question template proves little. A verbatim copy is always found; an
+    edited one if one of its windows stays within the radius.
 
     Items of fewer words than a shingle match nothing, nor do rows of either table without an id
     or a text. Repeated rows count once, other columns are ignored, and an empty table gives no
@@ -93,7 +94,7 @@ def find_leaks(
     )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     is_near = (F.col("probe") == F.col("key")) & (distance <= search.radius)
-    hit = ["doc_id", "item", "length", (F.col("start") - F.col("offset")).alias("first_word")]
+    hit = ["doc_id", "item", "length", (F.col("start") - F.col("offset")).alias("place")]
     if fits_broadcast(index):
         hits = probes.join(F.broadcast(index), is_near).select(*hit, "words")
         # The index has dozens of rows for each shingle of an item, so it bounds the weights too.
@@ -166,9 +167,7 @@ def _word_hashes() -> Column:
 
 def _shingles(words: str, search: LeakSearch) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - search.shingle_words + 1, F.lit(1)))
-    return F.array_distinct(
-        F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, search.shingle_words)))
-    )
+    return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, search.shingle_words)))
 
 
 def _windows(texts: DataFrame, classes: list[_SizeClass]) -> DataFrame:
@@ -205,7 +204,8 @@ def _index(items: DataFrame, classes: list[_SizeClass], search: LeakSearch) -> D
 
 def _shingle_weights(items: DataFrame, search: LeakSearch) -> DataFrame:
     """Per item, its distinct shingles with their inverse frequency among the items."""
-    shingles = items.select("item", "item_id", F.explode(_shingles("words", search)).alias("hash"))
+    distinct = F.array_distinct(_shingles("words", search))
+    shingles = items.select("item", "item_id", F.explode(distinct).alias("hash"))
     weight = F.log1p(items.count() / F.count("*"))
     weights = stored_copy(shingles.groupBy("hash").agg(weight.alias("weight")))
     return (
@@ -218,22 +218,20 @@ def _shingle_weights(items: DataFrame, search: LeakSearch) -> DataFrame:
 def _verify(hits: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
     """Compare each item with the passage at its hits, a tenth wider to allow for added words."""
     margin = F.ceil(F.col("length") / 10).cast("int")
-    begin = F.greatest(F.col("first_word") - margin, F.lit(0))
-    end = F.col("first_word") + F.col("length") + margin
-    passages = hits.select(
-        "doc_id",
-        "item",
-        F.greatest("first_word", F.lit(0)).cast("long").alias("first_word"),
-        F.slice("words", begin + 1, end - begin).alias("passage"),
-    ).distinct()
+    begin = F.greatest(F.col("place") - margin, F.lit(0))
+    passage = F.slice("words", begin + 1, F.col("place") + F.col("length") + margin - begin)
+    passages = hits.select("doc_id", "item", begin.alias("begin"), passage.alias("passage"))
 
     def weight_of(shingles: Column | str) -> Column:
         return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + shingle["weight"])
 
     found = F.filter("shingles", lambda shingle: F.array_contains("held", shingle["hash"]))
-    best = F.min(F.struct((-F.col("similarity")).alias("lack"), "first_word"))
+    matched = F.array_intersect("held", "shingles.hash")
+    first_word = F.col("begin") + F.array_position("held", F.get(matched, 0)) - 1
+    best = F.min(F.struct((-F.col("similarity")).alias("lack"), first_word.alias("first_word")))
     return (
-        passages.withColumn("held", _shingles("passage", search))
+        passages.distinct()
+        .withColumn("held", _shingles("passage", search))
         .join(weights, "item")
         .withColumn("similarity", weight_of(found) / weight_of("shingles"))
         .groupBy("doc_id", "item_id")
