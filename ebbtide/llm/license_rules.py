@@ -237,7 +237,7 @@ _FAMILIES = (
 )
 
 # The conditions that a Creative Commons attribution license can add, short and in full.
-_COMMONS_TERMS = {"nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(s|atives?)"}
+_COMMONS_TERMS = {"nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(ative)?s?"}
 _COMMONS_KINDS = ((), ("sa",), ("nd",), ("nc",), ("nc", "sa"), ("nc", "nd"))
 _COMMONS_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
 
