@@ -10,6 +10,7 @@ from ebbtide.operators.profiling import daily_volume
 from ebbtide.plans import preparation, study
 from ebbtide.queries.features import USER_TABLE_SQL
 from ebbtide.sources import json_lines
+from ebbtide.sources.json_discovery import infer_schema
 from ebbtide.sources.storage import work_folder
 from ebbtide.sources.tables import EXPORT_LINES, read_table
 from ebbtide.streaming import ingest
@@ -23,7 +24,7 @@ def _export_files(spark: SparkSession, data_dir: str) -> str:
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the export really has, and the type of each."""
-    return json_lines.infer_schema(json_lines.read_lines(spark, _export_files(spark, data_dir)))
+    return infer_schema(json_lines.read_lines(spark, _export_files(spark, data_dir)))
 
 
 def load_json_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
-"""The JSON-lines export: strict parsing under the declared schema, and schema discovery.
+"""The JSON-lines export: strict parsing under the declared schema.
 
 ``from_json`` alone is too forgiving for a load that has to account for every line: it ignores
-text after the first object, takes the string ``"NaN"`` for a number, and cannot allow a bare
-``NaN`` without allowing ``Infinity``. Plain lines, nearly all of an export, are parsed once and
-directly. The others are read as *tokens*: every string in the line gets a leading mark and every
-value is taken as text, which keeps ``"18"`` and ``18`` apart and leaves the typing to us.
+text after the first object, takes the string ``"NaN"`` for a number, respells numbers in text
+fields, and cannot allow a bare ``NaN`` without allowing ``Infinity``. Plain lines, nearly all of an
+export, are parsed once and directly. The others are read as tokens (see ``json_tokens``).
 """
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.schema import EVENT_FIELDS, EVENT_SCHEMA
+from ebbtide.sources.json_tokens import MARK, READERS, STRICT, UNREADABLE, object_tokens
 from ebbtide.sources.tables import FILES_PER_BATCH, file_stream
 
 GOOD = "good"
@@ -32,16 +33,9 @@ _EXPORT_KEYS = {
 }
 _KEYS = {column: _EXPORT_KEYS.get(column, column) for column in EVENT_FIELDS}
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_unreadable",
-}
-_MARK = "~"
-_NAN_TOKEN = f"NaN{_MARK}"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_STRING_OR_NAN = rf'(?s)(?<!\\)"({_STRING_BODY})"|(NaN)(?!\s*:)'
-_MARKED_STRING_OR_NAN = rf'(?s)("){_MARK}({_STRING_BODY}")|"(NaN){_MARK}"'
+# How a text value begins, after a line break, if Spark may have respelled it: as an array, as a
+# quoted "Infinity", as a fraction, or as the 0 that it makes of -0.
+_MAYBE_RESPELLED = r'\n(?:[\["]|-?\d+\.|0$)'
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -61,9 +55,22 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select("line").write.text(folder)
 
 
-def read_json_log(spark: SparkSession, source: str, cache: bool = False) -> DataFrame:
-    """The typed events of an export's good lines, for exploring it without storing it."""
-    events = good_events(parse_lines(read_lines(spark, source)))
+def read_json_log(
+    spark: SparkSession,
+    source: str,
+    cache: bool = False,
+    further_keys: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The typed events of an export's good lines, for exploring it without storing it.
+
+    ``further_keys`` adds a column for each key, of one of the types that ``infer_schema`` names.
+    It is null where a line lacks the key or holds another kind of value.
+    """
+    further_keys = further_keys or {}
+    if taken := {key.lower() for key in further_keys} & {*EVENT_FIELDS, "line", "outcome"}:
+        raise ValueError(f"the columns {sorted(taken)} exist already")
+    parsed = parse_lines(read_lines(spark, source), further_keys)
+    events = parsed.where(F.col("outcome") == GOOD).drop("line", "outcome")
     return events.persist() if cache else events
 
 
@@ -77,71 +84,43 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("outcome") == QUARANTINED).select("line")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, further_keys: Mapping[str, str] | None = None) -> DataFrame:
     """Give every ``line`` one row with an ``outcome``: good, quarantined or blank.
 
     A line is good if it is exactly one JSON object whose numeric fields are absent, null or
     unquoted numbers of the declared type; a bare ``NaN`` is a number. Good lines fill the event
     columns, quarantined ones keep their text in ``line``. In text fields an unquoted value becomes
-    its compact JSON text as Spark spells it: ``1e7`` as ``1.0E7``, characters beyond U+FFFF as
-    escapes. Keys are case-sensitive and the last of a repeated key counts.
+    its compact JSON text, with numbers as written. Keys are case-sensitive and the last of a
+    repeated key counts. Values may be of any length and depth, but Spark's parser refuses a key of
+    more than 50,000 characters, so such a line is quarantined.
     """
-    line = F.col("line")
-    token_types = ", ".join(f"`{_MARK}{key}`: string" for key in _KEYS.values())
-    tokens = _tokens(F.when(F.col("event").isNull(), line), f"struct<{token_types}, end: string>")
-    parsed = (
+    line, further_keys = F.col("line"), further_keys or {}
+    keys = (MARK + key.replace("`", "``") for key in {*_KEYS.values(), *further_keys})
+    token_types = ", ".join(f"`{key}`: string" for key in sorted(keys))
+    unparsed = F.when(F.col("event").isNull(), line)
+    direct = F.lit(None) if further_keys else _direct_event(F.col("direct"))
+    event = F.coalesce("event", _token_event(F.col("tokens"), further_keys))
+    return with_outcome(
         lines.select("line", _parse_directly(line).alias("direct"))
-        .select("line", _direct_event(F.col("direct")).alias("event"))
-        .withColumn("tokens", tokens)
-        .select("line", F.coalesce("event", _token_event(F.col("tokens"))).alias("event"))
-        # Filters cannot pass a generator, so they never get a copy of the parser to run again.
-        .select("line", F.explode(F.array("event")).alias("event"))
+        .select("line", direct.alias("event"))
+        .withColumn("tokens", object_tokens(unparsed, f"struct<{token_types}, end: string>"))
+        .select("line", event.alias("event"))
     )
+
+
+def with_outcome(parsed: DataFrame) -> DataFrame:
+    """Unpack each line's ``event``, which is null unless the line is good, and name the outcome."""
+    line = F.col("line")
     outcome = (
         F.when(F.col("event").isNotNull(), GOOD)
         .when(line.rlike(r"(?U)\S"), QUARANTINED)
         .otherwise(BLANK)
     )
-    return parsed.withColumn("outcome", outcome).select(
-        "event.*", F.when(F.col("outcome") == QUARANTINED, line).alias("line"), "outcome"
-    )
-
-
-def infer_schema(lines: DataFrame) -> DataFrame:
-    """One row per top-level key of the lines that are JSON objects, with the type of its values.
-
-    Every line counts, so a key or a type that occurs once is found. Integers and other numbers
-    together are ``double``; any other mix, and a key that is always null, is ``string``. The keys
-    stay rows throughout, so an export may have any number of them.
-    """
-    token = F.col("token")
-    kind = (
-        F.when(token.startswith(_MARK), "string")
-        .when(token.startswith("{"), "struct")
-        .when(token.startswith("["), "array")
-        .when(token.isin("true", "false"), "boolean")
-        .when(_integer(token).isNotNull(), "bigint")
-        .when(token.isNotNull(), "double")
-    )
-    kinds = F.col("kinds")
-    data_type = (
-        F.when(F.size(kinds) == 1, kinds[0])
-        .when(kinds == F.lit(["bigint", "double"]), "double")
-        .otherwise("string")
-    )
     return (
-        lines.select(_tokens(F.col("line"), "map<string, string>").alias("tokens"))
-        .select(F.explode_outer("tokens").alias("key", "token"))
-        .where(F.col("key").isNotNull())
-        .select("key", kind.alias("kind"))
-        .distinct()
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("kind")).alias("kinds"))
-        .select(
-            _without_mark(F.col("key")).alias("column_name"),
-            data_type.alias("data_type"),
-            F.lit(True).alias("nullable"),
-        )
+        # Filters cannot pass a generator, so they never get a copy of the parser to run again.
+        parsed.select("line", F.explode(F.array("event")).alias("event"))
+        .withColumn("outcome", outcome)
+        .select("event.*", F.when(F.col("outcome") == QUARANTINED, line).alias("line"), "outcome")
     )
 
 
@@ -149,61 +128,23 @@ def _parse_directly(line: Column) -> Column:
     """Parse under the declared types, where nothing can follow the object's closing brace."""
     fields = ", ".join(f"{_KEYS[column]} {kind}" for column, kind in EVENT_FIELDS.items())
     closes_at_end = F.octet_length(F.substring_index(line, "}", 1)) == F.octet_length(line) - 1
-    return F.from_json(F.when(closes_at_end, line), f"{fields}, _unreadable string", _STRICT)
+    return F.from_json(F.when(closes_at_end, line), f"{fields}, {UNREADABLE} string", STRICT)
 
 
 def _direct_event(parsed: Column) -> Column:
     event = F.struct(*(parsed[key].alias(column) for column, key in _KEYS.items()))
-    return F.when(parsed.isNotNull() & parsed["_unreadable"].isNull(), event)
+    texts = (parsed[key] for column, key in _KEYS.items() if EVENT_FIELDS[column] == "string")
+    as_written = ~F.concat_ws("\n", F.lit(""), *texts).rlike(f"(?m){_MAYBE_RESPELLED}")
+    return F.when(parsed.isNotNull() & parsed[UNREADABLE].isNull() & as_written, event)
 
 
-def _tokens(line: Column, object_type: str) -> Column:
-    """The marked keys and values of a line, or null unless it is exactly one JSON object.
-
-    The line is parsed as the first element of an array. It is one whole object if the second
-    element is the one that we appended, whose unmarked key no line can contain.
-    """
-    marked = F.regexp_replace(line, _STRING_OR_NAN, f'"$2{_MARK}$1"')
-    document = F.concat(F.lit('{"objects":['), marked, F.lit(',{"end":"end"}]}'))
-    parsed = F.from_json(document, f"objects array<{object_type}>, _unreadable string", _STRICT)
-
-    def first_if_whole(result: Column) -> Column:
-        whole = result["_unreadable"].isNull() & F.get(result["objects"], 1)["end"].isNotNull()
-        return F.when(whole, F.get(result["objects"], 0))
-
-    return F.transform(F.array(parsed), first_if_whole)[0]
-
-
-def _token_event(tokens: Column) -> Column:
-    readers = {"string": _text, "bigint": _integer, "double": _number}
+def _token_event(tokens: Column, further_keys: Mapping[str, str]) -> Column:
     values, readable = [], [tokens.isNotNull()]
     for column, kind in EVENT_FIELDS.items():
-        token = tokens[_MARK + _KEYS[column]]
-        value = readers[kind](token)
+        token = tokens[MARK + _KEYS[column]]
+        value = READERS[kind](token)
         values.append(value.alias(column))
         if kind != "string":
             readable.append(token.isNull() | value.isNotNull())
+    values += [READERS[kind](tokens[MARK + key]).alias(key) for key, kind in further_keys.items()]
     return F.when(reduce(and_, readable), F.struct(*values))
-
-
-def _without_mark(token: Column) -> Column:
-    return F.substr(token, F.lit(len(_MARK) + 1))
-
-
-def _text(token: Column) -> Column:
-    return (
-        F.when(token.startswith(_MARK), _without_mark(token))
-        .when(token == _NAN_TOKEN, "NaN")
-        .otherwise(F.regexp_replace(token, _MARKED_STRING_OR_NAN, "$1$2$3"))
-    )
-
-
-def _integer(token: Column) -> Column:
-    # A failing cast costs an exception, so rule out fractions, the common case, beforehand.
-    return F.when(~token.contains("."), token).try_cast("bigint")
-
-
-def _number(token: Column) -> Column:
-    # A literal beyond the range of a double comes back as "Infinity", with the quotes.
-    unquoted = F.btrim(token, F.lit('"'))
-    return F.when(token == _NAN_TOKEN, float("nan")).otherwise(unquoted.try_cast("double"))

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from ebbtide.queries.exports import infer_json_schema
 from ebbtide.schema import EVENT_FIELDS
 from ebbtide.sources import json_lines
+from ebbtide.sources.json_discovery import infer_schema
 from ebbtide.sources.tables import small_table
 from tests.samples import export_key
 from tests.support import assert_same_rows, physical_plan, rows_of, sql_rows
@@ -87,6 +88,14 @@ TRICKY_LINES = [
     '{"player":{"on":1}',
     '{"player":{"on":1,"on":2},"_unreadable":"x","end":1}',
     '{"_unreadable":"x"}',
+    "{1:2}",
+    '{"song":"cut 12}',
+    '{"ts":1 2}',
+    '{"ts":1.}',
+    '{"ts":--1}',
+    '{"ts":1,"huge":' + "9" * 1200 + "}",
+    '{"ts":1,"deep":' + "[" * 998 + "]" * 998 + "}",
+    '{"ts":1,"deeper":' + '{"a":' * 1200 + "1" + "}" * 1201,
     json.dumps({"song": '\\"x' * 50_000, "player": {}}),
     json.dumps({"song": '\\"x' * 50_000})[:-5],
 ]
@@ -109,14 +118,16 @@ def is_bigint(value):
     return type(value) is int and -(2**63) <= value < 2**63
 
 
-def compact_json(value):
-    """Without spaces; characters beyond U+FFFF are written as escapes, as the parser documents."""
+class Literal(str):
+    """A number as the line spells it."""
 
-    def escape(match):
-        return json.dumps(match[0]).strip('"').upper().replace("U", "u")
 
-    text = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-    return re.sub("[\U00010000-\U0010ffff]", escape, text)
+def compact_json(value):
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{compact_json(k)}:{compact_json(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(compact_json, value)) + "]"
+    return str(value) if isinstance(value, Literal) else json.dumps(value, ensure_ascii=False)
 
 
 def expected_row(line):
@@ -129,7 +140,8 @@ def expected_row(line):
         if value is None or (kind == "string" and isinstance(value, str)):
             values.append(value)
         elif kind == "string":
-            values.append(compact_json(value))
+            as_written = read_object(line, parse_int=Literal, parse_float=Literal)
+            values.append(compact_json(as_written[export_key(column)]))
         elif kind == "double" and type(value) in (int, float):
             values.append(float(value))
         elif kind == "bigint" and is_bigint(value):
@@ -161,15 +173,31 @@ def test_tricky_lines(spark):
     assert_same_rows(parsed, list(map(expected_row, TRICKY_LINES)))
 
 
+def test_unquoted_values_in_text_fields_keep_their_spelling(spark):
+    values = ["12345678.5", "1234567890123456789.1", "1234567890123456789.2", "1e999", "-1E+2"]
+    values.append("[" * 1200 + '"a \\" b",{"c":1.0}' + "]" * 1200)
+    values += ["-0", "1.50", "9" * 1200, '["🎷",1.10]', '{"\\\\uD83C 🎷\\"":1e3}']
+    lines = [f'{{"userId":{value}{rest}}}' for value in values for rest in ("", ',"x":{}')]
+    parsed = json_lines.parse_lines(as_frame(spark, lines))
+    assert_same_rows(parsed.select("user_id"), [(value,) for value in values] * 2)
+
+
+def test_further_keys_become_columns(spark, tmp_path):
+    lines = ['{"userId":1,"tz":2,"tags":["a",1.0],"ok":true}', '{"tz":"x"}', '{"ts":"x","tz":1}']
+    (tmp_path / "a.json").write_text("\n".join(lines))
+    further = {"tz": "bigint", "tags": "array", "ok": "boolean"}
+    events = json_lines.read_json_log(spark, str(tmp_path), further_keys=further)
+    assert events.columns == [*EVENT_FIELDS, *further]
+    assert_same_rows(events.select("user_id", *further), [("1", 2, ["a", "1.0"], True), (None,) * 4])
+
+
 def test_schema_of_tricky_lines(spark):
-    schema = json_lines.infer_schema(as_frame(spark, TRICKY_LINES))
+    schema = infer_schema(as_frame(spark, TRICKY_LINES))
     assert_same_rows(schema, expected_schema(TRICKY_LINES))
 
 
 _text = st.text('aN~"\\{}[],: é🎷\n', max_size=6)
-_scalars = st.one_of(
-    st.none(), st.booleans(), st.integers(), _text, st.sampled_from([0.5, -2.25, float("nan")])
-)
+_scalars = st.one_of(st.none(), st.booleans(), st.integers(), _text, st.floats())
 _values = st.one_of(_scalars, st.lists(_scalars, max_size=2), st.dictionaries(_text, _scalars))
 _keys = st.sampled_from(["userId", "ts", "length", "song", "status", "extra", "Song"])
 _objects = st.builds(
@@ -194,20 +222,20 @@ def _is_valid_unicode(line):
 def test_generated_and_damaged_lines(spark, lines):
     frame = as_frame(spark, lines)
     assert_same_rows(json_lines.parse_lines(frame), list(map(expected_row, lines)))
-    assert_same_rows(json_lines.infer_schema(frame), expected_schema(lines))
+    assert_same_rows(infer_schema(frame), expected_schema(lines))
 
 
 def test_schema_of_borderline_values(spark):
     values = ['"a"', '"\\u00e9\\n"', '"\\x"', '"\t"', "0", "-7", "01", "1.", "1.50", "1e3", "1.5e3"]
     values += ["9" * 18, "9" * 19, str(2**63 - 1), "null", "null5", "true", "", '"a""b"', "5 5"]
     lines = [f'{{"n{n}":null,"k{n}":{value}, "z{n}": 1}}' for n, value in enumerate(values)]
-    assert_same_rows(json_lines.infer_schema(as_frame(spark, lines)), expected_schema(lines))
+    assert_same_rows(infer_schema(as_frame(spark, lines)), expected_schema(lines))
 
 
 def test_one_line_adds_a_key_or_changes_a_type(spark):
     lines = ['{"a":1,"b":1,"c":null,"d":"2024-01-01"}'] * 50 + ['{"a":1.5,"b":[],"A":true}']
     assert_same_rows(
-        json_lines.infer_schema(as_frame(spark, lines)).drop("nullable"),
+        infer_schema(as_frame(spark, lines)).drop("nullable"),
         [("a", "double"), ("b", "string"), ("c", "string"), ("d", "string"), ("A", "boolean")],
     )
 
@@ -229,5 +257,7 @@ def test_reads_nested_and_compressed_files_from_a_uri(spark, tmp_path):
 
 def test_filters_do_not_repeat_the_parsing(spark, tmp_path):
     (tmp_path / "a.json").write_text("{}")
-    events = json_lines.read_json_log(spark, str(tmp_path)).where("user_id != '' AND ts_ms > 0")
-    assert physical_plan(events).count("from_json(") == 2
+    events = json_lines.read_json_log(spark, str(tmp_path))
+    filtered = events.where("user_id != '' AND ts_ms > 0")
+    # One parser for plain lines, one for tokens, and two for values nested beyond Spark's limit.
+    assert physical_plan(filtered).count("from_json(") == 4
