@@ -1,55 +1,33 @@
 """The classifiers of the churn study with their settings. Any Spark ML classifier works too."""
 
-from pyspark.ml.classification import (
-    Classifier,
-    GBTClassifier,
-    LogisticRegression,
-    NaiveBayes,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import Classifier, GBTClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.regression import RandomForestRegressor
 
 from ebbtide.operators.sampling import SEED
 
-_FOREST_SHAPE = {"numTrees": 50, "maxDepth": 5, "featureSubsetStrategy": "sqrt"}
-
-
-class LazyForestModel(RandomForestClassificationModel):
-    """Wraps its trees in Python objects only when they are asked for.
-
-    PySpark's own model does so on creation, with thousands of calls into the JVM.
-    """
-
-    @property
-    def trees(self) -> list:
-        return super().trees
-
-
-class RandomForest(RandomForestClassifier):
-    """Spark's random forest, unchanged but for the Python side of the fitted model."""
-
-    def _create_model(self, java_model) -> LazyForestModel:
-        return LazyForestModel(java_model)
-
 
 def logistic(l2_penalty: float = 0.0) -> LogisticRegression:
     """Logistic regression with an intercept, stopped after ten iterations."""
     return LogisticRegression(maxIter=10, regParam=l2_penalty, family="binomial")
 
 
-def random_forest(max_bins: int = 32, seed: int = SEED) -> RandomForestClassifier:
-    """Fifty Gini trees of depth five on bootstrap samples."""
-    return RandomForest(maxBins=max_bins, seed=seed, **_FOREST_SHAPE)
-
-
-def risk_forest(seed: int = SEED) -> RandomForestRegressor:
-    """The forest for ranking users by the risk of a rare outcome.
+def random_forest(
+    max_bins: int = 32, max_depth: int = 5, seed: int = SEED
+) -> RandomForestRegressor:
+    """Fifty Gini trees on bootstrap samples, whose leaves hold their share of label 1.
 
-    Spark's classifier merges leaves that vote alike, so where churn is nowhere the majority it
-    gives everyone one risk. Regressing on the 0/1 label splits by the same measure and keeps them.
+    Spark's forest classifier merges leaves that vote alike, so where churn is nowhere the majority
+    it gives everyone one risk. A regression on the 0/1 label keeps them, and makes the same splits:
+    the variance of such a label is half its Gini impurity.
     """
-    return RandomForestRegressor(predictionCol="probability", seed=seed, **_FOREST_SHAPE)
+    return RandomForestRegressor(
+        predictionCol="probability",
+        numTrees=50,
+        maxDepth=max_depth,
+        maxBins=max_bins,
+        featureSubsetStrategy="sqrt",
+        seed=seed,
+    )
 
 
 def boosted_trees(seed: int = SEED) -> GBTClassifier:
@@ -65,7 +43,6 @@ def naive_bayes() -> NaiveBayes:
 CLASSIFIERS = {
     "logistic": logistic,
     "random_forest": random_forest,
-    "risk_forest": risk_forest,
     "boosted_trees": boosted_trees,
     "naive_bayes": naive_bayes,
 }

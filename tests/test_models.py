@@ -84,13 +84,13 @@ def test_forest_ignores_test_labels_row_order_and_cluster_size(spark, noisy_user
         assert scores(other.repartition(5).sortWithinPartitions("n_sessions")) == expected
 
 
-def test_the_risk_forest_ranks_an_outcome_that_is_nowhere_the_majority(spark):
+def test_the_forest_ranks_an_outcome_that_is_nowhere_the_majority(spark):
     users = spark.range(4000).selectExpr(
         "string(id) AS user_id",
         "id % 2 AS exposed",
         "int(id DIV 2 % 50 < if(id % 2 = 1, 10, 1)) AS label",
     )
-    scored = predict(fit_model(users, classifiers.risk_forest(), ["exposed"]), users)
+    scored = predict(fit_model(users, classifiers.random_forest(), ["exposed"]), users)
     risk = dict(rows_of(scored.select("exposed", "probability").distinct()))
     assert risk == pytest.approx({0: 0.02, 1: 0.2}, abs=0.01)
 
