@@ -108,10 +108,9 @@ def weekly_user_snapshots(log: DataFrame, weeks: int = 4, pages: Pages = PAGES)
 
     Events are first reduced to one row per session and week. That row is then added to every
     window that covers it, and counts as a session only if it is the session's first row there.
-    A window's active days are the bits of one integer, which limits it to nine weeks.
     """
-    if not 1 <= weeks <= 9:
-        raise ValueError(f"weeks must lie from 1 to 9, not {weeks}")
+    if weeks < 1:
+        raise ValueError(f"weeks must be at least 1, not {weeks}")
     session = Window.partitionBy("user_id", "session_id").orderBy("week")
     session_weeks = (
         timed_events(log)
@@ -130,14 +129,19 @@ def weekly_user_snapshots(log: DataFrame, weeks: int = 4, pages: Pages = PAGES)
     snapshot = F.col("week") + 7 * age
     in_window = age >= 0
     first_in_window = F.coalesce(F.col("previous_week") <= snapshot - 7 * weeks, F.lit(True))
-    day_bits = F.call_function("shiftleft", F.col("weekdays").cast("bigint"), 7 * age)
+    # A window's active days are bits; an integer holds those of nine weeks.
+    day_bits = F.call_function("shiftleft", F.col("weekdays").cast("bigint"), 7 * (age % 9))
+    active_days = sum(
+        F.zeroifnull(F.bit_count(F.bit_or(F.when(age.between(first, first + 8), day_bits))))
+        for first in range(0, weeks, 9)
+    )
     return (
         seen.groupBy("user_id", F.date_from_unix_date(snapshot).alias("week_start"))
         .agg(
             F.sum(F.when(in_window, F.col("n_plays"))).alias("n_plays"),
             F.sum(F.when(in_window, F.col("n_errors"))).alias("n_errors"),
             F.count_if(in_window & first_in_window).alias("n_sessions"),
-            F.bit_count(F.bit_or(F.when(in_window, day_bits))).cast("long").alias("n_active_days"),
+            active_days.cast("long").alias("n_active_days"),
             ever(~in_window & (F.col("cancelled") == 1)).alias("cancels_next_week"),
             F.bool_or(age == 0).alias("is_active"),
         )

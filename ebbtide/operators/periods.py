@@ -3,25 +3,30 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from ebbtide.functions.clock import DAY_MS
 from ebbtide.functions.conditions import flag
-from ebbtide.operators.ordering import OrderedGroups
-from ebbtide.operators.skew import find_hot_keys
+from ebbtide.operators.skew import every_salt, find_hot_keys, salt_of, sieve
 from ebbtide.schema import PAGES
-from ebbtide.sources.storage import materialize
+from ebbtide.sources.storage import stored_copy
 
 
 @dataclass(frozen=True)
 class PeriodRoles:
-    """Which columns and actions of a log play which part. ``time`` may be of any ordered type."""
+    """Which columns and actions of a log play which part.
+
+    ``time`` is a date, a timestamp, or a number of which ``day_length`` make a day.
+    """
 
     user: str = "user_id"
     time: str = "ts_ms"
     action: str = "page"
     counted: str = PAGES.play
     closing: str = PAGES.cancel
+    day_length: float = DAY_MS
 
 
 PLAYS_BETWEEN_CANCELLATIONS = PeriodRoles()
@@ -35,35 +40,30 @@ def with_periods(
     A period is numbered by the user's closing events at or after the row's time. So period 0 is
     the open one, and an event that ties with a closing event belongs to the period that it closes.
     A null time is earlier than all others. Null and the empty id each act as one user. ``keep``
-    names further columns to pass through.
+    names further columns to pass through. The log is read twice and shuffled once.
     """
-    is_closing = F.col(roles.action) == roles.closing
-    events = log.where(F.col(roles.action).isin(roles.counted, roles.closing)).select(
-        *keep, roles.user, roles.action, roles.time, flag(is_closing).alias("is_closing")
-    )
-    # One pass gives both the instants at which periods close and the size of every user.
-    counts = materialize(
-        events.groupBy(roles.user, F.when(is_closing, F.col(roles.time)).alias(roles.time)).agg(
-            F.count("*").alias("n_events"), F.sum("is_closing").alias("n_closing")
-        )
-    )
-    # One boundary row per instant carries the count and sorts ahead of the events of that instant.
-    # The events weigh nothing, so any number of them can tie and still be spread over tasks.
-    boundaries = counts.where(F.col("n_closing") > 0).drop("n_events")
-    timeline = OrderedGroups.slice_hot(
-        events.unionByName(boundaries, allowMissingColumns=True),
-        [roles.user],
-        [F.desc_nulls_last(roles.time), F.desc_nulls_last("n_closing")],
-        find_hot_keys(counts, roles.user, weight="n_events"),
-    )
-    numbered = timeline.running_totals({"period": F.coalesce("n_closing", F.lit(0))}).rows()
-    return numbered.where(F.col("n_closing").isNull()).drop("n_closing")
+    events = _events(log, roles, keep)
+    instants = _count_instants(events, roles)
+    return _number(events, instants, _count_days(instants, roles), roles).drop("_day")
 
 
 def period_sizes(log: DataFrame, roles: PeriodRoles = PLAYS_BETWEEN_CANCELLATIONS) -> DataFrame:
-    """``n_counted`` per user and period; a period without a counted event has no row."""
-    counted = with_periods(log, roles).where(F.col("is_closing") == 0)
-    return counted.groupBy(roles.user, "period").agg(F.count("*").alias("n_counted"))
+    """``n_counted`` per user and period; a period without a counted event has no row.
+
+    A user's day without a closing event lies in one period, so its count is enough. Only the
+    events of the other days are shuffled and put in order.
+    """
+    events, day = _events(log, roles), (roles.user, "_day")
+    instants = _count_instants(events, roles)
+    days, divided = _count_days(instants, roles), instants.where("n_closing > 0")
+    whole_days = sieve(days, divided, *day, how="left_anti")
+    numbered = _number(sieve(events, divided, *day), instants, sieve(days, divided, *day), roles)
+    return (
+        whole_days.select(roles.user, F.col("n_later").alias("period"), "n_events")
+        .union(numbered.where("is_closing = 0").select(roles.user, "period", F.lit(1)))
+        .groupBy(roles.user, "period")
+        .agg(F.sum("n_events").alias("n_counted"))
+    )
 
 
 def mean_period_size(log: DataFrame, roles: PeriodRoles = PLAYS_BETWEEN_CANCELLATIONS) -> DataFrame:
@@ -73,3 +73,63 @@ def mean_period_size(log: DataFrame, roles: PeriodRoles = PLAYS_BETWEEN_CANCELLA
         F.coalesce(F.sum("n_counted"), F.lit(0)).alias("n_counted"),
         F.avg("n_counted").alias("mean_counted"),
     )
+
+
+def _events(log: DataFrame, roles: PeriodRoles, keep: Sequence[str] = ()) -> DataFrame:
+    time, action = F.col(roles.time), F.col(roles.action)
+    is_number = isinstance(log.schema[roles.time].dataType, NumericType)
+    day = F.floor(time / roles.day_length) if is_number else time.cast("date")
+    is_closing = flag(action == roles.closing).alias("is_closing")
+    events = log.where(action.isin(roles.counted, roles.closing))
+    return events.select(*keep, roles.user, action, time, is_closing, day.alias("_day"))
+
+
+def _count_instants(events: DataFrame, roles: PeriodRoles) -> DataFrame:
+    """Closing events per instant, and all the others per day."""
+    instant = F.when(F.col("is_closing") == 1, F.col(roles.time)).alias(roles.time)
+    return stored_copy(
+        events.groupBy(roles.user, "_day", instant).agg(
+            F.count("*").alias("n_events"), F.sum("is_closing").alias("n_closing")
+        )
+    )
+
+
+def _count_days(instants: DataFrame, roles: PeriodRoles) -> DataFrame:
+    """Per user and day: its events, and the user's closing events on later days."""
+    later = Window.partitionBy(roles.user).orderBy(F.desc_nulls_last("_day"))
+    n_later = F.sum("n_closing").over(later.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        instants.groupBy(roles.user, "_day")
+        .agg(F.sum("n_events").alias("n_events"), F.sum("n_closing").alias("n_closing"))
+        .select(roles.user, "_day", "n_events", F.zeroifnull(n_later).alias("n_later"))
+    )
+
+
+def _number(
+    events: DataFrame, instants: DataFrame, days: DataFrame, roles: PeriodRoles
+) -> DataFrame:
+    """Add ``period`` by a running total within each user's day, from its end backwards.
+
+    Only *markers* have weight: one for all later days, and one per closing instant, ahead of the
+    events of that instant. The events of a hot day can therefore be spread over tasks in any way,
+    even if they all tie, as long as each task gets the day's markers.
+    """
+    day = (roles.user, "_day")
+    is_hot = find_hot_keys(instants, *day, weight="n_events")
+    markers = instants.where("n_closing > 0").unionByName(
+        days.where("n_later > 0"), allowMissingColumns=True
+    )
+    markers = markers.drop("n_events").withColumn("_salt", every_salt(events, is_hot))
+    salt = salt_of(events, is_hot, F.col(roles.time), F.spark_partition_id())
+    backwards = Window.partitionBy(*day, "_salt").orderBy(
+        *map(F.desc_nulls_last, ("n_later", roles.time, "n_closing"))
+    )
+    weight = F.coalesce("n_later", "n_closing", F.lit(0))
+    period = F.sum(weight).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        events.withColumn("_salt", salt)
+        .unionByName(markers, allowMissingColumns=True)
+        .withColumn("period", period)
+        .where(weight == 0)
+        .select(*events.columns, "period")
+    )

@@ -1,17 +1,22 @@
 """The chance of reaching a page before a session ends, with sessions taken as a Markov chain."""
 
+from collections.abc import Callable
+from math import ceil
+
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.operators.journeys import page_transitions
 from ebbtide.operators.skew import find_hot_keys, look_up
 from ebbtide.schema import PAGES, Pages
-from ebbtide.sources.storage import materialize
-from ebbtide.sources.tables import small_table
+from ebbtide.sources.storage import stored_copy
 
-MAX_PAGES_TO_SOLVE_DIRECTLY = 1000
-TOLERANCE = 1e-12
+MOVES_PER_BLOCK = 4_000_000
+TOLERANCE = 1e-14
+_STEPS_PER_CYCLE = 30
 
 
 def cancellation_reach(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
@@ -20,82 +25,87 @@ def cancellation_reach(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
 
 
 def reach_probabilities(
-    transitions: DataFrame, target: str, max_direct_pages: int = MAX_PAGES_TO_SOLVE_DIRECTLY
+    transitions: DataFrame, target: str, moves_per_block: int = MOVES_PER_BLOCK
 ) -> DataFrame:
     """Per page: ``n_events``, and the chances ``p_next`` and ``p_reach`` of getting to ``target``.
 
     ``p_reach`` is the solution of ``p = p_next + Q p``, where Q holds the chances of moving between
-    the other pages. Every session ends, so there is exactly one. A site with at most
-    ``max_direct_pages`` pages is solved as one small matrix, a larger one by repeated joins.
+    the other pages. Every session ends, so there is exactly one. The pages are dealt into blocks
+    of about ``moves_per_block`` distinct moves. In a round, a task solves each block completely,
+    given the last round's values for pages outside it. Rounds thus count the changes of block in
+    a session, not its steps. Pages without a path to the target stay at exactly 0.
     """
-    transitions = materialize(transitions)
-    n_moves, page, next_page = F.col("n_moves"), F.col("page"), F.col("next_page")
-    per_page = transitions.groupBy("page").agg(
-        F.sum(n_moves).alias("n_events"),
-        (F.sum(F.when(next_page == target, n_moves).otherwise(0)) / F.sum(n_moves)).alias("p_next"),
+    transitions = stored_copy(transitions)
+    page, next_page = F.col("page"), F.col("next_page")
+    n_blocks = max(ceil(transitions.count() / moves_per_block), 1)
+    moves = transitions.where(page != target).withColumn(
+        "block", F.pmod(F.xxhash64(page), F.lit(n_blocks))
     )
-    moves = transitions.where((page != target) & (next_page != target))
-    first_pages = per_page.take(max_direct_pages + 1)
-    if len(first_pages) <= max_direct_pages:
-        solved = _solve_directly(first_pages, moves)
-    else:
-        solved = _solve_by_joins(per_page, moves)
-    return solved.withColumn("p_reach", F.when(page == target, 1.0).otherwise(F.col("p_reach")))
-
-
-def _solve_directly(pages: list[Row], moves: DataFrame) -> DataFrame:
-    number = {row.page: index for index, row in enumerate(pages)}
-    system = np.identity(len(pages))
-    for move in moves.collect():
-        origin = number[move.page]
-        system[origin, number[move.next_page]] -= move.n_moves / pages[origin].n_events
-    p_next = np.array([row.p_next for row in pages])
-
-    # Solving only for pages with a path to the target leaves the others at exactly 0.
-    has_path = found = p_next > 0
-    while found.any():
-        found = system[:, found].any(axis=1) & ~has_path
-        has_path = has_path | found
-    p_reach = np.zeros(len(pages))
-    p_reach[has_path] = np.linalg.solve(system[np.ix_(has_path, has_path)], p_next[has_path])
-    return small_table(
-        moves.sparkSession,
-        [(*row, chance) for row, chance in zip(pages, p_reach.clip(0, 1).tolist())],
-        "page string, n_events bigint, p_next double, p_reach double",
+    is_hub = find_hot_keys(moves, "next_page")
+
+    def solve(known: DataFrame) -> DataFrame:
+        ahead = F.when(next_page == target, 1.0).otherwise(F.zeroifnull("p_reach"))
+        blocks = known.withColumn("ahead", ahead).groupBy("block")
+        return stored_copy(blocks.applyInArrow(_solve_block, "page string, p_reach double"))
+
+    solved, settled = solve(moves.withColumn("p_reach", F.lit(0.0))), n_blocks == 1
+    while not settled:
+        last = solved.where("p_reach > 0")
+        solved = solve(look_up(moves, last.toDF("next_page", "p_reach"), "next_page", is_hub, "left"))
+        gains = solved.join(last.toDF("page", "before"), "page", "left")
+        settled = gains.where(F.col("p_reach") - F.zeroifnull("before") > TOLERANCE).isEmpty()
+
+    n_direct = F.sum(F.when(next_page == target, F.col("n_moves")).otherwise(0))
+    per_page = transitions.groupBy("page").agg(
+        F.sum("n_moves").alias("n_events"), (n_direct / F.sum("n_moves")).alias("p_next")
     )
+    p_reach = F.when(page == target, 1.0).otherwise(F.col("p_reach"))
+    return per_page.join(solved, "page", "left").withColumn("p_reach", p_reach)
+
+
+def _solve_block(moves: pa.Table) -> pa.Table:
+    """Staying on a page decides nothing, so chances are taken among the moves that leave it."""
+    pages = pc.unique(moves["page"])
+    origin = pc.index_in(moves["page"], pages).to_numpy()
+    goal = pc.index_in(moves["next_page"], pages).fill_null(-1).to_numpy()
+    leaving = moves["n_moves"].to_numpy() * (origin != goal)
+    chance = leaving / np.maximum(np.bincount(origin, leaving), 1)[origin]
+    exits = np.bincount(origin, chance * moves["ahead"].to_numpy() * (goal < 0))
+    origin, chance, goal = (column[goal >= 0] for column in (origin, chance, goal))
+
+    def step(values: np.ndarray) -> np.ndarray:
+        return np.bincount(origin, chance * values[goal], len(pages))
 
+    return pa.table({"page": pages, "p_reach": _fixed_point(step, exits).clip(0, 1)})
 
-def _solve_by_joins(per_page: DataFrame, moves: DataFrame) -> DataFrame:
-    """Look one change of page further ahead per pass.
 
-    Staying on a page decides nothing, so chances are taken among the moves that leave it.
-    ``undecided`` is the chance that a session has neither ended nor reached the target within the
-    changes seen so far, and so bounds the error that is left.
+def _fixed_point(step: Callable[[np.ndarray], np.ndarray], constant: np.ndarray) -> np.ndarray:
+    """Solve ``x = constant + step(x)`` by plain steps, which always converge, and by leaps.
+
+    A leap is kept only if it lowers the residual. It spares the steps that long sessions cost.
     """
-    stays = F.col("page") == F.col("next_page")
-    pages = materialize(
-        per_page.join(moves.where(stays), "page", "left").select(
-            *per_page.columns, (F.col("n_events") - F.zeroifnull("n_moves")).alias("n_leaving")
-        )
-    )
-    chances = materialize(
-        look_up(moves.where(~stays), pages, "page", find_hot_keys(moves, "page")).select(
-            "page", "next_page", (F.col("n_moves") / F.col("n_leaving")).alias("chance")
-        )
-    )
-    is_hub = find_hot_keys(chances, "next_page")
-    first_step = pages.select(
-        "page",
-        (F.col("p_next") * F.col("n_events") / F.col("n_leaving")).alias("p_reach"),
-        F.lit(0.0).alias("undecided"),
-    )
-    state = first_step.withColumn("undecided", F.lit(1.0))
-    while not state.where(F.col("undecided") > TOLERANCE).isEmpty():
-        ahead = look_up(chances, state.withColumnRenamed("page", "next_page"), "next_page", is_hub)
-        later_steps = ahead.selectExpr("page", "chance * p_reach", "chance * undecided")
-        state = materialize(
-            first_step.union(later_steps)
-            .groupBy("page")
-            .agg(F.sum("p_reach").alias("p_reach"), F.sum("undecided").alias("undecided"))
-        )
-    return pages.join(state, "page").select(*per_page.columns, "p_reach")
+
+    def residual(values: np.ndarray) -> np.ndarray:
+        return constant + step(values) - values
+
+    def worst(values: np.ndarray) -> float:
+        return np.abs(residual(values)).max()
+
+    values = constant
+    while worst(values) > TOLERANCE:
+        values = min(values, values + _leap(step, residual(values)), key=worst)
+        for _ in range(_STEPS_PER_CYCLE):
+            values = constant + step(values)
+    return values
+
+
+def _leap(step: Callable[[np.ndarray], np.ndarray], residual: np.ndarray) -> np.ndarray:
+    """One cycle of GMRES: the best correction among the combinations of the next steps."""
+    basis, images, direction = [], [], residual / np.linalg.norm(residual)
+    while len(basis) < _STEPS_PER_CYCLE and (length := np.linalg.norm(direction)) > 1e-10:
+        basis.append(direction / length)
+        direction = step(basis[-1])
+        images.append(basis[-1] - direction)
+        for earlier in basis:
+            direction = direction - (direction @ earlier) * earlier
+    return np.linalg.lstsq(np.transpose(images), residual, rcond=None)[0] @ basis

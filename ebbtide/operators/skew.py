@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.ebbtide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 4096
+SIEVE_SLOTS = 1 << 22
 
 
 def find_hot_keys(df: DataFrame, *key: str, weight: str | None = None) -> Column | None:
@@ -48,3 +49,32 @@ def look_up(
     ordinary = rows.where(~is_hot).join(table, key, how)
     hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
     return ordinary.unionByName(hot)
+
+
+def salt_of(df: DataFrame, is_hot: Column | None, *spread_by: Column) -> Column:
+    """A further key that spreads the rows of hot keys over all shuffle partitions; else 0."""
+    if is_hot is None:
+        return F.lit(0)
+    return F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(_salts(df)))).otherwise(0)
+
+
+def every_salt(df: DataFrame, is_hot: Column | None) -> Column:
+    """The counterpart of ``salt_of``: it repeats the rows of hot keys once for each salt."""
+    if is_hot is None:
+        return F.lit(0)
+    return F.explode(F.sequence(F.lit(0), F.when(is_hot, _salts(df) - 1).otherwise(0)))
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, *key: str, how: str = "left_semi") -> DataFrame:
+    """The rows whose key is in ``wanted``, and a few others, without shuffling ``rows``.
+
+    Keys are hashed into ``SIEVE_SLOTS`` slots, and only the slots in use are broadcast, however
+    many keys there are. ``how="left_anti"`` gives exactly the remaining rows.
+    """
+    slot = F.pmod(F.xxhash64(*key), F.lit(SIEVE_SLOTS))
+    slots = F.broadcast(wanted.select(slot.alias("_slot")).distinct())
+    return rows.join(slots, slot == F.col("_slot"), how)
+
+
+def _salts(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -124,7 +124,15 @@ def test_a_session_that_spans_weeks_counts_once_per_window(spark):
         [(1, 1, 1, 1), (8, 3, 1, 3), (22, 1, 1, 1)],
     )
     with pytest.raises(ValueError, match="weeks"):
-        features.weekly_user_snapshots(log, weeks=10)
+        features.weekly_user_snapshots(log, weeks=0)
+
+
+def test_snapshots_over_a_quarter(spark):
+    every_day = [at("2024-01-01") + day * 86_400_000 for day in range(140)]
+    log = log_frame(spark, [{"user_id": "a", "ts_ms": ts_ms, "page": PLAY} for ts_ms in every_day])
+    snapshots = features.weekly_user_snapshots(log, weeks=13)
+    expected = [(7 * min(week, 13),) * 2 for week in range(1, 21)]
+    assert_same_rows(snapshots.select("n_plays", "n_active_days"), expected)
 
 
 def test_label_report_is_delivered_in_code_point_order(spark, awkward_dir, as_if_large):

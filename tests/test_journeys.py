@@ -32,6 +32,18 @@ def test_periods_with_ties_and_null_times(spark):
     assert_same_rows(periods.with_periods(log).select("ts_ms", "page", "period"), history)
 
 
+def test_hot_periods_read_the_log_once_more_and_store_no_plays(spark, tmp_path, as_if_large):
+    plays = spark.range(3000, numPartitions=4).selectExpr("'a'", "bigint(7)", f"'{PLAY}'")
+    cancellations = spark.range(6, 9).selectExpr("'a'", "id", f"'{CANCEL}'")
+    plays.union(cancellations).toDF("user_id", "ts_ms", "page").write.parquet(f"{tmp_path}/log")
+    log = spark.read.parquet(f"{tmp_path}/log")
+    numbered = periods.with_periods(log)
+    assert physical_plan(numbered).count("ts_ms:bigint,page:string>") == 1
+    assert spark.read.parquet(*set(numbered.inputFiles()) - set(log.inputFiles())).count() == 4
+    assert_same_rows(numbered.groupBy("period").count(), [(1, 1), (2, 3001), (3, 1)])
+    assert rows_of(periods.period_sizes(log)) == [("a", 2, 3000)]
+
+
 def test_timeline_of_one_user(golden):
     timeline = journeys.user_timeline(golden, "4", n=3)
     assert rows_of(timeline.select("event_id", "churn")) == [(10, 0), (11, 0), (12, 1)]
@@ -67,8 +79,8 @@ def test_cancellation_reach_equals_repeated_averaging(spark, request, tables):
     assert_same_rows(cancellation_reach(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("max_direct_pages", [0, 10], ids=["by joins", "directly"])
-def test_both_ways_to_solve_a_chain_with_loops_and_dead_ends(spark, max_direct_pages):
+@pytest.mark.parametrize("moves_per_block", [1, 10], ids=["many blocks", "one block"])
+def test_a_chain_with_loops_and_dead_ends(spark, moves_per_block):
     transitions = [
         ("a", "a", 900),
         ("a", "b", 2),
@@ -81,6 +93,14 @@ def test_both_ways_to_solve_a_chain_with_loops_and_dead_ends(spark, max_direct_p
         ("dead end", None, 48),
     ]
     table = small_table(spark, transitions, "page string, next_page string, n_moves bigint")
-    result = reach.reach_probabilities(table, "goal", max_direct_pages).collect()
+    result = reach.reach_probabilities(table, "goal", moves_per_block).collect()
     assert_same_rows(result, reach_by_repeated_averaging(transitions, "goal"))
     assert [row.p_reach for row in result if row.page == "dead end"] == [0.0]
+
+
+def test_a_long_funnel_and_an_endless_session(spark):
+    funnel = [(f"p{n}", to, k) for n in range(1, 1501) for to, k in ((f"p{n - 1}", 999), (None, 1))]
+    pacing = [("a", "b", 10**6), ("b", "a", 10**6 - 4), ("b", "p0", 1), ("b", None, 3)]
+    table = small_table(spark, funnel + pacing, "page string, next_page string, n_moves bigint")
+    expected = [(f"p{n}", 0.999**n) for n in range(1, 1501)] + [("a", 0.25), ("b", 0.25)]
+    assert_same_rows(reach.reach_probabilities(table, "p0").select("page", "p_reach"), expected)
