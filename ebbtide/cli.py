@@ -125,8 +125,7 @@ def stream_scores(
     spark: SparkSession, history: str, deliveries: str, model: str, output: str, interval: str = ""
 ) -> None:
     """Score users anew, with a saved model, as deliveries arrive."""
-    old = stream_parquet(spark, history, LOG_SCHEMA)
-    new = stream_parquet(spark, deliveries, DELIVERY_SCHEMA)
+    old, new = spark.read.parquet(history), stream_parquet(spark, deliveries, DELIVERY_SCHEMA)
     users.start_user_scores(old, new, model, output, interval).awaitTermination()
 
 

@@ -45,12 +45,12 @@ class CategoryIndex:
     def fit(cls, df: DataFrame, column: str) -> "CategoryIndex":
         """Learn the numbers from the rows of ``df``."""
         known = df.select(F.col(column).alias("value")).dropna()
-        return cls.from_counts(known.groupBy("value").agg(F.count("*").alias("n_events")))
+        return cls.from_counts(known.withColumn("n_events", F.lit(1)))
 
     @classmethod
     def from_counts(cls, counts: DataFrame) -> "CategoryIndex":
-        """Rebuild the numbers from saved counts."""
-        counts = counts.select("value", "n_events")
+        """Rebuild the numbers from saved counts; several counts of one value add up."""
+        counts = counts.groupBy("value").agg(F.sum("n_events").alias("n_events"))
         commonest = counts.orderBy(F.desc("n_events"), "value").take(MAX_INLINE_VALUES + 1)
         if len(commonest) > MAX_INLINE_VALUES:
             counts = materialize(counts)
@@ -58,11 +58,6 @@ class CategoryIndex:
         counts = small_table(counts.sparkSession, commonest, "value string, n_events bigint")
         return cls(counts, len(commonest), [row.value for row in commonest])
 
-    def plus(self, counts: DataFrame) -> "CategoryIndex":
-        """The numbers that follow from these counts and further ones together."""
-        merged = self.counts.unionByName(counts).groupBy("value")
-        return self.from_counts(merged.agg(F.sum("n_events").alias("n_events")))
-
     def encode(self, df: DataFrame, column: str, output: str) -> DataFrame:
         """Add the number of ``column`` as a double; null and unknown values get ``size``."""
         if self.values is None:

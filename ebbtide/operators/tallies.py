@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.clock import days_between, hour_of_day
 from ebbtide.functions.conditions import flag, has_time
 from ebbtide.operators.encoding import text_array
+from ebbtide.operators.skew import sieve
 from ebbtide.schema import PAGES, Pages
 
 _COMBINE = {
@@ -87,6 +88,18 @@ def session_marks(tallies: DataFrame) -> DataFrame:
     return tallies.select("user_id", "session_id", F.explode(marks).alias("of_play"))
 
 
+def unseen_marks(sessions: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct marks of stored session tallies that are not among those ``seen``.
+
+    The range of the session ids lets Parquet skip old marks, and a sieve keeps those of other
+    sessions out of the shuffle.
+    """
+    marks, session = session_marks(sessions).distinct(), F.col("session_id")
+    lowest, highest = sessions.agg(F.min(session), F.max(session)).first()
+    nearby = seen.where(session.between(F.lit(lowest), F.lit(highest)) | session.isNull())
+    return marks.subtract(sieve(nearby, sessions, "user_id", "session_id"))
+
+
 def accumulate(new_marks: DataFrame, *tallies: DataFrame) -> DataFrame:
     """Combine tallies per user, in a batch or on a stream, and add the sessions that are new.
 

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 from ebbtide.operators.cleaning import drop_anonymous
 from ebbtide.operators.encoding import CategoryIndex
 from ebbtide.operators.features import fill_undefined, with_features
-from ebbtide.operators.tallies import accumulate, combine, event_tallies, session_marks
+from ebbtide.operators.tallies import (
+    accumulate,
+    combine,
+    event_tallies,
+    session_marks,
+    unseen_marks,
+)
 from ebbtide.schema import FEATURES, PAGES, Pages
+from ebbtide.sources.ledger import Ledger
 from ebbtide.sources.storage import Output, Run
 from ebbtide.sources.tables import small_table
 
@@ -20,9 +27,9 @@ class UserStore:
     """The user table with the state that updating it needs, one run per update.
 
     A run holds the new ``users``, their ``tallies``, the ``genders`` counted so far and the
-    ``deliveries`` applied so far. Its ``marks`` are only the sessions that it saw first, so those
-    of all runs must be kept. A run counts once it is complete: an update that stops halfway has
-    not happened, and is simply made again.
+    ``deliveries`` applied so far. The session ``marks`` are a ledger whose segments lie in
+    earlier runs too, so these must be kept. A run counts once it is complete: an update that stops
+    halfway has not happened, and is simply made again.
     """
 
     spark: SparkSession
@@ -40,7 +47,7 @@ class UserStore:
     def load_history(self, log: DataFrame) -> None:
         """Start the table from the log that precedes the deliveries, unless it exists already."""
         if self._output().latest() is None:
-            self._update(log, set(), [])
+            self._update(log, set(), None)
 
     def apply(self, deliveries: DataFrame) -> None:
         """Add those of the deliveries, each one whole, whose ``batch_date`` is not yet applied."""
@@ -48,22 +55,18 @@ class UserStore:
         if pending := _batch_dates(deliveries) - applied:
             days = [F.lit(day.isoformat()).cast("date") for day in pending]
             new_rows = deliveries.where(F.col("batch_date").isin(days))
-            self._update(new_rows, applied | pending, list(self._output().complete_runs()))
-
-    def _update(self, log: DataFrame, applied: set[date], earlier: list[Run]) -> None:
-        events = event_tallies(drop_anonymous(log), self.pages)
-        genders = CategoryIndex.fit(events, "gender")
-        marks = session_marks(combine(events, "user_id", "session_id"))
-        # With gender as a key, rather than a minimum of strings, the events need no sorting.
-        parts = [combine(events, "user_id", "gender")]
-        if earlier:
-            seen = self.spark.read.parquet(*(run.path("marks") for run in earlier))
-            same_mark = [marks[name].eqNullSafe(seen[name]) for name in marks.columns]
-            marks = marks.join(seen, same_mark, "left_anti")
-            genders = genders.plus(earlier[0].read("genders"))
-            parts.append(earlier[0].read("tallies"))
+            self._update(new_rows, applied | pending, self._output().current())
+
+    def _update(self, log: DataFrame, applied: set[date], previous: Run | None) -> None:
         with self._output().new_run() as run:
-            tallies = run.write("tallies", accumulate(run.write("marks", marks), *parts))
+            sessions, new_marks = record_sessions(log, previous, run, self.pages)
+            counts = sessions.select(F.col("gender").alias("value"), "n_events").dropna()
+            parts = [sessions]
+            if previous:
+                counts = counts.unionByName(previous.read("genders"))
+                parts.append(previous.read("tallies"))
+            genders = CategoryIndex.from_counts(counts)
+            tallies = run.write("tallies", accumulate(new_marks, *parts))
             users = fill_undefined(with_features(tallies, genders))
             run.write("users", users.select("user_id", "label", *FEATURES, "last_batch_date"))
             run.write("genders", genders.counts)
@@ -74,6 +77,24 @@ class UserStore:
         return Output(self.spark, self.folder)
 
 
+def record_sessions(
+    log: DataFrame, previous: Run | None, run: Run, pages: Pages = PAGES
+) -> tuple[DataFrame, DataFrame]:
+    """Reduce new events, in one scan, to stored ``sessions``; also return the marks that are new.
+
+    The marks are added to the ledger that ``previous`` left.
+    """
+    # With gender as a key, rather than a minimum of strings, the events need no sorting.
+    events = event_tallies(drop_anonymous(log), pages)
+    sessions = run.write("sessions", combine(events, "user_id", "session_id", "gender"))
+    ledger = Ledger.after(previous, "marks", ["session_id", "user_id"])
+    marks = session_marks(sessions).distinct()
+    if previous:
+        marks = run.write("new_marks", unseen_marks(sessions, ledger.read(like=marks)))
+    ledger.add(run, marks)
+    return sessions, marks
+
+
 def _batch_dates(df: DataFrame) -> set[date]:
     """The distinct delivery dates, of which the calendar allows only so many."""
     return {row.batch_date for row in df.select("batch_date").distinct().collect()}

@@ -78,9 +78,8 @@ WHERE user_id <> '' AND c.page = 'Cancellation Confirmation' AND e.page = 'Error
 
 def stream_score_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last churn risk of every user in the deliveries, from a forest trained on the log."""
-    model = work_folder(spark, "model")
-    train_scorer(read_log(spark, data_dir), model)
-    history = _stream_log(spark, data_dir)
+    history, model = read_log(spark, data_dir), work_folder(spark, "model")
+    train_scorer(history, model)
     deliveries = stream_parquet(spark, table_path(data_dir, DELIVERIES), DELIVERY_SCHEMA)
     output = _replay(spark, users.start_user_scores, history, deliveries, model)
     return users.live_users(spark, output).current()

@@ -92,8 +92,10 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """A stored table. A known ``schema`` spares the job that would look it up."""
+        reader = self.spark.read
+        return (reader.schema(schema) if schema else reader).parquet(self.path(name))
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table and return the stored rows, so that later steps need not recompute it."""

@@ -1,12 +1,13 @@
 """The result of a stream whose rows keep changing, stored as the changes of each batch."""
 
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.operators.ordering import first_per_group
-from ebbtide.sources.storage import Output, numbered_entries
+from ebbtide.sources.storage import Output, Run, numbered_entries
 from ebbtide.sources.tables import small_table
 
 _BATCH_PREFIX = "batch_id="
@@ -16,31 +17,38 @@ _BATCH_PREFIX = "batch_id="
 class ChangeTable:
     """Changed rows in ``changes/batch_id=<n>``, of which the last one per ``key`` is current.
 
-    The rows hold new values, not differences, so a batch that is written again after a stop only
-    repeats what it said before. A snapshot every so many batches keeps reading cheap.
+    Each batch is an ``Output`` of its own, so readers see it once and whole, however often it is
+    written again after a stop. A snapshot every so many batches keeps reading cheap.
     """
 
     spark: SparkSession
     folder: str
-    key: str
+    key: Sequence[str]
     batches_per_snapshot: int = 100
 
     def add(self, changed: DataFrame, batch_id: int) -> None:
         """Publish the rows that a batch changed."""
-        changed.write.parquet(self._batch_folder(batch_id), mode="append")
+        self.add_with_state(lambda _: changed, batch_id)
+
+    def add_with_state(self, update: Callable[[Run], DataFrame], batch_id: int) -> None:
+        """Publish the rows that ``update`` returns, together with what it writes to their run."""
+        with self._batch(batch_id).new_run() as run:
+            run.write("rows", update(run).withColumn("batch_id", F.lit(batch_id).cast("long")))
         if (batch_id + 1) % self.batches_per_snapshot == 0:
             with self._snapshots().new_run() as run:
                 run.write("rows", self.current())
                 run.write("extent", small_table(self.spark, [(batch_id,)], "last_batch_id bigint"))
 
+    def run_before(self, batch_id: int) -> Run | None:
+        """The run of the last published batch before this one."""
+        return next(self._runs(lambda number: number < batch_id), None)
+
     def changes(self, since: int = 0) -> DataFrame:
         """The rows of batch ``since`` and of later ones, with their ``batch_id``."""
-        root = f"{self.folder}/changes"
-        batches = numbered_entries(self.spark, root, _BATCH_PREFIX)
-        folders = [self._batch_folder(batch_id) for batch_id in batches if batch_id >= since]
-        if not folders:
-            raise FileNotFoundError(f"{root} holds no batch from {since} on")
-        return self.spark.read.option("basePath", root).parquet(*folders)
+        paths = [run.path("rows") for run in self._runs(lambda number: number >= since)]
+        if not paths:
+            raise FileNotFoundError(f"{self.folder} holds no complete batch from {since} on")
+        return self.spark.read.parquet(*paths)
 
     def current(self) -> DataFrame:
         """The last row of every key."""
@@ -50,11 +58,17 @@ class ChangeTable:
         else:
             since = snapshot.read("extent").first().last_batch_id
             rows = self.changes(since).unionByName(snapshot.read("rows"), allowMissingColumns=True)
-        last = first_per_group(rows, [self.key], [F.desc_nulls_last("batch_id")], 1, "_row")
+        last = first_per_group(rows, self.key, [F.desc_nulls_last("batch_id")], 1, "_row")
         return last.drop("batch_id", "_row")
 
-    def _batch_folder(self, batch_id: int) -> str:
-        return f"{self.folder}/changes/{_BATCH_PREFIX}{batch_id}"
+    def _runs(self, wanted: Callable[[int], bool]) -> Iterator[Run]:
+        """The current run of each wanted batch that has one, newest batch first."""
+        numbers = numbered_entries(self.spark, f"{self.folder}/changes", _BATCH_PREFIX)
+        batches = map(self._batch, sorted(filter(wanted, numbers), reverse=True))
+        return filter(None, (batch.latest() for batch in batches))
+
+    def _batch(self, batch_id: int) -> Output:
+        return Output(self.spark, f"{self.folder}/changes/{_BATCH_PREFIX}{batch_id}")
 
     def _snapshots(self) -> Output:
         return Output(self.spark, f"{self.folder}/snapshots")

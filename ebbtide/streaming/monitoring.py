@@ -1,46 +1,50 @@
-"""Watching the service live: hourly activity, and the errors that precede cancellations."""
+"""Watching the service live: hourly activity, and the errors that precede cancellations.
+
+No event may be dropped for being late, so both jobs must remember every event that they use. They
+keep them in tables partitioned by date, of which a batch reads only the dates that it touches.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from ebbtide.functions.clock import DAY_MS, HOUR_MS, floor_to
+from ebbtide.functions.clock import DAY_MS, HOUR_MS, epoch_day, floor_to
 from ebbtide.functions.conditions import has_time
 from ebbtide.operators.cleaning import timed_events
+from ebbtide.operators.skew import every_salt, find_hot_keys, salt_of
 from ebbtide.schema import PAGES, Pages
+from ebbtide.sources.ledger import Ledger
+from ebbtide.sources.storage import Run
 from ebbtide.streaming.change_table import ChangeTable
-from ebbtide.streaming.runtime import append_rows, appended_rows, first_deliveries, publish_changes
-
-# How many ways the errors of one user and period are split. It is part of the stored state's key.
-ERROR_SALTS = 8
-
-_LINK_SCHEMA = (
-    "user_id string, cancel_event_id bigint, error_event_id bigint, cancel_ts_ms bigint, "
-    "ms_before bigint, status bigint"
-)
+from ebbtide.streaming.runtime import publish_with_state
 
 
 def start_hourly_activity(
     log: DataFrame, output: str, interval: str | None = None, pages: Pages = PAGES
 ) -> StreamingQuery:
     """Count each event once in its UTC clock hour. A late event revises its hour."""
-    hour = floor_to("ts_ms", HOUR_MS).alias("hour_start_ms")
-    events = first_deliveries(log.where(has_time()).select("event_id", hour, "page"))
-    hours = events.groupBy("hour_start_ms").agg(
-        F.count("*").alias("n_events"),
-        F.count_if(pages.is_play).alias("n_plays"),
-        F.count_if(pages.is_error).alias("n_errors"),
-        F.count_if(pages.is_downgrade).alias("n_downgrades"),
-        F.count_if(pages.is_cancel).alias("n_cancellations"),
-    )
-    hours = hours.withColumn("error_rate", F.col("n_errors") / F.col("n_events"))
-    return publish_changes(hours, live_hours(log.sparkSession, output), interval)
+
+    def recount(batch: DataFrame, previous: Run | None, run: Run) -> DataFrame:
+        hours = _remember(batch, previous, run).groupBy(F.col("ts_ms").alias("hour_start_ms"))
+        counts = hours.agg(
+            F.count("*").alias("n_events"),
+            F.count_if(pages.is_play).alias("n_plays"),
+            F.count_if(pages.is_error).alias("n_errors"),
+            F.count_if(pages.is_downgrade).alias("n_downgrades"),
+            F.count_if(pages.is_cancel).alias("n_cancellations"),
+            F.bool_or("is_new").alias("changed"),
+        )
+        error_rate = F.col("n_errors") / F.col("n_events")
+        return counts.where("changed").drop("changed").withColumn("error_rate", error_rate)
+
+    hour = floor_to("ts_ms", HOUR_MS).alias("ts_ms")
+    events = log.where(has_time()).select("event_id", hour, "page")
+    return publish_with_state(events, live_hours(log.sparkSession, output), interval, recount)
 
 
 def live_hours(spark: SparkSession, output: str) -> ChangeTable:
     """What ``start_hourly_activity`` publishes."""
-    return ChangeTable(spark, output, "hour_start_ms")
+    return ChangeTable(spark, output, ["hour_start_ms"])
 
 
 def start_error_links(
@@ -52,37 +56,70 @@ def start_error_links(
 ) -> StreamingQuery:
     """Link each cancellation to the same user's errors up to ``within_ms`` before it.
 
-    A link is written once, as soon as both events have arrived. An error is kept under its period
-    of that length and a salt; a cancellation looks under its own period and the one before, for
-    every salt. So a busy account is spread over many keys, and a cancellation is compared only
-    with the errors near it.
+    A link is written once, by the batch that brings the later of its two events.
     """
-    events = timed_events(log)
-    period = floor_to("ts_ms", within_ms)
-    shared = ("user_id", "event_id", "ts_ms")
-    errors = first_deliveries(events.where(pages.is_error).select(*shared, "status")).select(
-        "user_id",
-        period.alias("period"),
-        F.pmod(F.hash("event_id"), F.lit(ERROR_SALTS)).alias("salt"),
-        F.col("event_id").alias("error_event_id"),
-        F.col("ts_ms").alias("error_ts_ms"),
-        "status",
+
+    def link(batch: DataFrame, previous: Run | None, run: Run) -> DataFrame:
+        nearby = _remember(batch, previous, run, days_around=-(-within_ms // DAY_MS))
+        return _new_links(nearby, within_ms, pages)
+
+    events = timed_events(log).where(pages.is_error | pages.is_cancel)
+    events = events.select("event_id", "ts_ms", "user_id", "page", "status")
+    return publish_with_state(events, _links(log.sparkSession, output), interval, link)
+
+
+def error_links(spark: SparkSession, output: str) -> DataFrame:
+    """The links found so far."""
+    return _links(spark, output).current()
+
+
+def _links(spark: SparkSession, output: str) -> ChangeTable:
+    return ChangeTable(spark, output, ["cancel_event_id", "error_event_id"])
+
+
+def _remember(batch: DataFrame, previous: Run | None, run: Run, days_around: int = 0) -> DataFrame:
+    """Store the batch's new events; return them and the known ones of the dates around them.
+
+    ``is_new`` tells the two apart. Copies of an event share its time, so these dates suffice.
+    """
+    arrived = run.write("arrived", batch.distinct().withColumn("day", epoch_day()))
+    # The calendar bounds the number of days.
+    touched = [day for (day,) in arrived.select("day").distinct().collect()]
+    days = {day + step for day in touched for step in range(-days_around, days_around + 1)}
+    ledger = Ledger.after(previous, "events", ["event_id"], partition_by=["day"])
+    known = ledger.read(like=arrived).where(F.col("day").isin(sorted(days)))
+    new = arrived.join(known, "event_id", "left_anti")
+    ledger.add(run, new)
+    return new.withColumn("is_new", F.lit(True)).unionByName(
+        known.withColumn("is_new", F.lit(False))
     )
+
+
+def _new_links(events: DataFrame, within_ms: int, pages: Pages) -> DataFrame:
+    """An error lies in a period of that length; a cancellation looks in its own and the last one.
+
+    The errors of a hot account and period are spread over all shuffle partitions.
+    """
+    period = floor_to("ts_ms", within_ms)
+    errors = events.where(pages.is_error).withColumn("period", period)
+    is_hot = find_hot_keys(errors, "user_id", "period")
+    errors = errors.withColumn("salt", salt_of(errors, is_hot, F.col("event_id")))
     cancellations = (
-        first_deliveries(events.where(pages.is_cancel).select(*shared))
+        events.where(pages.is_cancel)
         .withColumn("period", F.explode(F.array(period - within_ms, period)))
-        .withColumn("salt", F.explode(F.lit(list(range(ERROR_SALTS)))))
-        .withColumnsRenamed({"event_id": "cancel_event_id", "ts_ms": "cancel_ts_ms"})
+        .withColumn("salt", every_salt(events, is_hot))
     )
-    links = (
-        cancellations.join(errors, ["user_id", "period", "salt"])
-        .withColumn("ms_before", F.col("cancel_ts_ms") - F.col("error_ts_ms"))
-        .where(F.col("ms_before").between(0, within_ms))
-        .select(StructType.fromDDL(_LINK_SCHEMA).names)
+    ms_before = F.col("cancel.ts_ms") - F.col("error.ts_ms")
+    return (
+        cancellations.alias("cancel")
+        .join(errors.alias("error"), ["user_id", "period", "salt"])
+        .where(ms_before.between(0, within_ms) & (F.col("cancel.is_new") | F.col("error.is_new")))
+        .select(
+            "user_id",
+            F.col("cancel.event_id").alias("cancel_event_id"),
+            F.col("error.event_id").alias("error_event_id"),
+            F.col("cancel.ts_ms").alias("cancel_ts_ms"),
+            ms_before.alias("ms_before"),
+            "error.status",
+        )
     )
-    return append_rows(links, output, interval)
-
-
-def error_links(spark: SparkSession, output: str) -> DataFrame:
-    """The links found so far."""
-    return appended_rows(spark, output, _LINK_SCHEMA)

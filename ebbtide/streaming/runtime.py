@@ -1,13 +1,14 @@
 """What the streaming jobs share: restartable sinks, and removal of repeated rows."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ebbtide.session import default_settings
-from ebbtide.sources.storage import UNSORTED_WRITES
+from ebbtide.sources.storage import UNSORTED_WRITES, Run
 from ebbtide.streaming.change_table import ChangeTable
 
 # State in RocksDB, checkpointed as changes, and without the extra lookup that counting it costs.
@@ -35,11 +36,6 @@ def thin_out(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(distinct_per_batch, stream.schema)
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """Each event the first time that its id arrives."""
-    return thin_out(events).dropDuplicates(["event_id"])
-
-
 def append_rows(
     rows: DataFrame, output: str, interval: str | None, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
@@ -54,21 +50,30 @@ def appended_rows(spark: SparkSession, output: str, schema: str) -> DataFrame:
 
 
 def publish_changes(
-    aggregate: DataFrame,
+    aggregate: DataFrame, table: ChangeTable, interval: str | None
+) -> StreamingQuery:
+    """After each batch, add the rows of a streaming aggregate that it changed to ``table``."""
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.add)
+    return _start(aggregate.sparkSession, writer, table.folder, interval)
+
+
+def publish_with_state(
+    rows: DataFrame,
     table: ChangeTable,
     interval: str | None,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
+    update: Callable[[DataFrame, Run | None, Run], DataFrame],
 ) -> StreamingQuery:
-    """After each batch, add the rows that it changed to ``table``.
+    """Run a stream whose state is too large for a state store and lies in tables instead.
 
-    ``finish`` is a last step, applied to each batch as a plain table.
+    ``update`` gets a batch, the run of the batch before it, and a new run to write its state to;
+    it returns the rows to publish. State and rows become visible together, and a batch that is
+    replayed starts from the same state as the first time.
     """
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        table.add(finish(changed) if finish else changed, batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.add_with_state(partial(update, batch, table.run_before(batch_id)), batch_id)
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(publish)
-    return _start(aggregate.sparkSession, writer, table.folder, interval)
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(publish), table.folder, interval)
 
 
 def _start(

@@ -12,12 +12,21 @@ from ebbtide.models.fitting import predict
 from ebbtide.models.scorer import ChurnScorer
 from ebbtide.operators.cleaning import drop_anonymous
 from ebbtide.operators.features import fill_undefined, with_features
-from ebbtide.operators.tallies import accumulate, event_tallies, session_marks, with_behaviour
+from ebbtide.operators.skew import sieve
+from ebbtide.operators.tallies import (
+    accumulate,
+    combine,
+    event_tallies,
+    session_marks,
+    with_behaviour,
+)
+from ebbtide.plans.user_store import record_sessions
 from ebbtide.schema import FEATURES, PAGES, Pages
+from ebbtide.sources.ledger import Ledger
 from ebbtide.sources.storage import Output, Run
 from ebbtide.sources.tables import small_table
 from ebbtide.streaming.change_table import ChangeTable
-from ebbtide.streaming.runtime import publish_changes, thin_out
+from ebbtide.streaming.runtime import publish_changes, publish_with_state, thin_out
 
 
 def start_user_features(
@@ -42,25 +51,30 @@ def start_user_scores(
 ) -> StreamingQuery:
     """Publish a new score for every user of ``deliveries`` that a batch touches.
 
-    ``history`` is the old log, also as a stream: it fills the state once, but makes no one due for
-    a score. ``model`` is an output folder of ``train_scorer``. The model that is current at the
-    first start is used for good; to change it, start again with a new ``output``.
+    ``history`` is the old log as a table. At the first start it is reduced, whole, to stored
+    tallies and session marks, so every score rests on all of it; it makes no one due for a score.
+    ``model`` is an output folder of ``train_scorer``. The model that is current at the first start
+    is used for good; to change it or the history, start again with a new ``output``.
     """
-    scorer = ChurnScorer.load(_pinned_model(history.sparkSession, model, output))
-
-    def score(tallies: DataFrame) -> DataFrame:
+    spark = history.sparkSession
+    scorer = ChurnScorer.load(_pinned_model(spark, model, output))
+    seed = Output(spark, f"{output}/history")
+    if seed.latest() is None:
+        with seed.new_run() as run:
+            _add_to_tallies(history, None, run, pages)
+
+    def score(batch: DataFrame, previous: Run | None, run: Run) -> DataFrame:
+        tallies = _add_to_tallies(batch, previous or seed.current(), run, pages)
         users = with_features(tallies, scorer.genders).withColumnRenamed("label", "cancelled")
         users = users.select("user_id", "n_events", "cancelled", *FEATURES)
         return predict(scorer.model, fill_undefined(users))
 
-    tallies = _running_tallies(history.unionByName(deliveries, allowMissingColumns=True), pages)
-    delivered = tallies.where(F.col("last_batch_date").isNotNull())
-    return publish_changes(delivered, live_users(history.sparkSession, output), interval, score)
+    return publish_with_state(deliveries, live_users(spark, output), interval, score)
 
 
 def live_users(spark: SparkSession, output: str) -> ChangeTable:
     """What either of the two jobs publishes."""
-    return ChangeTable(spark, output, "user_id")
+    return ChangeTable(spark, output, ["user_id"])
 
 
 def _running_tallies(log: DataFrame, pages: Pages) -> DataFrame:
@@ -69,6 +83,16 @@ def _running_tallies(log: DataFrame, pages: Pages) -> DataFrame:
     return accumulate(session_marks(sessions).dropDuplicates(), events)
 
 
+def _add_to_tallies(log: DataFrame, previous: Run | None, run: Run, pages: Pages) -> DataFrame:
+    """Record what the events add to their users' tallies, and return those users' totals."""
+    sessions, new_marks = record_sessions(log, previous, run, pages)
+    added = run.write("added", accumulate(new_marks, sessions))
+    ledger = Ledger.after(previous, "tallies", ["user_id"])
+    ledger.add(run, added)
+    earlier = sieve(ledger.read(like=added), added, "user_id").join(added, "user_id", "left_semi")
+    return combine(earlier.unionByName(added), "user_id")
+
+
 def _pinned_model(spark: SparkSession, model: str, output: str) -> Run:
     pin = Output(spark, f"{output}/model")
     if pin.latest() is None:

@@ -3,6 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from ebbtide.sources.ledger import Ledger
 from ebbtide.sources.storage import Output, shared_folder, work_folder
 from tests.support import rows_of
 
@@ -42,3 +43,14 @@ def test_only_a_complete_run_replaces_the_output(spark, tmp_path):
     with output.new_run() as run:
         run.write("numbers", spark.range(2, 3))
     assert [rows_of(run.read("numbers")) for run in output.complete_runs()] == [[(2,)], [(0,)]]
+
+
+def test_a_ledger_keeps_every_row_in_few_segments(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    for number in range(8):
+        ledger = Ledger.after(output.latest(), "ids", ["id"])
+        with output.new_run() as run:
+            ledger.add(run, spark.range(10 * number, 10 * number + 10))
+    ledger = Ledger.after(output.current(), "ids", ["id"])
+    assert len(ledger.segments) <= 3
+    assert sorted(row.id for row in ledger.read(like=spark.range(0)).collect()) == list(range(80))

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from ebbtide.functions.clock import DAY_MS
 from ebbtide.models.classifiers import logistic
 from ebbtide.models.scorer import ChurnScorer
+from ebbtide.operators.skew import HOT_KEY_ROWS_SETTING
 from ebbtide.operators.users import user_event_counts
 from ebbtide.plans.scoring import train_scorer
 from ebbtide.queries import streams, updates
 from ebbtide.queries.exports import EXPORT_EVENTS_SQL
 from ebbtide.schema import DELIVERY_SCHEMA, FEATURES, LOG_SCHEMA
 from ebbtide.sources.json_lines import stream_lines
-from ebbtide.sources.tables import DELIVERIES, read_log, read_table, stream_parquet, table_path
+from ebbtide.sources.tables import DELIVERIES, read_log, read_table, stream_parquet
 from ebbtide.streaming import ingest, monitoring, users
 from ebbtide.streaming.change_table import ChangeTable
-from tests.samples import awkward_tables, write_file
+from tests.samples import ERROR, awkward_tables, write_file
 from tests.support import assert_same_rows, rows_of, settings, sql_rows
 
 TABLES = awkward_tables()
@@ -68,13 +69,26 @@ def run_on_the_log(spark, start_job, inbox, output):
 
 
 def test_snapshots_spare_readers_the_older_batches(spark, output):
-    table = ChangeTable(spark, output, "id", batches_per_snapshot=2)
+    table = ChangeTable(spark, output, ["id"], batches_per_snapshot=2)
     for batch_id, ids in [(0, (0, 4)), (1, (1, 3)), (1, (1, 3)), (2, (2, 3))]:
         table.add(spark.range(*ids).withColumn("value", F.lit(batch_id)), batch_id)
     assert_same_rows(table.current(), [(0, 0), (1, 1), (2, 2), (3, 0)])
     assert not any("batch_id=0" in path for path in table.current().inputFiles())
 
 
+def test_a_replayed_batch_shows_once_and_a_half_written_one_not_at_all(spark, output):
+    def stop_halfway(run):
+        run.write("rows", spark.range(5).withColumn("batch_id", F.lit(1)))
+        raise InterruptedError
+
+    table = ChangeTable(spark, output, ["id"])
+    table.add(spark.range(2), 0)
+    table.add(spark.range(2), 0)
+    with pytest.raises(InterruptedError):
+        table.add_with_state(stop_halfway, 1)
+    assert_same_rows(table.changes(), [(0, 0), (1, 0)])
+
+
 def test_ingest(spark, awkward_dir, inbox, output):
     def deliver(part):
         lines = (row["line"] + "\n" for row in TABLES["activity_lines"][part::3])
@@ -94,17 +108,33 @@ def test_user_features(spark, awkward_dir, inbox, output):
     run_on_the_log(spark, users.start_user_features, inbox, output)
     expected = sql_rows(awkward_dir, streams.USER_FEATURES_WITH_GENDER_SQL)
     assert_same_rows(users.live_users(spark, output).current(), expected)
-    touched = {(row["user_id"],) for row in TABLES["activity_log"][2::3] if row["user_id"]}
-    last_changes = users.live_users(spark, output).changes(since=2)
-    assert_same_rows(last_changes.select("user_id"), touched)
+    touched = {(row["user_id"], n % 3) for n, row in enumerate(TABLES["activity_log"])}
+    changes = users.live_users(spark, output).changes().select("user_id", "batch_id")
+    assert_same_rows(changes, [(user_id, batch) for user_id, batch in touched if user_id])
+    assert "RocksDB" in Path(output, "checkpoint", "offsets", "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_hourly_activity(spark, awkward_dir, inbox, output):
     run_on_the_log(spark, monitoring.start_hourly_activity, inbox, output)
     expected = sql_rows(awkward_dir, streams.HOURLY_ACTIVITY_SQL)
     assert_same_rows(monitoring.live_hours(spark, output).current(), expected)
-    assert "RocksDB" in Path(output, "checkpoint", "offsets", "0").read_text()
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("start", [monitoring.start_hourly_activity, monitoring.start_error_links])
+def test_a_batch_reads_only_the_dates_that_it_touches(spark, inbox, output, start):
+    def deliver(name, days):
+        rows = [dict(event_id=d, ts_ms=d * DAY_MS, user_id="a", page=ERROR) for d in days]
+        write_file(inbox / name, "activity_log", rows)
+        start(stream_parquet(spark, str(inbox), LOG_SCHEMA), output).awaitTermination()
+
+    deliver("0.parquet", [1, 50])
+    # Deliberately ruined, so that reading the far date would fail the next batch.
+    (far_date,) = Path(output).glob("changes/*/*/events/day=1/*.parquet")
+    far_date.write_bytes(b"not parquet")
+    deliver("1.parquet", [50, 51])
+    stored = {path.name for path in Path(output).glob("changes/batch_id=1/*/events/day=*")}
+    assert stored == {"day=51"}
 
 
 def test_a_running_stream_revises_an_hour_for_a_late_event(spark, inbox, output):
@@ -126,14 +156,15 @@ def test_a_running_stream_revises_an_hour_for_a_late_event(spark, inbox, output)
     )
 
 
-def test_error_links(spark, awkward_dir, inbox, output):
-    run_on_the_log(spark, monitoring.start_error_links, inbox, output)
+def test_error_links_with_hot_accounts(spark, awkward_dir, inbox, output):
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "1"}):
+        run_on_the_log(spark, monitoring.start_error_links, inbox, output)
     expected = sql_rows(awkward_dir, streams.ERROR_LINKS_SQL)
     assert {0, 86_400_000} <= {ms_before for *_, ms_before, _ in expected}
     assert_same_rows(monitoring.error_links(spark, output), expected)
 
 
-def test_scores_come_from_the_first_model_even_after_retraining(spark, awkward_dir, inbox, output):
+def test_every_batch_scores_all_history_with_the_first_model(spark, awkward_dir, inbox, output):
     log, model = read_log(spark, awkward_dir), str(inbox.parent / "model")
     scorer = ChurnScorer.load(train_scorer(log, model, logistic()))
 
@@ -143,20 +174,22 @@ def test_scores_come_from_the_first_model_even_after_retraining(spark, awkward_d
             train_scorer(log, model, logistic(l2_penalty=5.0))
 
     def start():
-        history = stream_parquet(spark, table_path(awkward_dir, "activity_log"), LOG_SCHEMA, 2)
         deliveries = stream_parquet(spark, str(inbox), DELIVERY_SCHEMA, files_per_batch=1)
-        return users.start_user_scores(history, deliveries, model, output)
+        return users.start_user_scores(log, deliveries, model, output)
 
     run_with_a_crash(start, deliver, output)
-    delivered = read_table(spark, awkward_dir, DELIVERIES)
-    everything = log.unionByName(delivered, allowMissingColumns=True)
-    expected = (
-        scorer.score(everything)
-        .join(user_event_counts(everything), ["user_id", "label"])
-        .join(delivered, "user_id", "left_semi")
-        .select("user_id", "n_events", "label", *FEATURES, "probability", "prediction")
-    )
-    assert_same_rows(users.live_users(spark, output).current(), expected)
+    assert len(log.inputFiles()) > 1
+    published = users.live_users(spark, output).changes()
+    for batch in range(3):
+        files = [str(inbox / f"{part}.parquet") for part in range(batch + 1)]
+        so_far = log.unionByName(spark.read.parquet(*files), allowMissingColumns=True)
+        expected = (
+            scorer.score(so_far)
+            .join(user_event_counts(so_far), ["user_id", "label"])
+            .join(spark.read.parquet(files[-1]), "user_id", "left_semi")
+            .select("user_id", "n_events", "label", *FEATURES, "probability", "prediction")
+        )
+        assert_same_rows(published.where(F.col("batch_id") == batch).drop("batch_id"), expected)
 
 
 def test_streamed_scores_equal_scores_computed_at_once(spark, small_dir):
