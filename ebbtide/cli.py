@@ -3,14 +3,20 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide import queries
+from ebbtide.models.backtest import backtest_weekly
 from ebbtide.models.classifiers import CLASSIFIERS
+from ebbtide.models.validation import WIDE_GRIDS, Grid
+from ebbtide.operators.evaluation import METRICS, named_metrics, require_known_metrics
+from ebbtide.operators.journeys import account_histories
 from ebbtide.plans import preparation, scoring
 from ebbtide.plans.event_store import EventStore
 from ebbtide.plans.study import assess_classifier, run_forest, run_study
@@ -39,6 +45,12 @@ def load(spark: SparkSession, source: str, output: str) -> None:
     _show(preparation.load_export(spark, source, output).read("line_counts"))
 
 
+def profile(spark: SparkSession, source: str, output: str, fields: str = "") -> None:
+    """Load and profile all keys of JSON-lines files, or --fields such as '{"ts": "bigint"}'."""
+    run = preparation.load_and_profile(spark, source, output, json.loads(fields or "null"))
+    _show(run.read("profile"))
+
+
 def user_table(spark: SparkSession, source: str, output: str) -> None:
     """Turn JSON-lines files into the user table."""
     _show(preparation.export_to_user_table(spark, source, output).read("users"))
@@ -49,6 +61,17 @@ def clean(spark: SparkSession, log: str, output: str) -> None:
     _show(preparation.clean_log(spark.read.parquet(log), output).read("audit"))
 
 
+def repair(spark: SparkSession, log: str, output: str, minutes: float = 30.0) -> None:
+    """Give events without a user to the only user of their session within so many --minutes."""
+    run = preparation.repair_log(spark.read.parquet(log), output, round(minutes * 60_000))
+    _show(run.read("matches").groupBy("outcome").count())
+
+
+def accounts(spark: SparkSession, log: str, ids: str, output: str = "") -> None:
+    """Show the histories of the accounts with these comma-separated ids, or write them whole."""
+    _deliver(account_histories(spark.read.parquet(log), ids.split(",")), output)
+
+
 def validate(spark: SparkSession, log: str, output: str) -> None:
     """Divide a Parquet log into valid and quarantined events."""
     _show(preparation.validate_log(spark.read.parquet(log), output).read("rule_counts"))
@@ -60,11 +83,23 @@ def sample(spark: SparkSession, log: str, output: str, fraction: float = 0.1) ->
 
 
 def assess(
-    spark: SparkSession, log: str, output: str, classifier: str = "random_forest", label: str = ""
+    spark: SparkSession,
+    log: str,
+    output: str,
+    classifier: str = "random_forest",
+    label: str = "",
+    metrics: str = "weighted_f1",
 ) -> None:
-    """Validate and test one classifier on a Parquet log; --label names another outcome page."""
+    """Validate and test one classifier by comma-separated --metrics; --label names another page."""
+    require_known_metrics(metrics.split(","))
     run = assess_classifier(spark.read.parquet(log), CLASSIFIERS[classifier](), output, label)
-    _show(run.read("metrics"))
+    _show(named_metrics(run.read("predictions"), metrics.split(",")))
+
+
+def backtest(spark: SparkSession, log: str, first: str, last: str, output: str = "") -> None:
+    """Retrain and forecast for each week from the first to the last Monday, given as ISO dates."""
+    weeks = map(date.fromisoformat, (first, last))
+    _deliver(backtest_weekly(spark.read.parquet(log), *weeks), output)
 
 
 def train(spark: SparkSession, log: str, model: str, classifier: str = "random_forest") -> None:
@@ -72,11 +107,49 @@ def train(spark: SparkSession, log: str, model: str, classifier: str = "random_f
     print(scoring.train_scorer(spark.read.parquet(log), model, CLASSIFIERS[classifier]()).folder)
 
 
+def tune(spark: SparkSession, log: str, model: str, grids: str = "") -> None:
+    """Save the best of all --grids, such as '{"random_forest": {"max_depth": [5, 8]}}'."""
+    values = json.loads(grids or "{}")
+    given = [Grid(name, CLASSIFIERS[name], values[name]) for name in values]
+    run = scoring.tune_scorer(spark.read.parquet(log), model, given or WIDE_GRIDS)
+    _show(run.read("candidates"))
+
+
+def evaluate(
+    spark: SparkSession, model: str, source: str, output: str, metrics: str = ",".join(METRICS)
+) -> None:
+    """Judge a saved model on JSON-lines files by comma-separated --metrics."""
+    run = scoring.evaluate_on_export(spark, model, source, output, metrics.split(","))
+    _show(run.read("metrics"))
+
+
 def score(spark: SparkSession, log: str, model: str, output: str) -> None:
     """Store the churn risk of every user who has not cancelled, from a saved model."""
     _show(scoring.score_remaining_users(spark.read.parquet(log), model, output).read("scores"))
 
 
+def explain(spark: SparkSession, history: str, log: str, model: str, output: str = "") -> None:
+    """Divide each remaining user's risk among the features; history is the model's training log."""
+    logs = map(spark.read.parquet, (history, log))
+    _deliver(scoring.explain_remaining_users(*logs, model), output)
+
+
+def drift(spark: SparkSession, history: str, log: str, output: str = "") -> None:
+    """Compare the features of a log's remaining users with those of a history's training users."""
+    _deliver(scoring.measure_drift(*map(spark.read.parquet, (history, log))), output)
+
+
+def calibrate(spark: SparkSession, scores: str, log: str, output: str) -> None:
+    """Learn and store what the scores of each model mean as chances of cancelling."""
+    run = scoring.calibrate_models(*map(spark.read.parquet, (scores, log)), output)
+    _show(run.read("mapping"))
+
+
+def apply_calibration(spark: SparkSession, scores: str, calibration: str, output: str = "") -> None:
+    """Turn later scores into chances by a stored calibration."""
+    _deliver(scoring.calibrated_scores(spark.read.parquet(scores), calibration), output)
+
+
 def upsert_scores(spark: SparkSession, scores: str, output: str) -> None:
     """Merge a load of scores into the table of current risks."""
     _show(scoring.upsert_scores(spark.read.parquet(scores), output).read("scores"))
@@ -131,24 +204,30 @@ def stream_scores(
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> None:
     """Run one of the queries that `list` names; show it, or write it to a new --output folder."""
-    result = find_queries()[name](spark, data_dir)
-    if output:
-        result.write.parquet(output)
-    else:
-        _show(result)
+    _deliver(find_queries()[name](spark, data_dir), output)
 
 
 COMMANDS = (
     study,
     forest,
     load,
+    profile,
     user_table,
     clean,
+    repair,
+    accounts,
     validate,
     sample,
     assess,
+    backtest,
     train,
+    tune,
+    evaluate,
     score,
+    explain,
+    drift,
+    calibrate,
+    apply_calibration,
     upsert_scores,
     merge_events,
     update_users,
@@ -210,5 +289,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _deliver(result: DataFrame, output: str) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
+
+
 def _show(df: DataFrame) -> None:
     df.show(ROWS_SHOWN, truncate=40)

@@ -1,7 +1,7 @@
-"""Which features matter for churn, and in which direction."""
+"""Which features matter for churn, in which direction, and for whom."""
 
-from collections.abc import Sequence
-from math import exp
+from collections.abc import Mapping, Sequence
+from math import comb, exp
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.models.fitting import assemble_features
+from ebbtide.models.fitting import assemble_features, predict
 from ebbtide.schema import FEATURES
 from ebbtide.sources.storage import materialize
 from ebbtide.sources.tables import small_table
@@ -64,6 +64,61 @@ def logistic_coefficients(
     )
 
 
+def explain_risk(
+    model: PipelineModel, users: DataFrame, baseline: Mapping[str, float]
+) -> DataFrame:
+    """Divide each user's probability, less that of the ``baseline`` user, among its features.
+
+    A feature's ``contribution`` is its exact Shapley value: what taking the user's value in place
+    of the baseline's adds, averaged over all orders of doing so. The model is asked about all 2^n
+    mixtures, which suits a handful of features; they are gathered again before the one shuffle.
+    ``reason_rank`` counts from 1 for the largest contribution, ties by name.
+    """
+    features = list(baseline)
+    values = F.array(*features).cast("array<double>").alias("values")
+    subsets = F.sequence(F.lit(0), F.lit(2 ** len(features) - 1))
+    mixed = {
+        name: F.when(F.getbit("subset", F.lit(n)) == 1, F.col("values")[n]).otherwise(usual)
+        for n, (name, usual) in enumerate(baseline.items())
+    }
+    mixtures = users.select("user_id", values, F.explode(subsets).alias("subset"))
+    scored = predict(model, mixtures.withColumns(mixed))
+    worth = F.sort_array(F.collect_list(F.struct("subset", "probability")))["probability"]
+    worths = scored.groupBy("user_id", "values").agg(worth.alias("worth"))
+
+    reasons = (
+        F.struct(
+            (-_shapley_value(F.col("worth"), subsets, n, len(features))).alias("relief"),
+            F.lit(name).alias("feature"),
+            F.col("values")[n].alias("feature_value"),
+            F.lit(float(baseline[name])).alias("baseline_value"),
+        )
+        for n, name in enumerate(features)
+    )
+    ranked = F.posexplode(F.sort_array(F.array(*reasons))).alias("place", "reason")
+    return worths.select("user_id", "worth", ranked).select(
+        "user_id",
+        "reason.feature",
+        "reason.feature_value",
+        "reason.baseline_value",
+        F.element_at("worth", -1).alias("probability"),
+        F.col("worth")[0].alias("baseline_probability"),
+        (-F.col("reason.relief")).alias("contribution"),
+        (F.col("place") + 1).alias("reason_rank"),
+    )
+
+
+def _shapley_value(worth: Column, subsets: Column, feature: int, n_features: int) -> Column:
+    """``worth`` is indexed by subsets, of which each feature is one bit."""
+    weights = F.lit([1 / (n_features * comb(n_features - 1, size)) for size in range(n_features)])
+    bit = 1 << feature
+
+    def add_gain(total: Column, subset: Column) -> Column:
+        return total + weights[F.bit_count(subset)] * (worth[subset + bit] - worth[subset])
+
+    return F.aggregate(F.filter(subsets, lambda s: s.bitwiseAND(bit) == 0), F.lit(0.0), add_gain)
+
+
 def _moments(feature: str) -> Column:
     """The mean, and the sample deviation if the feature varies at all."""
     deviation = F.when(F.min(feature) < F.max(feature), F.stddev_samp(feature))

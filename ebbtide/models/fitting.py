@@ -16,6 +16,8 @@ from ebbtide.operators.sampling import TRAIN_TEST, split_users
 from ebbtide.schema import FEATURES
 from ebbtide.sources.storage import materialize
 
+TRAINING_PARTITIONS_SETTING = "spark.ebbtide.trainingPartitions"
+
 
 def training_sets(users: DataFrame, percents: Mapping[str, int] = TRAIN_TEST) -> list[DataFrame]:
     """Store the user table, so that no fit reads the log again, and split it.
@@ -26,15 +28,19 @@ def training_sets(users: DataFrame, percents: Mapping[str, int] = TRAIN_TEST) ->
     return [arrange(train), *held_back]
 
 
-def arrange(users: DataFrame) -> DataFrame:
+def arrange(users: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
     """Store the users in a layout that depends on nothing but who they are.
 
     Spark ML seeds its sampling per partition, so a seed alone gives the same model only for the
     same rows in the same places. Each pass of a fit also sends a summary per partition, so number
     and size of the partitions both grow with the root of the users: a billion make a thousand.
+    ``spark.ebbtide.trainingPartitions`` sets another number, and with it other samples. ``then_by``
+    orders the rows of a user who has several.
     """
-    partitions = max(1, ceil(sqrt(users.count() / 1000)))
-    return materialize(users.repartition(partitions, "user_id").sortWithinPartitions("user_id"))
+    chosen = users.sparkSession.conf.get(TRAINING_PARTITIONS_SETTING, None)
+    partitions = int(chosen) if chosen else max(1, ceil(sqrt(users.count() / 1000)))
+    placed = users.repartition(partitions, "user_id")
+    return materialize(placed.sortWithinPartitions("user_id", *then_by))
 
 
 def assemble_features(users: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

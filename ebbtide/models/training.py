@@ -7,8 +7,6 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import Classifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -95,17 +93,6 @@ def compare_models(
     )
 
 
-def named_metric(predictions: DataFrame, metric: str = "f1", label: int = 1) -> float:
-    """Any metric of Spark ML's multiclass evaluator; ``label`` is for those of a single class."""
-    chance = F.col("probability")
-    cases = predictions.select(
-        "label",
-        F.col("prediction").cast("double"),
-        array_to_vector(F.array(1 - chance, chance)).alias("probability"),
-    )
-    return MulticlassClassificationEvaluator(metricName=metric, metricLabel=label).evaluate(cases)
-
-
 def rank_by_risk(scored: DataFrame) -> DataFrame:
     """Add ``risk_rank``, from 1 for the highest probability; ties go by user id."""
     return number_rows(scored, [], [F.desc("probability"), "user_id"], "risk_rank")

@@ -4,9 +4,10 @@ Unlike Spark's ``CrossValidator`` this fits the folds side by side, keeps every
 prediction, and accepts folds that are empty or hold a single label.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import product
 from statistics import fmean
 
 from pyspark.ml import PipelineModel
@@ -64,26 +65,54 @@ def cross_validate(
 
 @dataclass(frozen=True)
 class Grid:
-    """Settings to try for one parameter; ``build`` takes it by keyword and gives a classifier."""
+    """Values to try for any number of parameters, which ``build`` takes by keyword."""
 
     model: str
     build: Callable[..., Classifier]
-    parameter: str
-    settings: Sequence[float]
+    values: Mapping[str, Sequence]
 
-    def candidate(self, setting: float) -> Classifier:
-        return self.build(**{self.parameter: setting})
+    def combinations(self) -> list[dict]:
+        """Every choice of one value per parameter, in ascending order."""
+        choices = product(*map(sorted, self.values.values()))
+        return [dict(zip(self.values, choice)) for choice in choices]
 
 
-DEFAULT_GRIDS = (
-    Grid("logistic", logistic, "l2_penalty", (0.0, 0.1)),
-    Grid("random_forest", random_forest, "max_bins", (16, 32)),
+@dataclass(frozen=True)
+class Trial:
+    """One combination of a grid, and its cross-validated F1."""
+
+    model: str
+    settings: dict
+    classifier: Classifier
+    cv_f1: float | None
+
+
+_PENALTIES = Grid("logistic", logistic, {"l2_penalty": (0.0, 0.1)})
+NARROW_GRIDS = (_PENALTIES, Grid("random_forest", random_forest, {"max_bins": (16, 32)}))
+WIDE_GRIDS = (
+    _PENALTIES,
+    Grid("random_forest", random_forest, {"max_bins": (16, 32), "max_depth": (5, 8)}),
 )
 
 
+def try_grids(
+    train: DataFrame, grids: Sequence[Grid], folds: int = FOLDS, features: Sequence[str] = FEATURES
+) -> list[Trial]:
+    """Validate all combinations on the same folds. Best first; ties by model, then by settings."""
+
+    def attempt(grid: Grid, settings: dict) -> Trial:
+        classifier = grid.build(**settings)
+        cv_f1 = cross_validate(train, classifier, folds, features).mean_f1
+        return Trial(grid.model, settings, classifier, cv_f1)
+
+    attempts = [partial(attempt, grid, each) for grid in grids for each in grid.combinations()]
+    trials = concurrently(train.sparkSession, attempts)
+    return sorted(trials, key=lambda trial: (-(trial.cv_f1 or 0.0), trial.model))
+
+
 @dataclass(frozen=True)
 class Tuning:
-    """One report row per candidate, and each model's best candidate fitted on all of the users."""
+    """One report row per candidate and parameter, and each model's best candidate, refitted."""
 
     report: DataFrame
     best_models: dict[str, PipelineModel]
@@ -91,27 +120,23 @@ class Tuning:
 
 def grid_search(
     train: DataFrame,
-    grids: Sequence[Grid] = DEFAULT_GRIDS,
+    grids: Sequence[Grid] = NARROW_GRIDS,
     folds: int = FOLDS,
     features: Sequence[str] = FEATURES,
 ) -> Tuning:
-    """Validate all candidates on the same folds. The highest F1 wins, then the smaller setting."""
+    """Find each model's best numeric settings, and fit them on all of the users."""
     spark, n_train = train.sparkSession, train.count()
-
-    def search(grid: Grid) -> tuple[list[tuple], PipelineModel]:
-        settings = sorted(grid.settings)
-        candidates = map(grid.candidate, settings)
-        trials = [partial(cross_validate, train, c, folds, features) for c in candidates]
-        f1 = {s: result.mean_f1 for s, result in zip(settings, concurrently(spark, trials))}
-        best = max(settings, key=lambda setting: f1[setting] or 0.0)
-        rows = [(grid.model, grid.parameter, float(s), n_train, f1[s], s == best) for s in settings]
-        return rows, fit_model(train, grid.candidate(best), features)
-
-    results = concurrently(spark, [partial(search, grid) for grid in grids])
+    trials = try_grids(train, grids, folds, features)
+    best = {trial.model: trial for trial in reversed(trials)}
+    refits = [partial(fit_model, train, trial.classifier, features) for trial in best.values()]
     report = small_table(
         spark,
-        [row for rows, _ in results for row in rows],
+        [
+            (trial.model, name, float(value), n_train, trial.cv_f1, trial is best[trial.model])
+            for trial in trials
+            for name, value in trial.settings.items()
+        ],
         "model string, parameter string, setting double, n_train bigint, cv_f1 double, "
         "is_best boolean",
     )
-    return Tuning(report, {grid.model: model for grid, (_, model) in zip(grids, results)})
+    return Tuning(report, dict(zip(best, concurrently(spark, refits))))

@@ -14,8 +14,22 @@ from ebbtide.functions.conditions import flag, has_user, is_probability
 from ebbtide.operators.ordering import OrderedGroups
 from ebbtide.operators.skew import find_hot_keys, look_up
 from ebbtide.sources.storage import materialize
+from ebbtide.sources.tables import small_table
 
 THRESHOLD = 0.5
+METRICS = (
+    "accuracy",
+    "weighted_precision",
+    "weighted_recall",
+    "weighted_f1",
+    "churn_precision",
+    "churn_recall",
+    "churn_f1",
+    "auc",
+    "log_loss",
+)
+# Log loss takes the chance given to the true label as at least this.
+_LEAST_CHANCE = 1e-15
 
 
 def with_prediction(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -89,6 +103,34 @@ def roc_auc(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def require_known_metrics(metrics: Sequence[str]) -> None:
+    """Refuse names that are not in ``METRICS``; jobs do so before their costly steps."""
+    if unknown := [name for name in metrics if name not in METRICS]:
+        raise ValueError(f"unknown metrics {unknown}; choose from {', '.join(METRICS)}")
+
+
+def named_metrics(cases: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """One row per named metric with its ``score``, null without cases, and the confusion matrix."""
+    require_known_metrics(metrics)
+    scores = classification_metrics(cases).first().asDict()
+    n_cases, tn, fp, fn, tp = (scores[name] for name in ("n_cases", "tn", "fp", "fn", "tp"))
+    scores |= {"churn_precision": tp / max(tp + fp, 1), "churn_recall": tp / max(tp + fn, 1)}
+    if "auc" in metrics:
+        scores["auc"] = roc_auc(cases).first().auc
+    if "log_loss" in metrics:
+        of_churn = F.col("probability")
+        of_truth = F.when(F.col("label") == 1, of_churn).otherwise(1 - of_churn)
+        loss = -F.log(F.greatest(of_truth, F.lit(_LEAST_CHANCE)))
+        (scores["log_loss"],) = cases.agg(F.avg(loss)).first()
+    counts = (n_cases, tp + fn, tn, fp, fn, tp)
+    return small_table(
+        cases.sparkSession,
+        [(name, scores[name] if n_cases else None, *counts) for name in dict.fromkeys(metrics)],
+        "metric string, score double, n_users bigint, n_churned bigint, "
+        "tn bigint, fp bigint, fn bigint, tp bigint",
+    )
+
+
 def threshold_sweep(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall and F1 of flagging the cases at or above each score that occurs.
 

@@ -1,12 +1,14 @@
 """What users do in sequence. Events are ordered by time, and by event id where times tie."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.conditions import flag
 from ebbtide.operators.cleaning import timed_events
 from ebbtide.operators.events import flag_churn_events, flag_downgrade_events
-from ebbtide.operators.ordering import OrderedGroups, first_per_group
+from ebbtide.operators.ordering import OrderedGroups, first_per_group, number_rows
 from ebbtide.operators.skew import find_hot_keys, look_up
 from ebbtide.schema import PAGES, Pages
 from ebbtide.sources.storage import materialize
@@ -28,15 +30,15 @@ _TIMELINE_COLUMNS = (
 
 def user_timelines(log: DataFrame, n: int = 10, pages: Pages = PAGES) -> DataFrame:
     """Every user's first ``n`` rows, untimed ones first, with churn and downgrade flags."""
-    flagged = flag_downgrade_events(flag_churn_events(log, pages), pages)
-    events = flagged.select("user_id", *_TIMELINE_COLUMNS)
-    first = first_per_group(events, ["user_id"], EVENT_ORDER, n)
+    first = first_per_group(_timeline_rows(log, pages), ["user_id"], EVENT_ORDER, n)
     return first.select("user_id", "position", *_TIMELINE_COLUMNS)
 
 
-def user_timeline(log: DataFrame, user_id: str, n: int = 10, pages: Pages = PAGES) -> DataFrame:
-    """The first ``n`` rows of one user, in order, for looking into a single account."""
-    return user_timelines(log.where(F.col("user_id") == user_id), n, pages).orderBy("position")
+def account_histories(log: DataFrame, user_ids: Sequence[str], pages: Pages = PAGES) -> DataFrame:
+    """The whole timelines of the named accounts, in order. The ids are pushed down to the scan."""
+    rows = _timeline_rows(log.where(F.col("user_id").isin(list(user_ids))), pages)
+    numbered = number_rows(rows, ["user_id"], EVENT_ORDER, "position")
+    return numbered.select("user_id", "position", *_TIMELINE_COLUMNS).orderBy("user_id", "position")
 
 
 def events_before_cancellation(log: DataFrame, n: int = 10, pages: Pages = PAGES) -> DataFrame:
@@ -90,6 +92,11 @@ def page_transitions(log: DataFrame) -> DataFrame:
     )
 
 
+def _timeline_rows(log: DataFrame, pages: Pages) -> DataFrame:
+    flagged = flag_downgrade_events(flag_churn_events(log, pages), pages)
+    return flagged.select("user_id", *_TIMELINE_COLUMNS)
+
+
 def _steps(events: DataFrame, keys: list[str], next_columns: list[str]) -> OrderedGroups:
     """Each event once, with the ``next`` one of its group.
 

@@ -4,7 +4,18 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    DoubleType,
+    FloatType,
+    FractionalType,
+    IntegralType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from ebbtide.functions.clock import utc_date
 from ebbtide.functions.conditions import column_named, finite, has_user
@@ -16,6 +27,9 @@ from ebbtide.schema import PAGES, Pages
 MEASURED_COLUMNS = ("length", "ts_ms")
 CATEGORICAL_COLUMNS = ("page", "gender", "auth", "level", "method", "status")
 
+_PROFILE_CELL = """struct<column_name: string, is_nested: boolean, is_null: boolean,
+    whole: bigint, real: double, text: string>"""
+
 
 def row_count(df: DataFrame) -> DataFrame:
     """One row with ``n_rows``."""
@@ -142,6 +156,57 @@ def distinct_values(df: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS)
     return number_rows(values, ["column_name"], order, "position")
 
 
+def column_profiles(df: DataFrame) -> DataFrame:
+    """Per column: its missing values, exact distinct count, and the range and mean of its numbers.
+
+    Nested columns get only their nulls counted. However many columns there are, the table is read
+    once, and values are combined before they are shuffled.
+    """
+    cells = [_profile_cell(field) for field in df.schema]
+    cells = F.array(*cells).cast(f"array<{_PROFILE_CELL}>")
+    values = df.select(F.inline(cells))
+    n, real = F.col("count"), F.col("real")
+    number = F.coalesce(F.col("whole").cast("double"), finite(real))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, n).otherwise(0))
+
+    n_numbers, shrink = rows_where(number.isNotNull()), 2.0**-64
+    # Where the sum overflows, the mean is taken of numbers that were scaled down first.
+    mean = F.coalesce(
+        finite(F.try_divide(F.sum(number * n), n_numbers)),
+        F.try_divide(F.sum(number * shrink * n), n_numbers) / shrink,
+    )
+    return (
+        values.groupBy(values.columns)
+        .count()
+        .groupBy("column_name")
+        .agg(
+            F.sum(n).alias("n_rows"),
+            rows_where(F.col("is_null")).alias("n_null"),
+            rows_where(F.isnan(real)).alias("n_nan"),
+            rows_where(F.col("text") == "").alias("n_empty"),
+            F.when(~F.bool_or("is_nested"), F.count_if(~F.col("is_null"))).alias("n_distinct"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
+            mean.alias("mean_value"),
+        )
+    )
+
+
+def _profile_cell(field: StructField) -> Column:
+    value, kind = column_named(field.name), field.dataType
+    is_nested = isinstance(kind, (ArrayType, MapType, StructType))
+    slots = (
+        ("bigint", isinstance(kind, IntegralType)),
+        ("double", isinstance(kind, FractionalType)),
+        ("string", not is_nested and not isinstance(kind, NumericType)),
+    )
+    filled = ((value if fits else F.lit(None)).cast(slot) for slot, fits in slots)
+    cell = F.struct(F.lit(field.name), F.lit(is_nested), value.isNull(), *filled)
+    return cell.cast(_PROFILE_CELL)
+
+
 def anonymous_pages(log: DataFrame) -> DataFrame:
     """The pages that signed-out visitors reach, and how often."""
     return anonymous_events(log).groupBy("page").agg(F.count("*").alias("n_events"))

@@ -50,8 +50,8 @@ def reach_probabilities(
 
     solved, settled = solve(moves.withColumn("p_reach", F.lit(0.0))), n_blocks == 1
     while not settled:
-        last = solved.where("p_reach > 0")
-        solved = solve(look_up(moves, last.toDF("next_page", "p_reach"), "next_page", is_hub, "left"))
+        last = solved.where("p_reach > 0").toDF("next_page", "p_reach")
+        solved = solve(look_up(moves, last, "next_page", is_hub, "left"))
         gains = solved.join(last.toDF("page", "before"), "page", "left")
         settled = gains.where(F.col("p_reach") - F.zeroifnull("before") > TOLERANCE).isEmpty()
 

@@ -1,16 +1,21 @@
 """Jobs that load, clean and reduce a log for the analyses that follow."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.operators import cleaning
 from ebbtide.operators.features import user_features
-from ebbtide.operators.profiling import audit
+from ebbtide.operators.profiling import audit, column_profiles
+from ebbtide.operators.recovery import MAX_GAP_MS, match_unowned, repaired_log
 from ebbtide.operators.sampling import SEED, sample_histories
 from ebbtide.operators.sketches import daily_user_sketches
 from ebbtide.schema import PAGES, Pages
-from ebbtide.sources.json_lines import good_events, parse_lines, read_lines
+from ebbtide.sources.json_discovery import column_names, discover_fields, parse_objects
+from ebbtide.sources.json_lines import GOOD, good_events, parse_lines, read_lines
 from ebbtide.sources.storage import Output, Run
+from ebbtide.sources.tables import small_table
 
 
 def store_export(run: Run, source: str) -> DataFrame:
@@ -31,6 +36,26 @@ def load_export(spark: SparkSession, source: str, output: str) -> Run:
     return run
 
 
+def load_and_profile(
+    spark: SparkSession, source: str, output: str, fields: Mapping[str, str] | None = None
+) -> Run:
+    """Load an export with all its own keys, or with the given ``fields``, and profile each.
+
+    Writes ``lines``, divided by outcome as in ``store_export``, and ``profile``, which also tells
+    the column that each key is ``stored_as``.
+    """
+    lines = read_lines(spark, source)
+    fields = discover_fields(lines) if fields is None else fields
+    columns = [(key, fields[key], name) for key, name in column_names(fields).items()]
+    columns = small_table(spark, columns, "column_name string, data_type string, stored_as string")
+    with Output(spark, output).new_run() as run:
+        stored = run.write("lines", parse_objects(lines, fields), ["outcome"])
+        log = stored.where(F.col("outcome") == GOOD).drop("line", "outcome")
+        profiles = column_profiles(log).withColumnRenamed("column_name", "stored_as")
+        run.write("profile", columns.join(profiles, "stored_as"))
+    return run
+
+
 def export_to_user_table(
     spark: SparkSession, source: str, output: str, pages: Pages = PAGES
 ) -> Run:
@@ -48,6 +73,18 @@ def clean_log(log: DataFrame, output: str) -> Run:
     return run
 
 
+def repair_log(log: DataFrame, output: str, max_gap_ms: int = MAX_GAP_MS) -> Run:
+    """Give events without a user back to the only user of their session around that time.
+
+    Writes the outcome for each such event as ``matches``, and the owned and the ``recovered``
+    events as one ``log``.
+    """
+    with Output(log.sparkSession, output).new_run() as run:
+        matches = run.write("matches", match_unowned(log, max_gap_ms))
+        run.write("log", repaired_log(log, matches))
+    return run
+
+
 def validate_log(log: DataFrame, output: str, pages: Pages = PAGES) -> Run:
     """Test every row against the validation rules in one pass.
 

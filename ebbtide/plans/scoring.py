@@ -1,15 +1,34 @@
-"""Jobs that put a model to use: train and save it, score users with it, keep the newest scores."""
+"""Jobs that put a model to use: save it, judge it, score and explain users, watch its input."""
+
+import json
+from collections.abc import Sequence
 
 from pyspark.ml.classification import Classifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.models.calibration import calibrate, calibration_report, fit_calibration
 from ebbtide.models.classifiers import random_forest
+from ebbtide.models.explanation import explain_risk
+from ebbtide.models.fitting import fit_model, predict, training_sets
 from ebbtide.models.scorer import ChurnScorer
-from ebbtide.operators.evaluation import valid_scores
+from ebbtide.models.validation import WIDE_GRIDS, Grid, try_grids
+from ebbtide.operators import evaluation
+from ebbtide.operators.drift import feature_drift, quantile_cuts
+from ebbtide.operators.encoding import CategoryIndex
+from ebbtide.operators.features import features_and_genders, fill_undefined
 from ebbtide.operators.ordering import first_per_group
+from ebbtide.operators.sampling import split_users
+from ebbtide.operators.users import churn_labels
+from ebbtide.plans.preparation import store_export
 from ebbtide.schema import PAGES, Pages
-from ebbtide.sources.storage import Output, Run
+from ebbtide.sources.storage import Output, Run, stored_copy
+from ebbtide.sources.tables import small_table
+
+_CANDIDATES_SCHEMA = (
+    "model string, settings string, n_train bigint, n_test bigint, cv_f1 double, is_best boolean, "
+    "tn bigint, fp bigint, fn bigint, tp bigint, test_f1 double"
+)
 
 
 def train_scorer(
@@ -22,6 +41,52 @@ def train_scorer(
     return run
 
 
+def tune_scorer(
+    log: DataFrame, output: str, grids: Sequence[Grid] = WIDE_GRIDS, pages: Pages = PAGES
+) -> Run:
+    """Validate every combination of the grids, and save the winner as ``train_scorer`` does.
+
+    Also writes ``candidates``, with their ``settings`` as JSON. The winner's row has its test
+    results, which come from the model as it is read back from storage.
+    """
+    users, genders = features_and_genders(log, pages)
+    train, test = training_sets(fill_undefined(users))
+    winner, *others = try_grids(train, grids)
+    with Output(log.sparkSession, output).new_run() as run:
+        ChurnScorer(fit_model(train, winner.classifier), genders).save(run)
+        predictions = predict(ChurnScorer.load(run).model, test)
+        tested = evaluation.classification_metrics(predictions).first()
+        sizes = (train.count(), tested.n_cases)
+        results = [(True, tested.tn, tested.fp, tested.fn, tested.tp, tested.weighted_f1)]
+        results += [(False, None, None, None, None, None)] * len(others)
+        rows = [
+            (trial.model, json.dumps(trial.settings), *sizes, trial.cv_f1, *result)
+            for trial, result in zip([winner, *others], results)
+        ]
+        run.write("candidates", small_table(run.spark, rows, _CANDIDATES_SCHEMA))
+    return run
+
+
+def evaluate_on_export(
+    spark: SparkSession,
+    model: str,
+    source: str,
+    output: str,
+    metrics: Sequence[str] = evaluation.METRICS,
+    pages: Pages = PAGES,
+) -> Run:
+    """Judge a saved model on all users of the JSON-lines files at ``source``, learning nothing.
+
+    Writes ``predictions`` and the named ``metrics`` beside the loaded log.
+    """
+    evaluation.require_known_metrics(metrics)
+    scorer = ChurnScorer.load(Output(spark, model).current())
+    with Output(spark, output).new_run() as run:
+        cases = run.write("predictions", scorer.score(store_export(run, source), pages))
+        run.write("metrics", evaluation.named_metrics(cases, metrics))
+    return run
+
+
 def score_remaining_users(log: DataFrame, model: str, output: str, pages: Pages = PAGES) -> Run:
     """Score the users who have not cancelled, with what ``train_scorer`` last wrote to ``model``.
 
@@ -33,6 +98,40 @@ def score_remaining_users(log: DataFrame, model: str, output: str, pages: Pages
     return run
 
 
+def explain_remaining_users(
+    training_log: DataFrame, log: DataFrame, model: str, pages: Pages = PAGES
+) -> DataFrame:
+    """Why each remaining user of ``log`` is at more or less risk than the median training user."""
+    scorer = ChurnScorer.load(Output(log.sparkSession, model).current())
+    train, _ = _training_users(training_log, pages)
+    medians = {name: cuts[0] if cuts else 0.0 for name, cuts in quantile_cuts(train, 2).items()}
+    return explain_risk(scorer.model, _remaining_users(log, scorer.genders, pages), medians)
+
+
+def measure_drift(training_log: DataFrame, log: DataFrame, pages: Pages = PAGES) -> DataFrame:
+    """How far the features of the remaining users of ``log`` lie from those of training users."""
+    train, genders = _training_users(training_log, pages)
+    return feature_drift(train, _remaining_users(log, genders, pages))
+
+
+def calibrate_models(scores: DataFrame, log: DataFrame, output: str, pages: Pages = PAGES) -> Run:
+    """Learn from the training users what each model's scores mean, and check it on the test users.
+
+    Writes the ``mapping`` for ``calibrated_scores``, and the ``report``.
+    """
+    cases = evaluation.labelled_cases(scores, churn_labels(log, pages))
+    cases = stored_copy(cases.select("model_name", "user_id", "probability", "label"))
+    train, _ = split_users(cases)
+    with Output(log.sparkSession, output).new_run() as run:
+        run.write("report", calibration_report(cases, run.write("mapping", fit_calibration(train))))
+    return run
+
+
+def calibrated_scores(scores: DataFrame, calibration: str) -> DataFrame:
+    """Later scores with their ``calibrated`` value, by what ``calibrate_models`` last wrote."""
+    return calibrate(scores, Output(scores.sparkSession, calibration).current().read("mapping"))
+
+
 def upsert_scores(scores: DataFrame, output: str) -> Run:
     """Merge a load of scores into ``scores``, the newest valid one per model and user.
 
@@ -41,10 +140,22 @@ def upsert_scores(scores: DataFrame, output: str) -> Run:
     """
     table = Output(scores.sparkSession, output)
     key = ["model_name", "user_id"]
-    candidates = valid_scores(scores).select(*key, "score_id", "scored_ms", "probability")
+    valid = evaluation.valid_scores(scores)
+    candidates = valid.select(*key, "score_id", "scored_ms", "probability")
     if previous := table.latest():
         candidates = candidates.unionByName(previous.read("scores"))
     newest_first = [F.desc_nulls_last("scored_ms"), F.desc("score_id")]
     with table.new_run() as run:
         run.write("scores", first_per_group(candidates, key, newest_first, 1).drop("position"))
     return run
+
+
+def _training_users(log: DataFrame, pages: Pages) -> tuple[DataFrame, CategoryIndex]:
+    users, genders = features_and_genders(log, pages)
+    train, _ = split_users(fill_undefined(users))
+    return stored_copy(train), genders
+
+
+def _remaining_users(log: DataFrame, genders: CategoryIndex, pages: Pages) -> DataFrame:
+    users, _ = features_and_genders(log, pages, genders)
+    return fill_undefined(users).where(F.col("label") == 0)

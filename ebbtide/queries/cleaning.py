@@ -28,6 +28,27 @@ LOG_AUDIT_SQL = " UNION ALL ".join(
 )
 
 
+def recover_missing_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log with events given back to their sessions' users; list each unowned event."""
+    run = preparation.repair_log(read_log(spark, data_dir), work_folder(spark, "repaired-log"))
+    return run.read("matches").select(
+        "event_id", "session_id", "ts_ms", "page", "outcome", "recovered_user_id", "gap_ms"
+    )
+
+
+RECOVERED_USER_IDS_SQL = """
+SELECT u.event_id, u.session_id, u.ts_ms, u.page,
+       CASE count(DISTINCT o.user_id) WHEN 0 THEN 'unmatched' WHEN 1 THEN 'recovered'
+            ELSE 'ambiguous' END AS outcome,
+       if(count(DISTINCT o.user_id) = 1, min(o.user_id), NULL) AS recovered_user_id,
+       min(abs(o.ts_ms - u.ts_ms)) AS gap_ms
+FROM (FROM activity_log WHERE coalesce(user_id, '') = '') u
+LEFT JOIN (FROM activity_log WHERE user_id <> '') o
+  ON o.session_id = u.session_id AND abs(o.ts_ms - u.ts_ms) <= 1800000
+GROUP BY u.event_id, u.session_id, u.ts_ms, u.page
+"""
+
+
 def validate_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid and invalid events apart, and return the invalid ones with their reasons."""
     run = preparation.validate_log(read_log(spark, data_dir), work_folder(spark, "validated-log"))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.operators import evaluation
 from ebbtide.operators.users import churn_labels
+from ebbtide.plans.scoring import calibrate_models
 from ebbtide.queries.features import CHURN_LABELS_SQL
+from ebbtide.sources.storage import work_folder
 from ebbtide.sources.tables import RISK_SCORES, read_log, read_table
 
 _PER_MODEL = ["model_name"]
@@ -109,3 +111,9 @@ SELECT model_name, (10 * i // n + 1)::INT AS decile, count(*) AS n_cases,
        sum(sum(label)) OVER (PARTITION BY model_name ORDER BY min(i)) / churned AS captured_share
 FROM ranked GROUP BY model_name, decile, n, churned
 """
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each score of each model means as a chance of cancelling, and the gain on test users."""
+    scores, log = read_table(spark, data_dir, RISK_SCORES), read_log(spark, data_dir)
+    return calibrate_models(scores, log, work_folder(spark, "calibration")).read("report")

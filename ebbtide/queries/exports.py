@@ -7,12 +7,12 @@ back to text files on shared storage, and run the job on that path.
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.operators.profiling import daily_volume
-from ebbtide.plans import preparation, study
+from ebbtide.plans import preparation, scoring, study
 from ebbtide.queries.features import USER_TABLE_SQL
 from ebbtide.sources import json_lines
 from ebbtide.sources.json_discovery import infer_schema
 from ebbtide.sources.storage import work_folder
-from ebbtide.sources.tables import EXPORT_LINES, read_table
+from ebbtide.sources.tables import EXPORT_LINES, read_log, read_table
 from ebbtide.streaming import ingest
 
 
@@ -54,6 +54,12 @@ WHERE json_type(j) = 'OBJECT'
 """
 
 
+def load_and_profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the export with all of its own keys, and profile the column of each."""
+    source, output = _export_files(spark, data_dir), work_folder(spark, "profile")
+    return preparation.load_and_profile(spark, source, output).read("profile").drop("stored_as")
+
+
 def json_to_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored user table of the export."""
     source, output = _export_files(spark, data_dir), work_folder(spark, "user-table")
@@ -75,6 +81,16 @@ def churn_forest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.run_forest(spark, source, output).read("confusion")
 
 
+def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a forest that was trained on the log and saved does on the export of another site."""
+    model, output = work_folder(spark, "model"), work_folder(spark, "evaluation")
+    scoring.train_scorer(read_log(spark, data_dir), model)
+    weighted = ["weighted_precision", "weighted_recall", "weighted_f1"]
+    metrics = ["accuracy", *weighted, "churn_f1", "auc", "log_loss"]
+    run = scoring.evaluate_on_export(spark, model, _export_files(spark, data_dir), output, metrics)
+    return run.read("metrics")
+
+
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the export as a stream of files, and describe the clean log date by date."""
     lines = json_lines.stream_lines(spark, _export_files(spark, data_dir))

@@ -26,6 +26,21 @@ FROM activity_log WHERE user_id <> '' QUALIFY position <= 10
 """
 
 
+def look_up_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole histories of the accounts 18 and 95."""
+    return journeys.account_histories(read_log(spark, data_dir), ["18", "95"])
+
+
+ACCOUNT_HISTORIES_SQL = """
+SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY ts_ms NULLS FIRST, event_id) AS position,
+       event_id, ts_ms, session_id, item_in_session, page, artist, length, level,
+       if(page = 'Cancellation Confirmation', 1, 0) AS churn,
+       if(page = 'Downgrade', 1, 0) AS downgrade
+FROM activity_log WHERE user_id IN ('18', '95')
+"""
+
+
 def cancellation_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """All plays and cancellations, each with the period between cancellations that it lies in."""
     numbered = periods.with_periods(read_log(spark, data_dir), keep=["event_id"])

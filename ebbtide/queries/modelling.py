@@ -1,10 +1,15 @@
 """Training, validating and explaining churn models on the user table of the log."""
 
+from datetime import date
+
 from pyspark.ml.classification import Classifier
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.models import classifiers, explanation, segments, training, validation
+from ebbtide.models.backtest import backtest_weekly
 from ebbtide.models.fitting import fit_model, predict, training_sets
+from ebbtide.plans.scoring import tune_scorer
 from ebbtide.plans.study import assess_classifier
 from ebbtide.queries.features import features_at_cutoff, user_features
 from ebbtide.schema import FEATURES, PAGES
@@ -57,6 +62,16 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.grid_search(train).report
 
 
+def tune_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six validated candidates, of which the best is saved, loaded again and tested."""
+    run = tune_scorer(read_log(spark, data_dir), work_folder(spark, "model"))
+    candidates = run.read("candidates")
+    settings = F.from_json("settings", "l2_penalty double, max_bins int, max_depth int")
+    return candidates.withColumn("settings", settings).select(
+        "model", "settings.*", *candidates.drop("model", "settings").columns
+    )
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three classifiers ranked on test users, with the winner confirmed on validation users."""
     return training.compare_models(user_features(spark, data_dir), classifiers.study_classifiers())
@@ -69,6 +84,11 @@ def forecast_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.rank_by_risk(scored.select("user_id", "label", "probability"))
 
 
+def backtest_weekly_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven weekly forecasts of next week's cancellations, each learned from its past alone."""
+    return backtest_weekly(read_log(spark, data_dir), date(2024, 1, 8), date(2024, 2, 19))
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much the random forest relies on them."""
     train, _ = training_sets(user_features(spark, data_dir))

@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 from ebbtide.plans import scoring
 from ebbtide.plans.event_store import EventStore
 from ebbtide.plans.user_store import UserStore
-from ebbtide.queries.features import USER_TABLE_SQL
+from ebbtide.queries.features import USER_FEATURES_SQL, USER_SPLIT_SQL, USER_TABLE_SQL
+from ebbtide.schema import FEATURES
 from ebbtide.sources.storage import work_folder
 from ebbtide.sources.tables import DELIVERIES, RISK_SCORES, read_log, read_table
 
 ALL_EVENTS_SQL = "SELECT * FROM activity_log UNION ALL BY NAME SELECT * FROM activity_batches"
 
 
+def _all_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    deliveries = read_table(spark, data_dir, DELIVERIES)
+    return read_log(spark, data_dir).unionByName(deliveries, allowMissingColumns=True)
+
+
 def merge_batches_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log after all deliveries: every event once, as it was first delivered."""
     store = EventStore(spark, work_folder(spark, "event-store"))
@@ -47,11 +53,59 @@ USING (user_id)
 
 def score_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn risk of every user who remains after the deliveries, from a saved forest."""
+    model, output = work_folder(spark, "model"), work_folder(spark, "scores")
+    scoring.train_scorer(read_log(spark, data_dir), model)
+    return scoring.score_remaining_users(_all_events(spark, data_dir), model, output).read("scores")
+
+
+def explain_user_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each remaining user's churn risk, divided among the six features."""
     log, model = read_log(spark, data_dir), work_folder(spark, "model")
     scoring.train_scorer(log, model)
-    all_events = log.unionByName(read_table(spark, data_dir, DELIVERIES), allowMissingColumns=True)
-    run = scoring.score_remaining_users(all_events, model, work_folder(spark, "scores"))
-    return run.read("scores")
+    return scoring.explain_remaining_users(log, _all_events(spark, data_dir), model)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the users now being scored lies from that of the training users."""
+    return scoring.measure_drift(read_log(spark, data_dir), _all_events(spark, data_dir))
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH genders AS (
+    SELECT gender, row_number() OVER (ORDER BY count(*) DESC, gender) - 1 AS number
+    FROM activity_log WHERE user_id <> '' AND gender IS NOT NULL GROUP BY gender),
+old_numbers AS (
+    SELECT user_id, coalesce(number, (SELECT count(*) FROM genders)) AS old_number
+    FROM (SELECT user_id, min(gender) AS gender FROM ({ALL_EVENTS_SQL}) GROUP BY user_id)
+    LEFT JOIN genders USING (gender)),
+users AS (
+    SELECT true AS trained, * FROM ({USER_FEATURES_SQL})
+    WHERE user_id IN (SELECT user_id FROM ({USER_SPLIT_SQL}) WHERE split = 'train')
+    UNION ALL
+    SELECT false, * EXCLUDE (old_number) REPLACE (old_number AS gender_dum)
+    FROM ({USER_TABLE_SQL.format(log=f"({ALL_EVENTS_SQL})")}) JOIN old_numbers USING (user_id)
+    WHERE label = 0),
+cells AS (
+    SELECT trained, unnest({list(FEATURES)}) AS feature,
+           unnest([{", ".join(FEATURES)}]::DOUBLE[]) AS value
+    FROM users WHERE (SELECT count(DISTINCT trained) FROM users) = 2),
+cuts AS (
+    SELECT feature, list_sort(list_distinct(
+               [sorted[ceil(k * len(sorted) / 10)::INT] FOR k IN range(1, 10)])) AS cuts
+    FROM (SELECT feature, list(value ORDER BY value) AS sorted
+          FROM cells WHERE trained GROUP BY 1)),
+bins AS (
+    SELECT feature, bin::INT AS bin, cuts[bin + 1] AS upper_cut,
+           count(*) FILTER (own = bin AND trained) AS n_train,
+           count(*) FILTER (own = bin AND NOT trained) AS n_current
+    FROM (SELECT *, len([cut FOR cut IN cuts IF cut < value]) AS own,
+                 unnest(range(len(cuts) + 1)) AS bin FROM cells JOIN cuts USING (feature))
+    GROUP BY ALL),
+shares AS (
+    SELECT *, (n_train + 0.5) / sum(n_train + 0.5) OVER (PARTITION BY feature) AS t,
+           (n_current + 0.5) / sum(n_current + 0.5) OVER (PARTITION BY feature) AS c FROM bins)
+SELECT * EXCLUDE (t, c), sum((c - t) * ln(c / t)) OVER (PARTITION BY feature) AS psi FROM shares
+"""
 
 
 def upsert_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:

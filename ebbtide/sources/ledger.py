@@ -1,6 +1,6 @@
 """State that only grows, kept so that an update costs what it adds and what it looks up."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -40,11 +40,19 @@ class Ledger:
         """All rows, with the columns of ``like``."""
         return self._with_segments(like.limit(0), self.segments)
 
-    def add(self, run: Run, rows: DataFrame) -> None:
-        """Record in ``run`` that the table now also holds ``rows``, which are read twice."""
+    def add(
+        self, run: Run, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Record in ``run`` that the table now also holds ``rows``, which are read twice.
+
+        When segments are merged, ``condense`` may put fewer rows that say the same in their place.
+        """
         sizes = [n_rows for _, n_rows in self.segments]
-        n_kept = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes))
+        outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        n_kept = next(outgrown, len(sizes))
         merged = self._with_segments(rows, self.segments[n_kept:])
+        if condense and n_kept < len(sizes):
+            merged = condense(merged)
         written = Observation()
         ordered = merged.orderBy(*self.partition_by, *self.order)
         run.write(self.name, ordered.observe(written, F.count("*").alias("n")), self.partition_by)

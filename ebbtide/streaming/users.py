@@ -1,7 +1,9 @@
 """Users' features and churn risk, kept current as their events arrive.
 
 The state is one tally of fixed size per user, and one or two marks per session under keys of their
-own. An account with millions of sessions thus never makes a large state row.
+own. An account with millions of sessions thus never makes a large state row. The feature stream
+keeps them in Spark's state store. The scoring stream starts from a whole old log, which no state
+store could take in at once, and keeps them in ledgers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,7 +90,7 @@ def _add_to_tallies(log: DataFrame, previous: Run | None, run: Run, pages: Pages
     sessions, new_marks = record_sessions(log, previous, run, pages)
     added = run.write("added", accumulate(new_marks, sessions))
     ledger = Ledger.after(previous, "tallies", ["user_id"])
-    ledger.add(run, added)
+    ledger.add(run, added, condense=lambda tallies: combine(tallies, "user_id"))
     earlier = sieve(ledger.read(like=added), added, "user_id").join(added, "user_id", "left_semi")
     return combine(earlier.unionByName(added), "user_id")
 

@@ -31,3 +31,21 @@ def test_a_job_takes_typed_options(spark, small_dir, tmp_path, capsys):
     [(n_clean,)] = sql_rows(small_dir, "SELECT count(*) FROM activity_log WHERE user_id <> ''")
     assert Output(spark, str(tmp_path)).current().read("log").count() == n_clean
     assert "user_id" in capsys.readouterr().out
+
+
+def test_named_accounts_are_looked_up_whole(spark, awkward_dir, as_if_large, tmp_path):
+    log, output = table_path(awkward_dir, "activity_log"), str(tmp_path / "histories")
+    busiest = "SELECT user_id, count(*) FROM activity_log WHERE user_id <> '' GROUP BY 1"
+    user_id, n_rows = max(sql_rows(awkward_dir, busiest), key=lambda row: row[1])
+    cli.main(["accounts", log, f"{user_id},{user_id},unknown", "--output", output])
+    expected = [(user_id, position) for position in range(1, n_rows + 1)]
+    assert_same_rows(spark.read.parquet(output).select("user_id", "position"), expected)
+
+
+def test_a_classifier_is_assessed_by_the_named_metrics(spark, small_dir, tmp_path, capsys):
+    command = ["assess", table_path(small_dir, "activity_log"), str(tmp_path), "--metrics"]
+    with pytest.raises(ValueError, match="unknown metrics"):
+        cli.main([*command, "luck"])
+    cli.main([*command, "auc,log_loss", "--classifier", "naive_bayes"])
+    shown = capsys.readouterr().out
+    assert "log_loss" in shown and "weighted_f1" not in shown

@@ -1,9 +1,10 @@
 import random
-from math import log
 
 import pytest
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
-from ebbtide.models.training import named_metric
 from ebbtide.operators import evaluation
 from ebbtide.sources.tables import small_table
 from tests.support import assert_same_rows, rows_of
@@ -25,17 +26,33 @@ def test_weighted_f1_is_not_the_f1_of_churn(spark):
 def test_metrics_agree_with_those_of_spark_ml(spark):
     rng = random.Random(2)
     rows = [(int(rng.random() < 0.3), rng.random()) for _ in range(200)]
-    table = cases(spark, rows)
-    ours = evaluation.classification_metrics(table).first()
-    log_loss = -sum(log(p if label else 1 - p) for label, p in rows) / len(rows)
-    assert [named_metric(table, name) for name in ("f1", "weightedPrecision", "logLoss")] == (
-        pytest.approx([ours.weighted_f1, ours.weighted_precision, log_loss])
+    table = cases(spark, [*rows, (1, 0.0)])
+    theirs = table.select(
+        "label",
+        F.col("prediction").cast("double"),
+        array_to_vector(F.expr("array(1 - probability, probability)")).alias("probability"),
     )
+    names = {
+        "weighted_f1": "f1",
+        "weighted_precision": "weightedPrecision",
+        "churn_precision": "precisionByLabel",
+        "churn_recall": "recallByLabel",
+        "log_loss": "logLoss",
+    }
+    expected = [
+        (ours, MulticlassClassificationEvaluator(metricName=name, metricLabel=1).evaluate(theirs))
+        for ours, name in names.items()
+    ]
+    assert_same_rows(evaluation.named_metrics(table, list(names))["metric", "score"], expected)
+    with pytest.raises(ValueError, match="unknown metrics .'f2'."):
+        evaluation.named_metrics(table, ["auc", "f2"])
 
 
 def test_metrics_without_cases_are_null(spark):
     metrics = evaluation.classification_metrics(cases(spark, [])).first()
     assert (metrics.n_cases, metrics.weighted_f1) == (0, None)
+    named = evaluation.named_metrics(cases(spark, []), evaluation.METRICS)
+    assert rows_of(named.select("score", "n_users").distinct()) == [(None, 0)]
 
 
 def test_matrix_keeps_a_class_that_is_never_predicted(spark):

@@ -8,9 +8,11 @@ import json
 import re
 from collections import defaultdict
 
+import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
+from ebbtide.plans import preparation
 from ebbtide.queries.exports import infer_json_schema
 from ebbtide.schema import EVENT_FIELDS
 from ebbtide.sources import json_lines
@@ -124,7 +126,7 @@ class Literal(str):
 
 def compact_json(value):
     if isinstance(value, dict):
-        return "{" + ",".join(f"{compact_json(k)}:{compact_json(v)}" for k, v in value.items()) + "}"
+        return "{" + ",".join(":".join(map(compact_json, item)) for item in value.items()) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(compact_json, value)) + "]"
     return str(value) if isinstance(value, Literal) else json.dumps(value, ensure_ascii=False)
@@ -188,7 +190,8 @@ def test_further_keys_become_columns(spark, tmp_path):
     further = {"tz": "bigint", "tags": "array", "ok": "boolean"}
     events = json_lines.read_json_log(spark, str(tmp_path), further_keys=further)
     assert events.columns == [*EVENT_FIELDS, *further]
-    assert_same_rows(events.select("user_id", *further), [("1", 2, ["a", "1.0"], True), (None,) * 4])
+    expected = [("1", 2, ["a", "1.0"], True), (None, None, None, None)]
+    assert_same_rows(events.select("user_id", *further), expected)
 
 
 def test_schema_of_tricky_lines(spark):
@@ -261,3 +264,52 @@ def test_filters_do_not_repeat_the_parsing(spark, tmp_path):
     filtered = events.where("user_id != '' AND ts_ms > 0")
     # One parser for plain lines, one for tokens, and two for values nested beyond Spark's limit.
     assert physical_plan(filtered).count("from_json(") == 4
+
+
+def load_and_profile(spark, folder, lines, fields=None):
+    (folder / "export.json").write_text("\n".join(lines), encoding="utf-8")
+    source, output = str(folder / "export.json"), str(folder / "output")
+    return preparation.load_and_profile(spark, source, output, fields)
+
+
+def test_an_export_is_loaded_and_profiled_with_its_own_keys(spark, tmp_path):
+    lines = [
+        '{"n":9007199254740993,"x":NaN,"s":"","S":true,"":1,"line":[1.50,"a",null,{"b":"🎷"}]}',
+        '{"n":9007199254740992,"x":-0.0,"s":1.0,"a.`b`":{"k":1,"k":[2],"K":null}}',
+        '{"x":0,"s":"old","s":"1.0","none":null}',
+        '{"x":1e999,"s":{"a" : 1}}',
+        '{"x":3,"s":"{\\"a\\":1}"}',
+        "broken",
+        " ",
+    ]
+    run = load_and_profile(spark, tmp_path, lines)
+    assert_same_rows(
+        run.read("profile").drop("stored_as", "n_rows"),
+        [
+            ("", "bigint", 4, 0, 0, 1, 1.0, 1.0, 1.0),
+            ("S", "boolean", 4, 0, 0, 1, None, None, None),
+            ("a.`b`", "struct", 4, 0, 0, None, None, None, None),
+            ("line", "array", 4, 0, 0, None, None, None, None),
+            ("n", "bigint", 3, 0, 0, 2, 2.0**53, 2.0**53, 2.0**53),
+            ("none", "string", 5, 0, 0, 0, None, None, None),
+            ("s", "string", 0, 0, 1, 3, None, None, None),
+            ("x", "double", 0, 1, 0, 4, 0.0, 3.0, 1.0),
+        ],
+    )
+    stored = run.read("lines").collect()
+    assert [row.line_ for row in stored if row.line_] == [["1.50", "a", None, '{"b":"🎷"}']]
+    assert [row["a.`b`"] for row in stored if row["a.`b`"]] == [{"k": "[2]", "K": None}]
+    assert [row.line for row in stored if row.outcome == "quarantined"] == ["broken"]
+
+
+def test_given_fields_quarantine_the_lines_that_do_not_fit(spark, tmp_path):
+    lines = ['{"ts":1e308,"other":1}', '{"ts":1.5e308}', '{"ts":"x"}']
+    run = load_and_profile(spark, tmp_path, lines, {"ts": "double"})
+    profile = run.read("profile").select("column_name", "n_rows", "mean_value")
+    assert_same_rows(profile, [("ts", 2, 1.25e308)])
+    assert rows_of(json_lines.quarantined_lines(run.read("lines"))) == [(lines[2],)]
+
+
+@pytest.mark.parametrize("lines", [[], ["{}", "broken"]])
+def test_an_export_without_keys_has_no_profile(spark, tmp_path, lines):
+    assert load_and_profile(spark, tmp_path, lines).read("profile").isEmpty()

@@ -188,7 +188,7 @@ def test_empty_folds_are_left_out_of_the_mean(spark, caplog):
 
 def test_grid_search_prefers_the_better_and_then_the_smaller_setting(planted):
     train, test = planted
-    grid = Grid("logistic", classifiers.logistic, "l2_penalty", (1000.0, 0.01, 0.0))
+    grid = Grid("logistic", classifiers.logistic, {"l2_penalty": (1000.0, 0.01, 0.0)})
     tuning = grid_search(train, [grid], folds=2)
     report = {row.setting: row for row in tuning.report.collect()}
     assert report[0.0].cv_f1 == report[0.01].cv_f1 > report[1000.0].cv_f1

@@ -28,6 +28,7 @@ STATEMENTS = [
     (profiling.numeric_totals, profiling.NUMERIC_TOTALS_SQL),
     (profiling.category_cube, profiling.CATEGORY_CUBE_SQL),
     (cleaning.audit_and_clean_log, cleaning.LOG_AUDIT_SQL),
+    (cleaning.recover_missing_user_ids, cleaning.RECOVERED_USER_IDS_SQL),
     (cleaning.validate_log, cleaning.INVALID_EVENTS_SQL),
     (cleaning.anonymous_events, cleaning.ANONYMOUS_EVENTS_SQL),
     (cleaning.drop_incomplete, cleaning.COMPLETE_EVENTS_SQL),
@@ -47,6 +48,7 @@ STATEMENTS = [
     (features.split_users, features.USER_SPLIT_SQL),
     (features.scale_features, features.SCALED_FEATURES_SQL),
     (journeys.user_timelines, journeys.USER_TIMELINES_SQL),
+    (journeys.look_up_accounts, journeys.ACCOUNT_HISTORIES_SQL),
     (journeys.cancellation_periods, journeys.CANCELLATION_PERIODS_SQL),
     (journeys.avg_plays_per_period, journeys.AVG_PLAYS_PER_PERIOD_SQL),
     (journeys.periods_on_other_log, journeys.VIEWS_BETWEEN_PURCHASES_SQL),
@@ -70,6 +72,7 @@ STATEMENTS = [
     (evaluation.lift_by_decile, evaluation.LIFT_BY_DECILE_SQL),
     (updates.merge_batches_into_log, updates.MERGED_LOG_SQL),
     (updates.upsert_user_features, updates.UPDATED_USER_TABLE_SQL),
+    (updates.feature_drift, updates.FEATURE_DRIFT_SQL),
     (updates.upsert_latest_scores, updates.LATEST_SCORES_SQL),
     (streams.stream_user_features, streams.USER_FEATURES_WITH_GENDER_SQL),
     (streams.stream_hourly_activity, streams.HOURLY_ACTIVITY_SQL),
