@@ -85,12 +85,13 @@ def mix_sources(
 
 
 def _plan(docs: DataFrame, schedules: DataFrame, budget: Budget, size: Column | None) -> DataFrame:
+    content_without_id = F.when(F.col("doc_id").isNull(), F.struct("*").cast("string"))
     # As a struct, a null source equals itself in joins.
     rows = docs.select(
         F.struct("*").alias("row"),
         F.struct("source").alias("source"),
         F.zeroifnull(word_count() if size is None else size).cast("long").alias("size"),
-        F.xxhash64("doc_id", F.lit(budget.seed)).alias("draw"),
+        F.xxhash64("doc_id", content_without_id, F.lit(budget.seed)).alias("draw"),
     )
     sources = _targets(rows, schedules, budget)
     queued = with_total_before(rows, "source", ["draw", "size"], "size", "before", sources)
@@ -109,7 +110,8 @@ def _targets(rows: DataFrame, schedules: DataFrame, budget: Budget) -> DataFrame
     """Per source: its size, its ``weights``, the ``areas`` up to each of them, and its target."""
     given = F.transform("weights", lambda weight: F.greatest(weight.cast("double"), F.lit(0.0)))
     given = F.when(F.size(given) == 1, F.concat(given, given)).when(F.size(given) > 1, given)
-    curves = schedules.groupBy(F.struct("source").alias("source")).agg(F.max(given).alias("weights"))
+    by_source = schedules.groupBy(F.struct("source").alias("source"))
+    curves = by_source.agg(F.max(given).alias("weights"))
     weights, steps = F.col("weights"), F.size("weights") - 1
 
     def area_up_to(weight: Column, knot: Column) -> Column:

@@ -34,7 +34,8 @@ def assert_meets_targets(plan, texts_and_sources):
         sizes[source] += len(split_words(text))
     targets = plain_targets(sizes)
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert len(row.positions) <= 2 and all(0 <= at <= 1 for at in row.positions)
         taken[row.source] += row.size * len(row.positions)
         largest[row.source] = max(largest[row.source], row.size)
@@ -43,9 +44,10 @@ def assert_meets_targets(plan, texts_and_sources):
 
 
 def test_odd_rows_meet_the_targets_under_any_partitioning(spark):
-    sources = ["hot", "hot", "hot", None, "", "Z", "￿", "🎷"]
+    sources = ["hot", "hot", "hot", None, "", "Z", "\uffff", "🎷"]
     rows = [(n, prose(n, 1 + n % 30), "en", sources[n % 8]) for n in range(400)]
-    rows += [(None, text, None, "odd") for text in ODD_TEXTS] + rows[:9] + [(1000, "", "en", "bare")]
+    rows += [(None, text, None, "odd") for text in ODD_TEXTS]
+    rows += [*rows[:9], (1000, "", "en", "bare")]
     docs = with_clashing_columns(documents(spark, rows))
     plan = plan_mix(docs, ramp_schedules(docs, (3, 1, 2))).collect()
     assert_meets_targets(plan, [(text, source) for _, text, _, source in rows])
@@ -55,7 +57,8 @@ def test_odd_rows_meet_the_targets_under_any_partitioning(spark):
 
 
 def test_the_sequence_follows_the_schedules(spark):
-    weights = {"fading": [4, 0], "steady": [1], "late": [None, -1, 3, 1], "unknown": [], "other": [9]}
+    weights = {"fading": [4, 0], "steady": [1], "late": [None, -1, 3, 1]}
+    weights |= {"unknown": [], "other": [9]}
     names = ["fading", "steady", "late", "unknown", "unlisted"]
     docs = documents(spark, [(n, "four words of text", "en", names[n % 5]) for n in range(2500)])
     sequence = mix_sources(docs, schedules_of(spark, weights), Budget(share=0.7)).collect()
