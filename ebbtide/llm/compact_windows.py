@@ -36,7 +36,11 @@ class Windows(NamedTuple):
 def compact_windows(
     shingles: np.ndarray, offsets: np.ndarray, ends: np.ndarray, span: int, n_hashes: int
 ) -> Windows:
-    """The windows of all passages of ``span`` shingles; text t is ``offsets[t]`` up to ``ends[t]``."""
+    """The windows of all passages of ``span`` shingles.
+
+    Text ``t`` has the shingles from ``offsets[t]`` up to ``ends[t]``. The trees of all texts are
+    descended together, one level at a time.
+    """
     places = np.arange(len(shingles)) - np.repeat(offsets[:-1], np.diff(offsets))
     # The low half of a rank tells its place. Scrambled, it keeps the tree of a monotonous text low.
     tie_breaks = (places.astype(np.uint32) * np.uint32(_SCRAMBLE)).astype(np.uint64)
@@ -52,7 +56,8 @@ def compact_windows(
             centre = offsets[text] + minima.astype(np.uint32) * np.uint32(_UNSCRAMBLE)
             first, stop = np.maximum(low, centre - span + 1), np.minimum(centre, high - span) + 1
             levels.append([hashes[centre].view(np.int64), text, centre, first, stop])
-            text, low, high = text.repeat(2), _interleave(low, centre + 1), _interleave(centre, high)
+            text = text.repeat(2)
+            low, high = _interleave(low, centre + 1), _interleave(centre, high)
     return Windows(*map(np.concatenate, zip(*levels)))
 
 

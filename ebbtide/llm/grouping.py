@@ -31,6 +31,16 @@ def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.alias("doc").join(ids.alias("id"), F.col("doc.doc_id") == F.col("id.doc_id"), how)
 
 
+def draw_at_most(rows: DataFrame, limit: int, *key: str) -> DataFrame:
+    """The ``limit`` rows whose distinct keys hash lowest, or all if there are fewer.
+
+    A filter that lets about twice as many pass comes first, so the last task never sees more.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*key), 1)
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(draw <= share * 2.0**63).orderBy(draw, *key).limit(limit)
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the documents that have both."""
     return docs.select(F.col("doc_id").cast("long"), "text").dropna()

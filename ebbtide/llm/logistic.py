@@ -13,7 +13,8 @@ def fit_logistic(inputs: np.ndarray, outcomes: np.ndarray, penalty: float) -> np
 
     def loss(weights: np.ndarray) -> float:
         margins = inputs @ weights
-        return (np.logaddexp(0, margins) - outcomes * margins).sum() + penalty * weights @ weights / 2
+        surprise = np.logaddexp(0, margins) - outcomes * margins
+        return surprise.sum() + penalty * weights @ weights / 2
 
     weights = np.zeros(inputs.shape[1])
     while True:

@@ -11,11 +11,12 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.llm.grouping import with_total_before
+from ebbtide.llm.grouping import draw_at_most, with_total_before
 from ebbtide.llm.logistic import fit_logistic
 from ebbtide.llm.quality_rules import as_bytes, text_counts
 from ebbtide.llm.words import Words, byte_class, map_texts
@@ -83,7 +84,8 @@ def measure_traits(docs: DataFrame) -> DataFrame:
     any other, and other columns are ignored.
     """
     schema = ", ".join(["doc_id long", *(f"{trait} float" for trait in TRAITS)])
-    return stored_copy(map_texts(docs.select(F.col("doc_id").cast("long"), "text"), _traits, schema))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return stored_copy(map_texts(texts, _traits, schema))
 
 
 def preferences_from_labels(labels: DataFrame, rivals: int = 4) -> DataFrame:
@@ -92,8 +94,8 @@ def preferences_from_labels(labels: DataFrame, rivals: int = 4) -> DataFrame:
     Both classes are numbered in hash order, and rivals are taken in turn, so all are used equally
     often. Null labels and ids are left out; with one class only there are no pairs.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").dropna().distinct()
-    known = known.withColumns({"draw": F.xxhash64("doc_id"), "one": F.lit(1)})
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").dropna()
+    known = known.distinct().withColumns({"draw": F.xxhash64("doc_id"), "one": F.lit(1)})
     seated = stored_copy(with_total_before(known, "quality", ["draw", "doc_id"], "one", "seat"))
     losers = seated.where("quality = 0").select(F.col("doc_id").alias("loser"), "seat")
     n_losers = max(losers.count(), 1)
@@ -109,10 +111,11 @@ def fit_ranker(
 ) -> QualityRanker:
     """Fit the weights on at most ``max_pairs`` preferences, drawn by a hash of their ids.
 
-    Pairs that name an unknown document are left out. Without pairs all strengths are 0.
+    A repeated pair counts once, and one that names an unknown document not at all. Without pairs
+    all strengths are 0.
     """
-    pairs = preferences.select("winner", "loser")
-    pairs = pairs.orderBy(F.xxhash64("winner", "loser"), "winner", "loser").limit(max_pairs)
+    pairs = preferences.select("winner", "loser").distinct()
+    pairs = draw_at_most(pairs, max_pairs, "winner", "loser")
     for side in ("winner", "loser"):
         measured = traits.select(F.col("doc_id").alias(side), F.array(*TRAITS).alias(f"of_{side}"))
         pairs = measured.join(F.broadcast(pairs), side).dropDuplicates(["winner", "loser"])
@@ -120,7 +123,7 @@ def fit_ranker(
     if not len(table):
         return QualityRanker(np.zeros(len(TRAITS)), np.ones(len(TRAITS)), np.zeros(len(TRAITS)))
 
-    sides = [table[name].combine_chunks().flatten().to_numpy() for name in ("of_winner", "of_loser")]
+    sides = [pc.list_flatten(table[name]).to_numpy() for name in ("of_winner", "of_loser")]
     sides = np.array(sides, np.float64).reshape(2, len(table), len(TRAITS))
     means, spreads = sides.mean(axis=(0, 1)), np.maximum(sides.std(axis=(0, 1)), 0.05)
     winners, losers = np.clip((sides - means) / spreads, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)

@@ -86,7 +86,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("quality").isin(0, 1))
     (poor_share,) = labels.agg(F.zeroifnull(F.avg(1 - F.col("quality")))).first()
     traits = measure_traits(_documents(spark, data_dir))
-    scores = fit_ranker(traits, preferences_from_labels(labels)).score(traits, poor_share, GOOD_FROM)
+    ranker = fit_ranker(traits, preferences_from_labels(labels))
+    scores = ranker.score(traits, poor_share, GOOD_FROM)
     predicted = F.col("kept").cast("int").alias("predicted")
     return scores.select("doc_id", held_out, "score", predicted, "strength")
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.block_max import BlockMaxIndex
+from ebbtide.llm.grouping import draw_at_most
 from ebbtide.llm.logistic import fit_logistic, sigmoid
 from ebbtide.llm.words import ALPHANUMERIC, Words, map_texts, offsets_of
 from ebbtide.sources.storage import stored_copy
@@ -137,13 +138,9 @@ def fit_toxicity(
     Equal texts are one example, which is toxic if any of their labels says so. With one label
     only, all texts get the same score near it; with no examples at all, they get 0.5.
     """
-    drawn = (
-        labels.where(F.col("toxic").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(vote.max_examples)
-    )
+    marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
+    marked = marked.agg(F.max("toxic").cast("int").alias("toxic"))
+    drawn = draw_at_most(marked, vote.max_examples, "doc_id")
     examples = stored_copy(
         _texts(docs)
         .join(F.broadcast(drawn), "doc_id")

@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "one",
     "Two Words",
     "a b c",
-    "no break space\x1c\x85 Ünï 🎷 İ K",
+    "no\u00a0break\u2003space\x1c\x85 Ünï 🎷 \u0130 \u212a",
     "nul\x00byte\n\nnul\x00byte\n \n \nnul\x00byte\r\n",
     "same " * 300,
 ]

@@ -63,7 +63,8 @@ def test_weighted_shingles_decide(spark, request, route):
 
     def similarity(item, text):
         weights = {each: log1p(len(items) / holders[each]) for each in runs(item.split(), 5)}
-        return sum(weights.get(each, 0) for each in set(runs(text.split(), 5))) / sum(weights.values())
+        held = weights.keys() & runs(text.split(), 5)
+        return sum(map(weights.get, held)) / sum(weights.values())
 
     assert_same_rows(
         find_leaks(documents(spark, texts), benchmark_of(spark, enumerate(items))),

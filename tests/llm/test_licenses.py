@@ -82,7 +82,8 @@ def test_every_rule_finds_its_own_plainest_form(spark):
 
     docs = documents(spark, [plainest(rule.pattern) for rule in RULES])
     found = scan_licenses(docs, rules=[], base_rules=RULES).select("doc_id", "base_labels")
-    assert [RULES[n] for n, labels in rows_of(found) if RULES[n].label not in labels.split(",")] == []
+    for number, labels in rows_of(found):
+        assert RULES[number].label in labels.split(","), RULES[number]
 
 
 def test_on_the_tables(spark, medium_dir):

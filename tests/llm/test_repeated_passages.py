@@ -76,7 +76,8 @@ def test_verbatim_and_edited_passages_get_their_exact_bounds(spark):
 
 def test_a_passage_whose_parts_all_occur_earlier_and_a_hot_one(spark, as_if_huge):
     patchwork, hot = prose(1, 60), prose(2, 55)
-    texts = [f"{' '.join(run)} {prose(n, 60)}" for n, run in enumerate(corpus.runs(patchwork.split(), 5), 10)]
+    parts = map(" ".join, corpus.runs(patchwork.split(), 5))
+    texts = [f"{part} {prose(n, 60)}" for n, part in enumerate(parts, 10)]
     random.Random(1).shuffle(texts)
     texts += [patchwork, f"again {patchwork}", *ODD_TEXTS, *ODD_TEXTS, *[prose(3, 220_000)] * 2]
     texts += [f"{prose(n, n % 7)} {hot} {prose(n + 1000, 20)}" for n in range(100, 400)]

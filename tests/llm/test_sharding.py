@@ -44,7 +44,8 @@ def test_the_widest_dimension_is_split_until_leaves_reach_the_target(spark, tmp_
 
 
 def test_fewer_rows_than_shards(spark):
-    assert_balanced_and_gapless(assign_shards(documents(spark, [None, "x" * 10**6]), 4).collect(), 4)
+    docs = documents(spark, [None, "x" * 10**6])
+    assert_balanced_and_gapless(assign_shards(docs, 4).collect(), 4)
     assert rows_of(assign_shards(documents(spark, []), 4)) == []
     with pytest.raises(ValueError):
         assign_shards(documents(spark, []), 0)

@@ -23,7 +23,8 @@ def labels_of(spark, rows):
 def test_the_index_returns_exactly_the_nearest_rows(k):
     draw = np.random.default_rng(1)
     # Weights in eighths make exact sums, and so many ties.
-    matrix, queries = (draw.integers(1, 9, (n, 30)) * (draw.random((n, 30)) < 0.1) / 8 for n in (700, 60))
+    vectors = draw.integers(1, 9, (760, 30)) * (draw.random((760, 30)) < 0.1) / 8
+    matrix, queries = vectors[:700], vectors[700:]
     rows, terms = matrix.nonzero()
     index = BlockMaxIndex.build(rows, terms, matrix[rows, terms], 30, block_size=8)
     for query in queries:
@@ -74,8 +75,8 @@ def test_with_nothing_to_tell_apart_all_texts_score_alike(spark, label, low, hig
 
 
 def test_held_out_accuracy_on_the_tables(spark, large_dir):
-    scores = toxicity_scores(spark, large_dir).join(read_table(spark, large_dir, "labels"), "doc_id")
-    rows = scores.collect()
+    labels = read_table(spark, large_dir, "labels")
+    rows = toxicity_scores(spark, large_dir).join(labels, "doc_id").collect()
     held_out = {row.doc_id for row in rows if zlib.crc32(str(row.doc_id).encode()) % 5 == 0}
     assert held_out == {row.doc_id for row in rows if row.held_out}
     assert held_out.isdisjoint(each.example for row in rows for each in row.evidence)
