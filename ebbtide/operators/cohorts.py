@@ -18,7 +18,7 @@ from ebbtide.operators.reshaping import aggregate_rows
 from ebbtide.operators.skew import find_hot_keys, look_up
 from ebbtide.operators.users import user_event_counts
 from ebbtide.schema import FEATURES, PAGES, Pages
-from ebbtide.sources.storage import materialize
+from ebbtide.sources.storage import materialize, stored_copy
 
 
 def cohort_means(
@@ -64,10 +64,9 @@ def action_rates(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
     both_cohorts = users.groupBy("label").agg(
         F.sum("n_days").alias("n_days"), F.sum("n_plays").alias("n_plays")
     )
+    user_pages = stored_copy(events.groupBy("user_id", "page").count())
     visits = (
-        events.groupBy("user_id", "page")
-        .count()
-        .join(users.select("user_id", "label"), "user_id")
+        look_up(user_pages, users, "user_id", find_hot_keys(user_pages, "user_id"))
         .groupBy("label", "page")
         .agg(F.sum("count").alias("n_events"), F.count("*").alias("n_users"))
     )

@@ -13,9 +13,11 @@ from ebbtide.functions.clock import midnight_ms, monday, weekday
 from ebbtide.functions.conditions import ever
 from ebbtide.operators.cleaning import drop_anonymous, timed_events
 from ebbtide.operators.encoding import CategoryIndex
+from ebbtide.operators.skew import find_hot_keys, look_up
 from ebbtide.operators.tallies import session_tallies, user_tallies, with_behaviour
 from ebbtide.operators.users import churned_users
 from ebbtide.schema import FEATURES, PAGES, Pages
+from ebbtide.sources.storage import stored_copy
 
 
 def user_features(log: DataFrame, pages: Pages = PAGES, fill: bool = True) -> DataFrame:
@@ -96,11 +98,14 @@ def session_summary(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
 def user_page_counts(log: DataFrame) -> DataFrame:
     """Events and sessions per user and page, and the page's share of that user's events."""
     per_session = drop_anonymous(log).groupBy("user_id", "page", "session_id").count()
-    per_page = per_session.groupBy("user_id", "page").agg(
-        F.sum("count").alias("n_events"), F.count("*").alias("n_sessions")
+    per_page = stored_copy(
+        per_session.groupBy("user_id", "page").agg(
+            F.sum("count").alias("n_events"), F.count("*").alias("n_sessions")
+        )
     )
-    all_events = F.sum("n_events").over(Window.partitionBy("user_id"))
-    return per_page.withColumn("share", F.col("n_events") / all_events)
+    totals = per_page.groupBy("user_id").agg(F.sum("n_events").alias("n_all"))
+    with_totals = look_up(per_page, totals, "user_id", find_hot_keys(per_page, "user_id"))
+    return with_totals.withColumn("share", F.col("n_events") / F.col("n_all")).drop("n_all")
 
 
 def weekly_user_snapshots(log: DataFrame, weeks: int = 4, pages: Pages = PAGES) -> DataFrame:

@@ -1,6 +1,5 @@
 """A stored log that holds every event once, under its event date, however often it is delivered."""
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +7,20 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.clock import utc_date
 from ebbtide.operators.ordering import first_per_group
+from ebbtide.operators.skew import sieve
 from ebbtide.schema import LOG_SCHEMA
-from ebbtide.sources.storage import list_folder
+from ebbtide.sources.ledger import Ledger
+from ebbtide.sources.storage import Output
+from ebbtide.sources.tables import small_table
 
 
 @dataclass(frozen=True)
 class EventStore:
-    """A Parquet folder partitioned by ``event_date``, to which events are only ever added.
+    """A ledger of Parquet files partitioned by ``event_date``, to which events are only added.
 
-    A merge adds just the ids that the folder lacks. Repeating one, also one that stopped halfway,
-    therefore ends with the same table. One job may write to a folder at a time.
+    A merge adds just the ids that the store lacks, and readers see all of it or none. Repeating
+    one, also one that stopped halfway, therefore ends with the same table. One job may write to a
+    folder at a time.
     """
 
     spark: SparkSession
@@ -26,8 +29,7 @@ class EventStore:
 
     def read(self) -> DataFrame:
         """The stored events, with the date of the delivery that first brought each of them."""
-        columns = f"{self.schema}, first_batch_date date, event_date date"
-        return self.spark.read.schema(columns).parquet(self.folder)
+        return self._events_in(self._ledger())
 
     def load_history(self, log: DataFrame) -> None:
         """Add a log from before the deliveries began; its rows get no ``first_batch_date``."""
@@ -35,21 +37,22 @@ class EventStore:
 
     def merge(self, deliveries: DataFrame) -> None:
         """Add one or more deliveries. A stored event stays; otherwise the earliest copy wins."""
+        ledger = self._ledger()
+        stored = self._events_in(ledger)
         arrivals = first_per_group(deliveries, ["event_id"], ["batch_date"], 1, "_copy")
-        if list_folder(self.spark, self.folder):
+        if ledger.segments:
             # Ids are given on arrival, so their range lets Parquet skip most of the old log.
             lowest, highest = deliveries.agg(F.min("event_id"), F.max("event_id")).first()
-            stored = self.read().where(F.col("event_id").between(F.lit(lowest), F.lit(highest)))
-            arrivals = arrivals.join(stored.select("event_id"), "event_id", "left_anti")
-        (
-            arrivals.drop("_copy")
-            .withColumnRenamed("batch_date", "first_batch_date")
-            .withColumn("event_date", utc_date())
-            # Few files per date, while a busy date is still written by many tasks.
-            .hint("rebalance", "event_date")
-            .sortWithinPartitions("event_date", "event_id")
-            # Under the default attempt id, this commit would adopt files left by a killed merge.
-            .write.option("mapreduce.job.application.attempt.id", time.time_ns() % 2**31)
-            .partitionBy("event_date")
-            .parquet(self.folder, mode="append")
-        )
+            nearby = stored.where(F.col("event_id").between(F.lit(lowest), F.lit(highest)))
+            arrivals = arrivals.join(sieve(nearby, deliveries, "event_id"), "event_id", "left_anti")
+        dates = {"first_batch_date": F.col("batch_date"), "event_date": utc_date()}
+        with Output(self.spark, self.folder).new_run() as run:
+            ledger.add(run, arrivals.withColumns(dates).select(stored.columns))
+
+    def _ledger(self) -> Ledger:
+        last_merge = Output(self.spark, self.folder).latest()
+        return Ledger.after(last_merge, "events", ["event_id"], partition_by=["event_date"])
+
+    def _events_in(self, ledger: Ledger) -> DataFrame:
+        columns = f"{self.schema}, first_batch_date date, event_date date"
+        return ledger.read(like=small_table(self.spark, [], columns))
