@@ -26,6 +26,10 @@ from ebbtide.sources.storage import stored_copy
 
 # Besides each word, its first so many letters are terms, so that inflected forms count together.
 STEM_LENGTHS = (4, 5)
+# A stem that recurs, at least once in so many words, is a further term. Harmless words can share
+# a stem with insults, but seldom pile up.
+RECURRENCE_WORDS = 200
+_STEM, _RECURRING_STEM = "*", "*+"
 # The weight of one imagined vote for each label. It keeps far neighbours from deciding.
 PRIOR_VOTE = 0.25
 # The pooled term weighs as if each word of the text were a term of its own with this weight.
@@ -69,6 +73,8 @@ class Vocabulary:
         pooled = np.flatnonzero(words.counts()) * width + len(self.terms)
         cells, counts = np.unique(np.concatenate([*cells, pooled]), return_counts=True)
         rows, terms = np.divmod(cells, width)
+        present = _is_present(self.terms, terms, counts, words.counts()[rows])
+        rows, terms, counts = rows[present], terms[present], counts[present]
         is_pooled = terms == len(self.terms)
         frequency = np.where(is_pooled, np.sqrt(words.counts()[rows]), 1 + np.log(counts))
         weights = frequency * np.append(self.idf, POOLED_WORD_WEIGHT)[terms]
@@ -168,27 +174,35 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _term_forms(words: Words) -> list[pa.Array]:
-    """For each distinct word: itself in lower case, then each of its stems or null."""
-    whole = pc.utf8_lower(words.vocabulary.cast(pa.string()))
-    stems = (
-        pc.if_else(
-            pc.greater(pc.utf8_length(whole), length),
-            pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, length), "*", ""),
-            None,
-        )
-        for length in STEM_LENGTHS
-    )
-    return [whole, *stems]
+    """For each distinct word: itself in lower case, then each of its stem terms or null."""
+    forms = [whole := pc.utf8_lower(words.vocabulary.cast(pa.string()))]
+    for length in STEM_LENGTHS:
+        is_longer = pc.greater(pc.utf8_length(whole), length)
+        stems = pc.if_else(is_longer, pc.utf8_slice_codeunits(whole, 0, length), None)
+        forms += [pc.binary_join_element_wise(stems, end, "") for end in (_STEM, _RECURRING_STEM)]
+    return forms
+
+
+def _is_present(
+    spellings: pa.Array, terms: np.ndarray, counts: np.ndarray, n_words: np.ndarray
+) -> np.ndarray:
+    """Any count of a term makes it present in a text, except that a recurring stem must recur."""
+    must_recur = pc.ends_with(spellings, _RECURRING_STEM).to_numpy(zero_copy_only=False)
+    recurs = (counts > 1) & (counts * RECURRENCE_WORDS >= n_words)
+    return recurs | ~np.append(must_recur, False)[terms]
 
 
 def _count_terms(examples: pa.RecordBatch) -> dict:
     """In how many clean and toxic examples of a slice each term occurs."""
     words, labels = Words.split(examples["text"], ALPHANUMERIC), examples["toxic"].to_numpy()
-    forms = pa.concat_arrays(_term_forms(words)).dictionary_encode()
+    by_form = _term_forms(words)
+    forms = pa.concat_arrays(by_form).dictionary_encode()
     codes = forms.indices.fill_null(-1).to_numpy().astype(np.int64)
-    codes = codes.reshape(1 + len(STEM_LENGTHS), len(words.vocabulary))[:, words.ids]
-    present = pc.unique((codes * len(labels) + words.owners())[codes >= 0]).to_numpy()
-    terms, rows = np.divmod(present, len(labels))
+    codes = codes.reshape(len(by_form), len(words.vocabulary))[:, words.ids]
+    cells, times = np.unique((codes * len(labels) + words.owners())[codes >= 0], return_counts=True)
+    terms, rows = np.divmod(cells, len(labels))
+    present = _is_present(forms.dictionary, terms, times, words.counts()[rows])
+    terms, rows = terms[present], rows[present]
     counts = np.bincount(2 * terms + labels[rows], minlength=2 * len(forms.dictionary))
     return {"term": forms.dictionary, "clean": counts[::2], "toxic": counts[1::2]}
 
@@ -196,7 +210,10 @@ def _count_terms(examples: pa.RecordBatch) -> dict:
 def _telling_terms(
     examples: DataFrame, n_clean: int, n_toxic: int, vote: NeighbourVote
 ) -> Vocabulary:
-    """The terms that pass a likelihood-ratio test, allowing for the number of terms tried."""
+    """The terms that pass a likelihood-ratio test, allowing for the number of terms tried.
+
+    As in control of the false discovery rate, each term that passes the strict bar lowers it.
+    """
     counts = stored_copy(
         map_texts(examples, _count_terms, "term string, clean long, toxic long")
         .groupBy("term")
@@ -212,12 +229,10 @@ def _telling_terms(
     gain = likelihood(clean, toxic) + likelihood(clean_without, toxic_without)
     gain -= likelihood(clean + clean_without, toxic + toxic_without)
     odds_ratio = (toxic + 0.5) * (clean_without + 0.5) / (clean + 0.5) / (toxic_without + 0.5)
-    chosen = (
-        counts.where(gain > log(counts.count() + 1))
-        .where(F.abs(F.log(odds_ratio)) >= log(vote.min_odds_ratio))
-        .orderBy(gain.desc(), "term")
-        .take(vote.max_terms)
-    )
+    strong = counts.where(F.abs(F.log(odds_ratio)) >= log(vote.min_odds_ratio))
+    bar = log(counts.count() + 1)
+    bar -= log(max(strong.where(gain > bar).count(), 1))
+    chosen = strong.where(gain > bar).orderBy(gain.desc(), "term").take(vote.max_terms)
     holders = np.array([row.clean + row.toxic for row in chosen])
     idf = 1 + np.log((1 + n_clean + n_toxic) / (1 + holders))
     return Vocabulary(pa.array([row.term for row in chosen], pa.string()), idf)
