@@ -93,3 +93,19 @@ def test_on_the_tables(spark, medium_dir):
     leaks = benchmark_leaks(spark, medium_dir)
     assert expected and not re.search("Python|Arrow|Pandas", physical_plan(leaks))
     assert_same_rows(leaks.where("similarity = 1").select("doc_id", "item_id"), expected)
+
+
+def test_recall_of_edited_copies_against_brute_force(spark):
+    draw, texts, expected = random.Random(1), [], set()
+    items = [prose(n, 14 + n % 60).split() for n in range(120)]
+    for doc_id in range(2400):
+        item_id, words = doc_id % 120, list(items[doc_id % 120])
+        for place in draw.sample(range(len(words)), draw.randint(1, 2)):
+            words[place : place + draw.randint(0, 1)] = ["edit"] * draw.randint(0, 1)
+        texts.append(f"{prose(1000 + doc_id, doc_id % 50)} {' '.join(words)} {prose(999, 20)}")
+        shingles = set(runs(items[item_id], 5))
+        if 0.8 <= len(shingles.intersection(runs(words, 5))) / len(shingles) < 1:
+            expected.add((doc_id, item_id))
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
+    found = rows_of(find_leaks(documents(spark, texts), benchmark).select("doc_id", "item_id"))
+    assert len(expected.intersection(found)) / len(expected) >= 0.95

@@ -99,3 +99,10 @@ def test_cutting_leaves_everything_else_as_it_is(spark):
 def test_on_the_tables(spark, medium_dir):
     texts = sql_rows(medium_dir, "SELECT doc_id, text FROM documents")
     assert_complete_and_sound(repeated_passages(spark, medium_dir), texts)
+
+
+def test_recall_of_passages_that_have_no_verbatim_run_of_full_length(spark):
+    draw, sources = random.Random(1), [prose(n, 200) for n in range(300)]
+    quotes = [edited(" ".join(text.split()[50:110]), draw.randrange(11, 49)) for text in sources]
+    found = rows_of(find_repeats(documents(spark, sources + quotes))["doc_id", "source_doc_id"])
+    assert set(found) <= {(300 + n, n) for n in range(300)} and len(found) >= 0.98 * 300
