@@ -16,7 +16,7 @@ from ebbtide.models.backtest import backtest_weekly
 from ebbtide.models.classifiers import CLASSIFIERS
 from ebbtide.models.validation import WIDE_GRIDS, Grid
 from ebbtide.operators.evaluation import METRICS, named_metrics, require_known_metrics
-from ebbtide.operators.journeys import account_histories
+from ebbtide.operators.journeys import account_histories, user_timeline
 from ebbtide.plans import preparation, scoring
 from ebbtide.plans.event_store import EventStore
 from ebbtide.plans.study import assess_classifier, run_forest, run_study
@@ -67,6 +67,11 @@ def repair(spark: SparkSession, log: str, output: str, minutes: float = 30.0) ->
     _show(run.read("matches").groupBy("outcome").count())
 
 
+def timeline(spark: SparkSession, log: str, user_id: str, first: int = 10) -> None:
+    """Show the --first events of one user."""
+    user_timeline(spark.read.parquet(log), user_id, first).show(first, truncate=40)
+
+
 def accounts(spark: SparkSession, log: str, ids: str, output: str = "") -> None:
     """Show the histories of the accounts with these comma-separated ids, or write them whole."""
     _deliver(account_histories(spark.read.parquet(log), ids.split(",")), output)
@@ -215,6 +220,7 @@ COMMANDS = (
     user_table,
     clean,
     repair,
+    timeline,
     accounts,
     validate,
     sample,

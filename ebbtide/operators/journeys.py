@@ -34,6 +34,11 @@ def user_timelines(log: DataFrame, n: int = 10, pages: Pages = PAGES) -> DataFra
     return first.select("user_id", "position", *_TIMELINE_COLUMNS)
 
 
+def user_timeline(log: DataFrame, user_id: str, n: int = 10, pages: Pages = PAGES) -> DataFrame:
+    """The first ``n`` rows of one user, in order, to see how their history begins."""
+    return user_timelines(log.where(F.col("user_id") == user_id), n, pages).orderBy("position")
+
+
 def account_histories(log: DataFrame, user_ids: Sequence[str], pages: Pages = PAGES) -> DataFrame:
     """The whole timelines of the named accounts, in order. The ids are pushed down to the scan."""
     rows = _timeline_rows(log.where(F.col("user_id").isin(list(user_ids))), pages)

@@ -31,8 +31,8 @@ def reach_probabilities(
 
     ``p_reach`` is the solution of ``p = p_next + Q p``, where Q holds the chances of moving between
     the other pages. Every session ends, so there is exactly one. The pages are dealt into blocks
-    of about ``moves_per_block`` distinct moves. In a round, a task solves each block completely,
-    given the last round's values for pages outside it. Rounds thus count the changes of block in
+    of about ``moves_per_block`` distinct moves. In a pass, a task solves each block completely,
+    given the last pass's values for pages outside it. Passes thus count the changes of block in
     a session, not its steps. Pages without a path to the target stay at exactly 0.
     """
     transitions = stored_copy(transitions)

@@ -12,17 +12,23 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 4096
 SIEVE_SLOTS = 1 << 22
 
+# Rows are counted at a rate that shows so many of a key that is just hot.
+_SIGHTINGS = 400
+
 
 def find_hot_keys(df: DataFrame, *key: str, weight: str | None = None) -> Column | None:
     """A test for the keys with more than ``spark.ebbtide.hotKeyRows`` rows; None if none has.
 
-    This costs one pass over the key columns. Where ``df`` holds counts instead of the rows
-    themselves, ``weight`` names them. Only the largest ``MAX_HOT_KEYS`` are singled out, so any
-    other key holds less than that fraction of the rows. Keys are compared by hash, which covers
+    This costs one pass over the key columns, of whose rows only a small share is shuffled, so a key
+    within a tenth of the limit may fall on either side. Where ``df`` holds counts instead of the
+    rows themselves, ``weight`` names them. Only the largest ``MAX_HOT_KEYS`` are singled out, so
+    any other key holds less than that fraction of the rows. Keys are compared by hash, which covers
     null and bounds what is collected. The test picks a route for a row, never its result, so a
-    collision does no harm.
+    collision or a miss does no harm.
     """
     limit = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if weight is None and limit > _SIGHTINGS:
+        df, limit = df.select(*key).sample(_SIGHTINGS / limit, seed=0), _SIGHTINGS
     key_hash = F.xxhash64(*key)
     largest = (
         df.groupBy(key_hash.alias("key_hash"))

@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.concurrency import concurrently
 from ebbtide.operators.cleaning import drop_anonymous
 from ebbtide.operators.encoding import CategoryIndex
 from ebbtide.operators.features import fill_undefined, with_features
@@ -18,7 +20,7 @@ from ebbtide.operators.tallies import (
 )
 from ebbtide.schema import FEATURES, PAGES, Pages
 from ebbtide.sources.ledger import Ledger
-from ebbtide.sources.storage import Output, Run
+from ebbtide.sources.storage import Output, Run, stored_copy
 from ebbtide.sources.tables import small_table
 
 
@@ -68,10 +70,13 @@ class UserStore:
             genders = CategoryIndex.from_counts(counts)
             tallies = run.write("tallies", accumulate(new_marks, *parts))
             users = fill_undefined(with_features(tallies, genders))
-            run.write("users", users.select("user_id", "label", *FEATURES, "last_batch_date"))
-            run.write("genders", genders.counts)
             dates = [(day,) for day in sorted(applied)]
-            run.write("deliveries", small_table(self.spark, dates, "batch_date date"))
+            tables = {
+                "users": users.select("user_id", "label", *FEATURES, "last_batch_date"),
+                "genders": genders.counts,
+                "deliveries": small_table(self.spark, dates, "batch_date date"),
+            }
+            concurrently(self.spark, [partial(run.write, *table) for table in tables.items()])
 
     def _output(self) -> Output:
         return Output(self.spark, self.folder)
@@ -80,17 +85,17 @@ class UserStore:
 def record_sessions(
     log: DataFrame, previous: Run | None, run: Run, pages: Pages = PAGES
 ) -> tuple[DataFrame, DataFrame]:
-    """Reduce new events, in one scan, to stored ``sessions``; also return the marks that are new.
+    """Reduce new events, in one scan, to stored session tallies; also return the new marks.
 
     The marks are added to the ledger that ``previous`` left.
     """
     # With gender as a key, rather than a minimum of strings, the events need no sorting.
     events = event_tallies(drop_anonymous(log), pages)
-    sessions = run.write("sessions", combine(events, "user_id", "session_id", "gender"))
+    sessions = stored_copy(combine(events, "user_id", "session_id", "gender"))
     ledger = Ledger.after(previous, "marks", ["session_id", "user_id"])
     marks = session_marks(sessions).distinct()
     if previous:
-        marks = run.write("new_marks", unseen_marks(sessions, ledger.read(like=marks)))
+        marks = stored_copy(unseen_marks(sessions, ledger.read(like=marks)))
     ledger.add(run, marks)
     return sessions, marks
 

@@ -4,8 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ebbtide.sources.storage import Run
 from ebbtide.sources.tables import small_table
@@ -53,10 +52,9 @@ class Ledger:
         merged = self._with_segments(rows, self.segments[n_kept:])
         if condense and n_kept < len(sizes):
             merged = condense(merged)
-        written = Observation()
         ordered = merged.orderBy(*self.partition_by, *self.order)
-        run.write(self.name, ordered.observe(written, F.count("*").alias("n")), self.partition_by)
-        segments = [*self.segments[:n_kept], (run.path(self.name), written.get["n"])]
+        n_rows = run.write(self.name, ordered, self.partition_by).count()
+        segments = [*self.segments[:n_kept], (run.path(self.name), n_rows)]
         filled = [segment for segment in segments if segment[1]]
         run.write(f"{self.name}_segments", small_table(run.spark, filled, _SEGMENTS))
 

@@ -14,7 +14,7 @@ from ebbtide.operators.cleaning import timed_events
 from ebbtide.operators.skew import every_salt, find_hot_keys, salt_of
 from ebbtide.schema import PAGES, Pages
 from ebbtide.sources.ledger import Ledger
-from ebbtide.sources.storage import Run
+from ebbtide.sources.storage import Run, stored_copy
 from ebbtide.streaming.change_table import ChangeTable
 from ebbtide.streaming.runtime import publish_with_state
 
@@ -82,7 +82,7 @@ def _remember(batch: DataFrame, previous: Run | None, run: Run, days_around: int
 
     ``is_new`` tells the two apart. Copies of an event share its time, so these dates suffice.
     """
-    arrived = run.write("arrived", batch.distinct().withColumn("day", epoch_day()))
+    arrived = stored_copy(batch.distinct().withColumn("day", epoch_day()))
     # The calendar bounds the number of days.
     touched = [day for (day,) in arrived.select("day").distinct().collect()]
     days = {day + step for day in touched for step in range(-days_around, days_around + 1)}

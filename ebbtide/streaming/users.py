@@ -7,7 +7,6 @@ store could take in at once, and keeps them in ledgers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.models.fitting import predict
@@ -25,7 +24,7 @@ from ebbtide.operators.tallies import (
 from ebbtide.plans.user_store import record_sessions
 from ebbtide.schema import FEATURES, PAGES, Pages
 from ebbtide.sources.ledger import Ledger
-from ebbtide.sources.storage import Output, Run
+from ebbtide.sources.storage import Output, Run, stored_copy
 from ebbtide.sources.tables import small_table
 from ebbtide.streaming.change_table import ChangeTable
 from ebbtide.streaming.runtime import publish_changes, publish_with_state, thin_out
@@ -88,7 +87,7 @@ def _running_tallies(log: DataFrame, pages: Pages) -> DataFrame:
 def _add_to_tallies(log: DataFrame, previous: Run | None, run: Run, pages: Pages) -> DataFrame:
     """Record what the events add to their users' tallies, and return those users' totals."""
     sessions, new_marks = record_sessions(log, previous, run, pages)
-    added = run.write("added", accumulate(new_marks, sessions))
+    added = stored_copy(accumulate(new_marks, sessions))
     ledger = Ledger.after(previous, "tallies", ["user_id"])
     ledger.add(run, added, condense=lambda tallies: combine(tallies, "user_id"))
     earlier = sieve(ledger.read(like=added), added, "user_id").join(added, "user_id", "left_semi")

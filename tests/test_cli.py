@@ -49,3 +49,9 @@ def test_a_classifier_is_assessed_by_the_named_metrics(spark, small_dir, tmp_pat
     cli.main([*command, "auc,log_loss", "--classifier", "naive_bayes"])
     shown = capsys.readouterr().out
     assert "log_loss" in shown and "weighted_f1" not in shown
+
+
+def test_a_timeline_is_shown(spark, small_dir, capsys):
+    cli.main(["timeline", table_path(small_dir, "activity_log"), "9", "--first", "3"])
+    rows = [line.split("|")[1:3] for line in capsys.readouterr().out.splitlines() if "|" in line]
+    assert [[cell.strip() for cell in row] for row in rows[1:]] == [["9", n] for n in "123"]
