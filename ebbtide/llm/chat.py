@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.operators.ordering import OrderedGroups
-from ebbtide.operators.skew import find_hot_keys
+from ebbtide.operators.skew import find_hot_keys, sieve
 from ebbtide.sources.storage import stored_copy
 
 _HASH_LANES = ("hash_a", "hash_b")
+_TURN_ORDER = ("rank", "header", "content")
+_PART = ["conv_id", "part"]
 
 
 @dataclass(frozen=True)
@@ -59,73 +61,85 @@ def format_chats(
 
     Repeated rows count once. Turns are ordered by number, null last, then by role and a hash of
     the text; only their order matters, not their numbers. A null text is empty and a null role
-    is ``unknown_role``. Rows without a ``conv_id`` and other columns are ignored.
+    is ``unknown_role``. Rows without a ``conv_id`` and other columns are ignored. Texts are
+    shuffled once, and twice only in conversations of several parts.
     """
     written = turns.dropna(subset="conv_id").select(
-        "conv_id", "turn", "role", template.header().alias("header"), template.body().alias("body")
+        "conv_id",
+        # As a struct, a turn without a number sorts last and still equals itself.
+        F.struct(F.col("turn").isNull().alias("unnumbered"), "turn").alias("rank"),
+        F.col("role").eqNullSafe(template.trained_role).alias("trained"),
+        template.header().alias("header"),
+        template.body().alias("body"),
     )
     content = F.md5(F.concat(F.length("header"), F.lit(" "), "header", "body"))
     written = written.withColumn("content", F.unhex(content))
-    steps = _rolling_hashes(written)
+    steps = _rolling_hashes(written).withColumn("part", F.floor(F.col("start") / part_chars))
+    parts = stored_copy(_outline(steps.join(_maximal(steps), "conv_id")))
 
-    is_last = F.col("place") == F.col("total_place")
-    maximal = stored_copy(
-        steps.where(is_last)
-        .groupBy(*_HASH_LANES)
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-        .join(steps.where(~is_last).select(*_HASH_LANES).distinct(), list(_HASH_LANES), "anti")
-        .select("conv_id", "n_copies")
-    )
-    # As a struct, a turn without a number still equals itself.
-    identity = F.struct("conv_id", "turn", "content").alias("identity")
-    kept = steps.join(maximal, "conv_id").select(
-        identity, "conv_id", "n_copies", (F.col("chars") - F.col("length")).alias("start")
+    in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "body")))
+    text = F.array_join(F.transform(in_order, lambda turn: F.concat(turn.header, turn.body)), "")
+    # Spark would push a semi-join below the union, where it costs the texts a second shuffle.
+    return (
+        _with_part(written, steps)
+        .join(parts.select(_PART), _PART)
+        .groupBy(_PART)
+        .agg(text.alias("text"))
+        .join(parts, _PART)
+        .select(*_PART, "n_turns", "n_copies", "text", "trained_spans")
     )
-    texts = written.select(identity, "role", "header", "body")
-    return _render(kept.join(texts, "identity"), template, part_chars)
 
 
 def _rolling_hashes(written: DataFrame) -> DataFrame:
-    """Each distinct turn, without its text: its place, and the characters and hash up to it."""
+    """Each distinct turn, without its text: its place, its characters, and the hash up to it."""
     length = (F.length("header") + F.length("body")).cast("long")
     steps = stored_copy(
-        written.select("conv_id", "turn", "header", "content", length.alias("length")).distinct()
+        written.groupBy("conv_id", *_TURN_ORDER).agg(
+            F.max(length).alias("length"), F.max("trained").alias("trained")
+        )
     )
-    order = [F.asc_nulls_last("turn"), "header", "content"]
     conversations = OrderedGroups.slice_hot(
-        steps, ["conv_id"], order, find_hot_keys(steps, "conv_id")
+        steps, ["conv_id"], _TURN_ORDER, find_hot_keys(steps, "conv_id")
     )
     lanes = {
         lane: F.xxhash64(F.lit(lane), "place", "content").cast("decimal(20, 0)")
         for lane in _HASH_LANES
     }
-    placed = conversations.running_totals({"place": F.lit(1), "chars": F.col("length")}, True)
-    return stored_copy(placed.running_totals(lanes).rows())
+    placed = conversations.running_totals({"place": F.lit(1), "end": F.col("length")}, True)
+    hashed = stored_copy(placed.running_totals(lanes).rows())
+    return hashed.withColumn("start", F.col("end") - F.col("length"))
 
 
-def _render(turns: DataFrame, template: ChatTemplate, part_chars: int) -> DataFrame:
-    body_start = F.col("start") + F.length("header")
-    piece = F.struct(
-        "start",
-        F.concat("header", "body").alias("text"),
-        F.col("role").eqNullSafe(template.trained_role).alias("trained"),
-        body_start.alias("body_start"),
-        (body_start + F.length("body")).alias("body_end"),
+def _maximal(steps: DataFrame) -> DataFrame:
+    is_last = F.col("place") == F.col("total_place")
+    return stored_copy(
+        steps.where(is_last)
+        .groupBy(*_HASH_LANES)
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+        .join(steps.where(~is_last).select(*_HASH_LANES).distinct(), list(_HASH_LANES), "anti")
+        .select("conv_id", "n_copies")
     )
 
-    def span(turn: Column) -> Column:
-        origin = F.col("pieces")[0]["start"]
-        return F.struct(*((turn[f"body_{end}"] - origin).alias(end) for end in ("start", "end")))
 
-    return (
-        turns.groupBy("conv_id", F.floor(F.col("start") / part_chars).alias("part"), "n_copies")
-        .agg(F.sort_array(F.collect_set(piece)).alias("pieces"))
-        .select(
-            "conv_id",
-            "part",
-            F.size("pieces").cast("long").alias("n_turns"),
-            "n_copies",
-            F.array_join("pieces.text", "").alias("text"),
-            F.transform(F.filter("pieces", lambda t: t["trained"]), span).alias("trained_spans"),
-        )
+def _outline(steps: DataFrame) -> DataFrame:
+    """Everything about each part but its text."""
+    body = F.struct((F.col("start") + F.length("header")).alias("start"), "end")
+    parts = steps.groupBy(*_PART, "n_copies").agg(
+        F.count("*").alias("n_turns"),
+        F.min("start").alias("origin"),
+        F.sort_array(F.collect_list(F.when(F.col("trained"), body))).alias("trained_spans"),
+    )
+
+    def within_part(span: Column) -> Column:
+        return F.struct(*((span[end] - F.col("origin")).alias(end) for end in ("start", "end")))
+
+    return parts.withColumn("trained_spans", F.transform("trained_spans", within_part))
+
+
+def _with_part(written: DataFrame, steps: DataFrame) -> DataFrame:
+    """Only the turns of conversations that may have several parts need to look theirs up."""
+    continued, turn = steps.where("part > 0"), ["conv_id", "rank", "content"]
+    short = sieve(written, continued, "conv_id", how="left_anti").withColumn("part", F.lit(0))
+    return short.unionByName(
+        sieve(written, continued, "conv_id").join(steps.select(*turn, "part"), turn)
     )
