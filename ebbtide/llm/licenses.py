@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ebbtide.llm.license_rules import BASE_RULES, RULES, Rule
 
 # In a lower-case text: digits, a to z, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 _RULE = "struct<label: string, regex: string, confidence: double, rank: int, base: boolean>"
 _MATCH = """struct<start: long, end: long, label: string, confidence: double, rank: int,
     base: boolean>"""
@@ -42,6 +42,8 @@ def scan_licenses(
     keywords = F.array_distinct(F.filter("words", lambda word: word.isin(list(by_keyword))))
     numbered = F.transform("words", lambda word, n: F.concat(F.lit(" "), n, F.lit(":"), word))
     gated = F.flatten(F.transform("keywords", lambda keyword: index[keyword]))
+    # Naming the numbered text twice keeps Spark from building it anew for every rule.
+    gated = F.when(F.col("numbered").isNotNull(), gated).otherwise(F.array())
 
     starts = F.col("base.start")
     labels = F.concat(F.col("base.label"), F.col("detections.label"))
