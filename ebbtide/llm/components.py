@@ -1,6 +1,6 @@
 """Connected components by the alternating star steps of Kiveris et al. (SoCC 2014)."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.sources.storage import stored_copy
@@ -25,12 +25,6 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             F.coalesce("grandparent", "parent").alias("label"),
             (~is_parent | F.col("grandparent").isNotNull()).alias("moved"),
         )
-        progress = Observation()
-        links = stored_copy(
-            moved.groupBy("doc_id", "label")
-            .agg(F.max("moved").alias("moved"))
-            .observe(progress, F.count_if("moved").alias("n_moved"))
-            .drop("moved")
-        )
-        if not progress.get["n_moved"]:
-            return links
+        links = stored_copy(moved.groupBy("doc_id", "label").agg(F.max("moved").alias("moved")))
+        if not links.where("moved").count():
+            return links.drop("moved")
