@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.sources.storage import stored_copy
+from ebbtide.llm.grouping import stored_ids
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     aggregates, and the joins read stored tables, so Spark can split the centre of a huge star.
     """
     while True:
-        parents = stored_copy(links.groupBy("doc_id").agg(F.min("label").alias("parent")))
+        parents = stored_ids(links.groupBy("doc_id").agg(F.min("label").alias("parent")))
         steps = links.join(parents, "doc_id").join(
             parents.toDF("parent", "grandparent"), "parent", "left"
         )
@@ -25,6 +25,6 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             F.coalesce("grandparent", "parent").alias("label"),
             (~is_parent | F.col("grandparent").isNotNull()).alias("moved"),
         )
-        links = stored_copy(moved.groupBy("doc_id", "label").agg(F.max("moved").alias("moved")))
+        links = stored_ids(moved.groupBy("doc_id", "label").agg(F.max("moved").alias("moved")))
         if not links.where("moved").count():
             return links.drop("moved")

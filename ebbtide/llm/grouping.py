@@ -13,6 +13,15 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 # One document in so many is looked at to find hot buckets. This routes rows and drops none.
 _HOT_KEY_PROBE = 64
+# A table of ids needs at most one task for so many that its documents need.
+_NARROWING = 32
+
+
+def stored_ids(table: DataFrame) -> DataFrame:
+    """``stored_copy`` for a few numbers per document: in fewer files, but at least one per core."""
+    spark = table.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions")) // _NARROWING
+    return stored_copy(table.coalesce(max(partitions, spark.sparkContext.defaultParallelism)))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

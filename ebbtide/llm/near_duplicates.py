@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.components import smallest_reachable
-from ebbtide.llm.grouping import filter_by_ids, identified_texts, shared_buckets
+from ebbtide.llm.grouping import filter_by_ids, identified_texts, shared_buckets, stored_ids
 from ebbtide.llm.minhash import SignatureScheme, shingle_sets
 from ebbtide.llm.words import map_texts, offsets_of, ranges
 from ebbtide.sources.storage import stored_copy
@@ -68,7 +68,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
         .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     )
     labelled = _with_labels(distinct, _link(identified_texts(docs), distinct, likeness))
-    labels = stored_copy(labelled.select("digest", "label"))
+    labels = stored_ids(labelled.select("digest", "label"))
     component = F.when(can_link, F.col("label")).otherwise(F.col("doc_id"))
     return sketches.join(labels, "digest", "left").select(
         "doc_id",
@@ -83,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     Repeated rows are copies too, so one of them stays. Rows without an id all stay.
     """
-    verdicts = stored_copy(
+    verdicts = stored_ids(
         find_near_duplicates(docs, likeness)
         .dropna(subset="doc_id")
         .groupBy("doc_id")
@@ -107,7 +107,7 @@ def _link(texts: DataFrame, distinct: DataFrame, likeness: Likeness) -> DataFram
     profiles = stored_copy(
         sets.dropDuplicates(["doc_id"]).join(distinct.select("doc_id", "signature"), "doc_id")
     )
-    crowds = stored_copy(
+    crowds = stored_ids(
         members.groupBy("hood").agg(_tiles_needed(likeness).alias("parts")).where("parts > 1")
     )
     # A crowd is dealt out twice, in unrelated ways, so that the links of its tiles interlock.
@@ -134,13 +134,13 @@ def _neighbourhoods(distinct: DataFrame, scheme: SignatureScheme) -> DataFrame:
     A bucket moves, whole, to the smallest document that its first holder shares any key with.
     That is one step, not a closure, so chance overlaps cannot chain into one giant group.
     """
-    holders = stored_copy(
+    holders = stored_ids(
         shared_buckets(distinct, scheme.keys).select("first_doc_id", "doc_id").distinct()
     )
-    homes = stored_copy(holders.groupBy("doc_id").agg(F.min("first_doc_id").alias("hood")))
+    homes = stored_ids(holders.groupBy("doc_id").agg(F.min("first_doc_id").alias("hood")))
     members = holders.join(homes.toDF("first_doc_id", "hood"), "first_doc_id")
     sized = members.join(distinct.select("doc_id", "n_shingles"), "doc_id")
-    return stored_copy(sized.select("hood", "doc_id", "n_shingles").distinct())
+    return stored_ids(sized.select("hood", "doc_id", "n_shingles").distinct())
 
 
 def _without_loners(crowded: DataFrame, profiles: DataFrame, likeness: Likeness) -> DataFrame:
@@ -148,7 +148,7 @@ def _without_loners(crowded: DataFrame, profiles: DataFrame, likeness: Likeness)
 
     This exact test dissolves, in linear time, a crowd that merely shares boilerplate.
     """
-    crowded = stored_copy(crowded)
+    crowded = stored_ids(crowded)
     shingles = profiles.join(crowded, "doc_id", "semi").select("doc_id", "shingles")
     own = (
         shingles.mapInArrow(_list_shingles, "doc_id long, shingle long")
@@ -160,7 +160,7 @@ def _without_loners(crowded: DataFrame, profiles: DataFrame, likeness: Likeness)
     )
     shared = F.col("n_shingles") - F.zeroifnull("n_own")
     may_link = 100 * shared >= likeness.min_percent * F.col("n_shingles")
-    return stored_copy(crowded.join(own, "doc_id", "left").where(may_link).drop("n_own"))
+    return stored_ids(crowded.join(own, "doc_id", "left").where(may_link).drop("n_own"))
 
 
 def _outsider_tiles(crowded: DataFrame, likeness: Likeness) -> DataFrame:
@@ -176,7 +176,7 @@ def _outsider_tiles(crowded: DataFrame, likeness: Likeness) -> DataFrame:
         outside.alias("height"),
         _tiles_for(n, n_shingles, likeness).alias("width"),
     )
-    placed = crowded.join(stored_copy(grids.where("height > 0")), "hood")
+    placed = crowded.join(stored_ids(grids.where("height > 0")), "hood")
 
     def every(parts: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
