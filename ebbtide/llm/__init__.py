@@ -4,10 +4,3 @@ The operators take a DataFrame of documents with an integer ``doc_id`` and a ``t
 share a ``doc_id`` are taken to be copies of one document. ``queries`` applies each operator to a
 folder of Parquet tables. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The NumPy kernels travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
