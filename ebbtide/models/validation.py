@@ -129,13 +129,14 @@ def grid_search(
     trials = try_grids(train, grids, folds, features)
     best = {trial.model: trial for trial in reversed(trials)}
     refits = [partial(fit_model, train, trial.classifier, features) for trial in best.values()]
+    rows = [
+        (trial.model, name, float(value), n_train, trial.cv_f1, trial is best[trial.model])
+        for trial in trials
+        for name, value in trial.settings.items()
+    ]
     report = small_table(
         spark,
-        [
-            (trial.model, name, float(value), n_train, trial.cv_f1, trial is best[trial.model])
-            for trial in trials
-            for name, value in trial.settings.items()
-        ],
+        sorted(rows, key=lambda row: row[:3]),
         "model string, parameter string, setting double, n_train bigint, cv_f1 double, "
         "is_best boolean",
     )
