@@ -6,11 +6,12 @@ stretches too short for a passage are never visited, so a text of n shingles has
 ``2 n / span`` windows per hash function (Peng, Wang and Deng, SIGMOD 2023).
 """
 
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 
-from ebbtide.llm.words import odd_multipliers
+from ebbtide.llm.words import odd_multipliers, ranges
 
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
@@ -28,6 +29,7 @@ class Windows(NamedTuple):
     centre: np.ndarray
     first: np.ndarray
     stop: np.ndarray
+    function: np.ndarray
 
     def where(self, chosen: np.ndarray) -> "Windows":
         return Windows(*(column[chosen] for column in self))
@@ -46,7 +48,7 @@ def compact_windows(
     tie_breaks = (places.astype(np.uint32) * np.uint32(_SCRAMBLE)).astype(np.uint64)
     ranks = np.zeros(len(shingles) + 1, np.uint64)
     levels = [[np.empty(0, np.int64)] * len(Windows._fields)]
-    for multiplier in odd_multipliers(n_hashes):
+    for function, multiplier in enumerate(odd_multipliers(n_hashes)):
         hashes = shingles * multiplier
         ranks[:-1] = hashes & np.uint64(0xFFFFFFFF00000000) | tie_breaks
         text, low, high = np.arange(len(ends)), offsets[:-1], ends
@@ -55,12 +57,42 @@ def compact_windows(
             minima = np.minimum.reduceat(ranks[: high[-1] + 1], _interleave(low, high))[::2]
             centre = offsets[text] + minima.astype(np.uint32) * np.uint32(_UNSCRAMBLE)
             first, stop = np.maximum(low, centre - span + 1), np.minimum(centre, high - span) + 1
-            levels.append([hashes[centre].view(np.int64), text, centre, first, stop])
+            key = hashes[centre].view(np.int64)
+            levels.append([key, text, centre, first, stop, np.full(len(key), function)])
             text = text.repeat(2)
             low, high = _interleave(low, centre + 1), _interleave(centre, high)
     return Windows(*map(np.concatenate, zip(*levels)))
 
 
+def joint_windows(windows: Windows, size: int, votes: np.ndarray, cuts: np.ndarray) -> Windows:
+    """Where ``size`` windows intersect without all casting the same vote, in order of place.
+
+    ``votes`` has one row per window. A joint window's key stands for its members' min-hashes and
+    the distances between them, and its centre is that of the first. None runs across a cut.
+    """
+    bounds = np.unique(np.concatenate([windows.first, windows.stop, cuts]))
+    begins, ends = np.searchsorted(bounds, windows.first), np.searchsorted(bounds, windows.stop)
+    numbers = np.repeat(np.arange(len(begins)), ends - begins)
+    # Per hash function and bound: the window that covers the passages from there on, or -1.
+    covering = np.full((windows.function.max(initial=-1) + 1, len(bounds)), -1)
+    covering[windows.function[numbers], ranges(begins, ends)] = numbers
+    is_cut = np.isin(bounds, cuts)
+
+    parts = [[np.empty(0, np.int64)] * len(Windows._fields)]
+    for function, members in enumerate(map(np.array, combinations(covering, size))):
+        changes = np.flatnonzero(is_cut | np.diff(members, prepend=-1).any(axis=0))
+        members = members[:, changes[:-1]]
+        split = (members >= 0).all(axis=0) & (votes[members] != votes[members[0]]).any(axis=(0, 2))
+        first, stop = bounds[changes[:-1][split]], bounds[changes[1:][split]]
+        joined = windows.where(members[:, split])
+        spaced = (joined.key + joined.centre - joined.centre[0]).astype(np.uint64)
+        key = (odd_multipliers(size) @ spaced).view(np.int64)
+        functions = np.full(len(key), function)
+        parts.append([key, joined.text[0], joined.centre[0], first, stop, functions])
+    joint = Windows(*map(np.concatenate, zip(*parts)))
+    return joint.where(np.argsort(joint.first, kind="stable"))
+
+
 def overlaps(
     first: np.ndarray, stop: np.ndarray, needed: int, *groups: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

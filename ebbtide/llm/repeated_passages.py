@@ -4,16 +4,19 @@
    of every min-hash whether other documents have it too, and where it first occurs.
 2. A document's windows are joined on their intervals. Where enough hash functions point to the
    same place of the same earlier document, the document *claims* to repeat that place.
-3. Claims meet the *pages* of shingles that they name, and each passage's exact Jaccard similarity
+3. In a large corpus a min-hash often occurs first in an unrelated document. Where enough shared
+   min-hashes point different ways, each such set is a *signature*, and a second, smaller shuffle
+   finds the first document that has the whole of it. That place is claimed too.
+4. Claims meet the *pages* of shingles that they name, and each passage's exact Jaccard similarity
    decides. Claims and pages have a fixed greatest size, however long or popular a document is.
-4. A min-hash may first occur in an unrelated document and so lead astray. Passages whose
-   min-hashes are all shared, but which matched nothing word for word, are therefore also matched
+5. Passages whose min-hashes are all shared, but which matched nothing word for word, are matched
    among themselves by their full hash. No verbatim repeat escapes, and no pairs are listed.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +25,19 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.llm.compact_windows import Windows, compact_windows, overlaps, runs_of
+from ebbtide.llm.compact_windows import Windows, compact_windows, joint_windows, overlaps, runs_of
 from ebbtide.llm.grouping import identified_texts, shared_buckets, unpack_rows
 from ebbtide.llm.words import Words, arrow_schema, map_texts, odd_multipliers, ranges
 from ebbtide.sources.storage import stored_copy
 
 # The passages that begin within so many words make a page.
 PAGE_WORDS = 256
+_SHINGLE = np.dtype(np.uint32)
 
-# A claim names its source's page and where on it it begins; a page has no ``doc_id``.
-_PIECES = "doc_id long, start int, source_id long, page int, offset int, shingles binary"
+# A claim names its source's page and where on it it begins. A page has no ``doc_id``, and lists
+# the signatures of its passages.
+_PIECES = """doc_id long, start int, source_id long, page int, offset int, shingles binary,
+    signatures array<struct<key: long, centre: int, first: int, stop: int>>"""
 # A confirmed range of words, or the full hashes of the passages that begin at ``start`` onwards.
 _FINDINGS = "doc_id long, start int, end int, source_id long, similarity double, keys array<long>"
 
@@ -82,10 +88,12 @@ def find_repeats(docs: DataFrame, search: PassageSearch = PassageSearch()) -> Da
     )
     suspects = texts.join(stored_copy(holders), "doc_id")
     pieces = stored_copy(map_texts(suspects, partial(_claims_and_pages, search), _PIECES))
-    pages = pieces.where("doc_id IS NULL").selectExpr("source_id", "page", "shingles AS original")
+    pages, claims = pieces.where("doc_id IS NULL"), pieces.where("doc_id IS NOT NULL")
+    originals = pages.selectExpr("source_id", "page", "shingles AS original")
     findings = stored_copy(
-        pieces.where("doc_id IS NOT NULL")
-        .join(pages, ["source_id", "page"], "left")
+        claims.drop("signatures")
+        .unionByName(_claims_by_signature(pages, search))
+        .join(originals, ["source_id", "page"], "left")
         .mapInArrow(partial(_verify, search, arrow_schema(_FINDINGS)), _FINDINGS)
     )
     confirmed = findings.where("keys IS NULL").drop("keys")
@@ -115,6 +123,46 @@ def cut_repeats(docs: DataFrame, search: PassageSearch = PassageSearch()) -> Dat
     return unpack_rows(rows.withColumn("words", words).withColumn("text", cut), ["text"])
 
 
+def _claims_by_signature(pages: DataFrame, search: PassageSearch) -> DataFrame:
+    """Let each page claim the first holders of its signatures, once per holder and alignment."""
+
+    def signatures(signed: DataFrame) -> DataFrame:
+        return signed.select("doc_id", "origin", F.inline("signatures"))
+
+    origin, shift = F.col("origin"), F.col("shift")
+    signed = pages.where(F.size("signatures") > 0).select(
+        F.col("source_id").alias("doc_id"),
+        (F.col("page") * PAGE_WORDS).alias("origin"),
+        "shingles",
+        "signatures",
+    )
+    leads = (
+        shared_buckets(signed, signatures, carry=["centre"])
+        .where("first_doc_id < doc_id")
+        .withColumn("shift", F.col("first_centre") - F.col("centre"))
+        .groupBy("doc_id", "origin", F.col("first_doc_id").alias("source_id"), "shift")
+        .agg(F.greatest(F.min("first"), -shift).alias("first"), F.max("stop").alias("stop"))
+        .where("first < stop")
+    )
+    ends = (F.floor((end + shift) / PAGE_WORDS) for end in (F.col("first"), F.col("stop") - 1))
+    page_start = F.col("page") * PAGE_WORDS - shift
+    first, stop = F.greatest("first", page_start), F.least("stop", page_start + PAGE_WORDS)
+    skipped, n_shingles = first - origin, stop - first + search.span - 1
+    passages = F.substr("shingles", skipped * _SHINGLE.itemsize + 1, n_shingles * _SHINGLE.itemsize)
+    return (
+        leads.join(signed, ["doc_id", "origin"])
+        .withColumn("page", F.explode(F.sequence(*ends).cast("array<int>")))
+        .select(
+            "doc_id",
+            first.alias("start"),
+            "source_id",
+            "page",
+            (first - page_start).alias("offset"),
+            passages.alias("shingles"),
+        )
+    )
+
+
 def _verbatim_twins(unmatched: DataFrame, search: PassageSearch) -> DataFrame:
     def passages(runs: DataFrame) -> DataFrame:
         each = runs.select("doc_id", "start", F.posexplode("keys").alias("step", "key"))
@@ -173,12 +221,12 @@ def _claims_and_pages(search: PassageSearch, batch: pa.RecordBatch) -> dict:
     """Join the intervals of the shared windows; places count through the whole slice of texts."""
     batch = batch.take(np.unique(batch["doc_id"].to_numpy(), return_index=True)[1])
     shingles, offsets, windows = _windows_of(search, batch["text"])
-    shingles, doc_ids = shingles.astype(np.uint32), batch["doc_id"].to_numpy()
+    shingles, doc_ids = shingles.astype(_SHINGLE), batch["doc_id"].to_numpy()
     keys, sources, centres = batch["holders"].flatten().flatten()
     holder = pc.index_in(windows.key, keys).fill_null(-1).to_numpy()
     windows, holder = windows.where(holder >= 0), holder[holder >= 0]
     sources, shifts = sources.to_numpy()[holder], centres.to_numpy()[holder] - windows.centre
-    is_later = sources < doc_ids[windows.text]
+    is_later, votes = sources < doc_ids[windows.text], np.column_stack([sources, shifts])
 
     def passages(first: int, stop: int) -> bytes:
         return shingles[first : stop + search.span - 1].tobytes()
@@ -202,12 +250,28 @@ def _claims_and_pages(search: PassageSearch, batch: pa.RecordBatch) -> dict:
             source = (doc_ids[text], -1 - page, 0)
             pieces.append((doc_ids[text], first - offsets[text], *source, passages(first, stop)))
 
-    for text, page in _pages_in_demand(search, windows.where(~is_later), offsets):
-        first = offsets[text] + page * PAGE_WORDS
+    page_starts = np.concatenate([np.arange(*text, PAGE_WORDS) for text in pairwise(offsets)])
+    signatures = joint_windows(windows, search.min_votes, votes, page_starts)
+    listed_from = [0] * len(pieces)
+    for first in _pages_in_demand(search, windows.where(~is_later), signatures, offsets):
+        text = np.searchsorted(offsets, first, "right") - 1
         stop = min(first + PAGE_WORDS, offsets[text + 1] - search.min_words + 1)
         if first < stop:
+            page = (first - offsets[text]) // PAGE_WORDS
             pieces.append((None, None, doc_ids[text], page, None, passages(first, stop)))
-    return _columns(pieces, ["doc_id", "start", "source_id", "page", "offset", "shingles"])
+            listed_from.append(np.searchsorted(signatures.first, first))
+    columns = _columns(pieces, ["doc_id", "start", "source_id", "page", "offset", "shingles"])
+    return {**columns, "signatures": _signature_lists(signatures, listed_from, offsets)}
+
+
+def _signature_lists(signatures: Windows, starts: list[int], offsets: np.ndarray) -> pa.Array:
+    """The signatures from each start up to the next, with places counted within their texts."""
+    places = {
+        name: (getattr(signatures, name) - offsets[signatures.text]).astype(np.int32)
+        for name in ("centre", "first", "stop")
+    }
+    entries = pa.record_batch({"key": signatures.key, **places}).to_struct_array()
+    return pa.ListArray.from_arrays([*starts, len(entries)], entries)
 
 
 def _by_page(first: int, stop: int, shift: int) -> Iterator[tuple[int, int, int, int]]:
@@ -219,14 +283,20 @@ def _by_page(first: int, stop: int, shift: int) -> Iterator[tuple[int, int, int,
         first += PAGE_WORDS - offset
 
 
-def _pages_in_demand(search: PassageSearch, own: Windows, offsets: np.ndarray) -> set[tuple]:
-    """The pages with a passage that holds enough first occurrences to be claimed by anyone."""
-    reach = np.maximum(own.centre - search.span + 1, offsets[own.text])
-    return {
-        (own.text[vote], page)
-        for vote, *run in zip(*overlaps(reach, own.centre + 1, search.min_votes, own.text))
-        for _, _, page, _ in _by_page(*run, -offsets[own.text[vote]])
-    }
+def _pages_in_demand(
+    search: PassageSearch, own: Windows, signatures: Windows, offsets: np.ndarray
+) -> np.ndarray:
+    """Where the pages begin on which a passage holds a signature, or enough first occurrences."""
+
+    def holding(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+        first = np.maximum(windows.centre - search.span + 1, offsets[windows.text])
+        return first, windows.centre + 1
+
+    _, *elected = overlaps(*holding(own), search.min_votes, own.text)
+    _, *signed = overlaps(*holding(signatures), 1)
+    places = np.append(ranges(*elected), ranges(*signed))
+    within_text = places - offsets[np.searchsorted(offsets, places, "right") - 1]
+    return np.unique(places - within_text % PAGE_WORDS)
 
 
 def _verify(
@@ -239,8 +309,8 @@ def _verify(
 
 
 def _judge(search: PassageSearch, multipliers: np.ndarray, claim: dict) -> Iterator[tuple]:
-    own = np.frombuffer(claim["shingles"], np.uint32)
-    original = np.frombuffer(claim["original"] or b"", np.uint32)[claim["offset"] :][: len(own)]
+    own = np.frombuffer(claim["shingles"], _SHINGLE)
+    original = np.frombuffer(claim["original"] or b"", _SHINGLE)[claim["offset"] :][: len(own)]
     doc_id, start, span = claim["doc_id"], claim["start"], search.span
     passages = sliding_window_view(own, span)
     verbatim, similarity = np.zeros(len(passages), bool), np.zeros(len(passages))

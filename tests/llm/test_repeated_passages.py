@@ -1,10 +1,11 @@
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from ebbtide.llm.compact_windows import compact_windows, overlaps
+from ebbtide.llm.compact_windows import compact_windows, joint_windows, overlaps
 from ebbtide.llm.queries import repeated_passages
 from ebbtide.llm.repeated_passages import cut_repeats, find_repeats
 from ebbtide.llm.words import odd_multipliers
@@ -42,7 +43,7 @@ def test_windows_give_every_passage_its_min_hash_once(n_values):
     shingles = draw.choice(draw.integers(0, 2**64, n_values, np.uint64), 400)
     offsets = np.array([0, 0, 9, 19, 250, 400])
     windows = compact_windows(shingles, offsets, offsets[1:], span=10, n_hashes=2)
-    found = [(t, s, key) for key, t, _, first, stop in zip(*windows) for s in range(first, stop)]
+    found = [(t, s, key) for key, t, _, *run, _ in zip(*windows) for s in range(*run)]
     expected = [
         (text, start, (shingles[start : start + 10] * multiplier).min().view(np.int64))
         for multiplier in odd_multipliers(2)
@@ -52,6 +53,25 @@ def test_windows_give_every_passage_its_min_hash_once(n_values):
     assert sorted(found) == sorted(expected) and len(windows.key) < len(expected) / 3
 
 
+def test_joint_windows_are_the_split_votes_of_every_passage():
+    draw, offsets = np.random.default_rng(2), np.array([0, 120, 125, 300])
+    windows = compact_windows(draw.integers(0, 2**64, 300, np.uint64), offsets, offsets[1:], 10, 4)
+    windows = windows.where(draw.random(len(windows.key)) < 0.8)
+    votes, cuts = draw.integers(0, 2, (len(windows.key), 1)), np.arange(0, 300, 32)
+    joint = joint_windows(windows, 3, votes, cuts)
+    expected = [
+        (start, members)
+        for start in range(300)
+        for over in [np.flatnonzero((windows.first <= start) & (start < windows.stop))]
+        for members in combinations(over, 3)
+        if len(set(votes[members, 0])) > 1
+    ]
+    found = [(start, centre) for _, _, centre, *run, _ in zip(*joint) for start in range(*run)]
+    assert sorted(found) == sorted((start, windows.centre[each[0]]) for start, each in expected)
+    assert len(set(joint.key)) == len({members for _, members in expected})
+    assert (joint.first // 32 == (joint.stop - 1) // 32).all()
+
+
 def test_overlaps_count_within_a_group_only():
     first, stop, group = np.array([[0, 3, 6, 0, 20], [5, 8, 9, 9, 30], [1, 1, 1, 2, 1]])
     members, starts, ends = overlaps(first, stop, 2, group)
@@ -106,3 +126,20 @@ def test_recall_of_passages_that_have_no_verbatim_run_of_full_length(spark):
     quotes = [edited(" ".join(text.split()[50:110]), draw.randrange(11, 49)) for text in sources]
     found = rows_of(find_repeats(documents(spark, sources + quotes))["doc_id", "source_doc_id"])
     assert set(found) <= {(300 + n, n) for n in range(300)} and len(found) >= 0.98 * 300
+
+
+@pytest.mark.parametrize("phrase_words", [5, 20])
+def test_recall_of_edited_passages_made_wholly_of_earlier_phrases(spark, as_if_huge, phrase_words):
+    draw, passages = random.Random(2), [prose(n, 60) for n in range(100)]
+    phrases = [run for text in passages for run in corpus.runs(text.split(), phrase_words)]
+    earlier = [f"{prose(n, 45)} {' '.join(run)} ." for n, run in enumerate(phrases, 1000)]
+    # The introductions move the passages across the borders of pages.
+    sources = [f"{prose(100 + n, 200 + n)} {text}" for n, text in enumerate(passages)]
+    quotes = [
+        f"{prose(200 + n, 300 - n)} {edited(text, draw.randrange(11, 49))}"
+        for n, text in enumerate(passages)
+    ]
+    repeats = find_repeats(documents(spark, earlier + sources + quotes))
+    found = rows_of(repeats["doc_id", "source_doc_id"])
+    assert set(found) <= {(n + 100, n) for n in range(len(earlier), len(earlier) + 100)}
+    assert len(found) >= 95
