@@ -55,7 +55,7 @@ class NeighbourVote:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Terms and their inverse document frequencies among the examples."""
+    """Terms and their inverse document frequencies in the corpus."""
 
     terms: pa.Array
     idf: np.ndarray
@@ -142,7 +142,8 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` marks as ``toxic`` 1 or 0; others are left out.
 
     Equal texts are one example, which is toxic if any of their labels says so. With one label
-    only, all texts get the same score near it; with no examples at all, they get 0.5.
+    only, all texts get the same score near it; with no examples at all, they get 0.5. Document
+    frequencies need no labels, and are counted over every row that has a word.
     """
     marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     marked = marked.agg(F.max("toxic").cast("int").alias("toxic"))
@@ -154,7 +155,8 @@ def fit_toxicity(
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     )
     n_clean, n_toxic = examples.agg(*(F.count_if(F.col("toxic") == y) for y in (0, 1))).first()
-    model = _index_examples(examples, _telling_terms(examples, n_clean, n_toxic, vote), vote)
+    vocabulary = _weigh_terms(docs, _telling_terms(examples, n_clean, n_toxic, vote))
+    model = _index_examples(examples, vocabulary, vote)
 
     left_out = map_texts(examples, model._left_out_margins, "margin double, toxic int").toArrow()
     margins, toxic = left_out.sort_by([("margin", "ascending"), ("toxic", "ascending")]).columns
@@ -209,7 +211,7 @@ def _count_terms(examples: pa.RecordBatch) -> dict:
 
 def _telling_terms(
     examples: DataFrame, n_clean: int, n_toxic: int, vote: NeighbourVote
-) -> Vocabulary:
+) -> pa.Array:
     """The terms that pass a likelihood-ratio test, allowing for the number of terms tried.
 
     As in control of the false discovery rate, each term that passes the strict bar lowers it.
@@ -233,9 +235,21 @@ def _telling_terms(
     bar = log(counts.count() + 1)
     bar -= log(max(strong.where(gain > bar).count(), 1))
     chosen = strong.where(gain > bar).orderBy(gain.desc(), "term").take(vote.max_terms)
-    holders = np.array([row.clean + row.toxic for row in chosen])
-    idf = 1 + np.log((1 + n_clean + n_toxic) / (1 + holders))
-    return Vocabulary(pa.array([row.term for row in chosen], pa.string()), idf)
+    return pa.array([row.term for row in chosen], pa.string())
+
+
+def _count_holders(terms: pa.Array, batch: pa.RecordBatch) -> dict:
+    _, held, _ = Vocabulary(terms, np.ones(len(terms))).vectors(batch["text"])
+    return dict(zip(["term", "n_holders"], np.unique(held, return_counts=True)))
+
+
+def _weigh_terms(docs: DataFrame, terms: pa.Array) -> Vocabulary:
+    """Every text with a word holds the pooled term, whose count is thus the corpus's size."""
+    counted = map_texts(_texts(docs), partial(_count_holders, terms), "term int, n_holders long")
+    holders = np.zeros(len(terms) + 1)
+    for term, n_holders in counted.groupBy("term").sum("n_holders").collect():
+        holders[term] = n_holders
+    return Vocabulary(terms, 1 + np.log((1 + holders[-1]) / (1 + holders[:-1])))
 
 
 def _entries(vocabulary: Vocabulary, examples: pa.RecordBatch) -> dict:

@@ -66,6 +66,14 @@ def test_the_examples_are_bounded(spark):
     assert len(model.example_ids) == 60 and len(model.vocabulary.terms) == 2
 
 
+def test_document_frequencies_cover_unlabelled_rows_too(spark):
+    labels = labels_of(spark, ((n, int(n % 4 == 0)) for n in range(120)))
+    docs = documents(spark, [*EXAMPLES, *["Grumbat, grumbat"] * 80, None, "", (None, "zorkface")])
+    vocabulary = fit_toxicity(docs, labels, NeighbourVote(max_examples=60)).vocabulary
+    idf = dict(zip(vocabulary.terms.to_pylist(), vocabulary.idf))
+    assert [idf["zorkface"], idf["grumbat"]] == pytest.approx(1 + np.log([202 / 32, 202 / 111]))
+
+
 @pytest.mark.parametrize("label, low, high", [(None, 0.5, 0.5), (0, 0, 0.1), (1, 0.9, 1)])
 def test_with_nothing_to_tell_apart_all_texts_score_alike(spark, label, low, high):
     docs = documents(spark, [*ODD_TEXTS, *EXAMPLES])
