@@ -62,8 +62,9 @@ def assign_shards(
     Equal texts go to one shard, whatever their metadata, unless together they outweigh both the
     largest document and ``MAX_GROUP_SHARE`` of a shard. No shard is further from the mean than
     the larger of those two; only repeated rows are never parted, and each has a slot of its own.
-    Slots follow a hash of the id. A null text takes only its header, shards may stay empty where
-    rows are few, and input columns with the names of the added ones are replaced.
+    Slots follow a hash of id and text, so rows without an id are spread over tasks too. A null
+    text takes only its header, shards may stay empty where rows are few, and input columns with
+    the names of the added ones are replaced.
     """
     if target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("shards and target_bytes must be positive")
@@ -72,7 +73,7 @@ def assign_shards(
         F.struct("*").alias("row"),
         stored_size().alias("size"),
         F.xxhash64("text").alias("digest"),
-        F.xxhash64("doc_id").alias("draw"),
+        F.xxhash64("doc_id", F.xxhash64("text")).alias("draw"),
         F.array(*(_coordinate(docs, each) for each in dimensions)).alias("point"),
     )
     points = stored_copy(rows.drop("row"))

@@ -43,6 +43,13 @@ def test_the_widest_dimension_is_split_until_leaves_reach_the_target(spark, tmp_
     assert_same_rows(stored.select("doc_id", "shard"), quadrants)
 
 
+def test_rows_without_an_id_are_not_numbered_in_one_task(spark, as_if_large):
+    docs = documents(spark, [(None, prose(n, 5)) for n in range(300)])
+    sharded = assign_shards(docs, 1).withColumn("task", F.spark_partition_id()).collect()
+    assert_balanced_and_gapless(sharded, 1)
+    assert len({row.task for row in sharded}) > 1
+
+
 def test_fewer_rows_than_shards(spark):
     docs = documents(spark, [None, "x" * 10**6])
     assert_balanced_and_gapless(assign_shards(docs, 4).collect(), 4)
