@@ -113,5 +113,24 @@ def runs_of(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
 
 
+def sliding_jaccard(left: np.ndarray, right: np.ndarray, span: int) -> np.ndarray:
+    """For each place, the exact similarity of the two sets of 32-bit values in the next span."""
+    union = _sliding_distinct(span, left, right)
+    return (_sliding_distinct(span, left) + _sliding_distinct(span, right) - union) / union
+
+
+def _sliding_distinct(span: int, *sequences: np.ndarray) -> np.ndarray:
+    """A value counts in the passages that hold it but not its previous occurrence.
+
+    One sort finds those occurrences, so the cost does not grow with the span.
+    """
+    starts = np.arange(len(sequences[0]))
+    ranked = np.sort(np.concatenate([each.astype(np.int64) << 32 | starts for each in sequences]))
+    values, places = ranked >> 32, ranked & 0xFFFFFFFF
+    previous = np.append(-1, np.where(values[1:] == values[:-1], places[:-1], -1))
+    entering = np.bincount(np.maximum(previous, places - span) + 1, minlength=len(starts))
+    return np.cumsum(entering[: len(starts)]) - len(sequences) * starts
+
+
 def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
     return np.column_stack([even, odd]).ravel()

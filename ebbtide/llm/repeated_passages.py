@@ -25,14 +25,31 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.llm.compact_windows import Windows, compact_windows, joint_windows, overlaps, runs_of
+from ebbtide.llm.compact_windows import (
+    Windows,
+    compact_windows,
+    joint_windows,
+    overlaps,
+    runs_of,
+    sliding_jaccard,
+)
 from ebbtide.llm.grouping import identified_texts, shared_buckets, unpack_rows
-from ebbtide.llm.words import Words, arrow_schema, map_texts, odd_multipliers, ranges
+from ebbtide.llm.words import (
+    Words,
+    arrow_schema,
+    map_texts,
+    odd_multipliers,
+    offsets_of,
+    owners_of,
+    ranges,
+)
 from ebbtide.sources.storage import stored_copy
 
 # The passages that begin within so many words make a page.
 PAGE_WORDS = 256
 _SHINGLE = np.dtype(np.uint32)
+# So many claims are verified together, which keeps their arrays in cache.
+_CLAIMS_AT_ONCE = 256
 
 # A claim names its source's page and where on it it begins. A page has no ``doc_id``, and lists
 # the signatures of its passages.
@@ -58,6 +75,8 @@ class PassageSearch:
     def __post_init__(self) -> None:
         if not (1 <= self.shingle_words < self.min_words and 1 <= self.min_votes <= self.hashes):
             raise ValueError("a passage must exceed a shingle, and the votes not the hashes")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
 
     @property
     def span(self) -> int:
@@ -302,48 +321,64 @@ def _pages_in_demand(
 def _verify(
     search: PassageSearch, fields: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    multipliers = odd_multipliers(search.span)
     for batch in batches:
-        found = [each for claim in batch.to_pylist() for each in _judge(search, multipliers, claim)]
-        yield pa.RecordBatch.from_pydict(_columns(found, fields.names), fields)
-
-
-def _judge(search: PassageSearch, multipliers: np.ndarray, claim: dict) -> Iterator[tuple]:
-    own = np.frombuffer(claim["shingles"], _SHINGLE)
-    original = np.frombuffer(claim["original"] or b"", _SHINGLE)[claim["offset"] :][: len(own)]
-    doc_id, start, span = claim["doc_id"], claim["start"], search.span
-    passages = sliding_window_view(own, span)
-    verbatim, similarity = np.zeros(len(passages), bool), np.zeros(len(passages))
-    if len(original) >= span:
-        faults = np.cumsum(np.append(0, own[: len(original)] != original))
-        verbatim[: len(faults) - span] = faults[span:] == faults[:-span]
-        similarity[verbatim] = 1.0
-        if len(edited := np.flatnonzero(faults[span:] != faults[:-span])):
-            originals = sliding_window_view(original, span)[edited]
-            similarity[edited] = _jaccard(passages[edited], originals)
-
-    for first, stop in runs_of(similarity >= search.min_similarity):
-        # A similar passage may overhang the repeated words, so unmatched ends are trimmed.
-        covered = slice(first, stop + span - 1)
-        matched = own[covered] == original[covered]
-        if not (matched[0] and matched[-1]):
-            matched = np.isin(own[covered], original[covered])
-        begin, last = start + first + np.flatnonzero(matched)[[0, -1]]
-        best = similarity[first:stop].max()
-        yield doc_id, begin, last + search.shingle_words, claim["source_id"], best, None
-    for first, stop in runs_of(~verbatim):
-        keys = (passages[first:stop] @ multipliers).view(np.int64)
-        yield doc_id, start + first, None, None, None, keys
-
-
-def _jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The similarity of the sets in each row of one matrix and the same row of the other."""
-
-    def distinct(rows: np.ndarray) -> np.ndarray:
-        return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)
-
-    union = distinct(np.hstack([left, right]))
-    return (distinct(left) + distinct(right) - union) / union
+        for first in range(0, len(batch), _CLAIMS_AT_ONCE):
+            for found in _judge(search, batch.slice(first, _CLAIMS_AT_ONCE)):
+                blank = {field.name: pa.nulls(len(found["doc_id"]), field.type) for field in fields}
+                yield pa.RecordBatch.from_pydict(blank | found, fields)
+
+
+def _judge(search: PassageSearch, claims: pa.RecordBatch) -> Iterator[dict]:
+    """The confirmed ranges, then the full hashes of the passages that are no verbatim repeats.
+
+    The claims lie end to end, and beside each shingle lies the one that it claims to repeat.
+    """
+    (own, offsets), (pages, page_offsets) = _unpack(claims["shingles"]), _unpack(claims["original"])
+    span, places, claim = search.span, np.arange(len(own)), owners_of(offsets)
+    words = places + (claims["start"].to_numpy() - offsets[:-1])[claim]
+    beside = places + (page_offsets[:-1] + claims["offset"].to_numpy() - offsets[:-1])[claim]
+    original = np.pad(pages, (0, 1)).take(beside, mode="clip")
+    is_passage = places + span <= offsets[claim + 1]
+    has_original = is_passage & (beside + span <= page_offsets[claim + 1])
+
+    similarity = np.where(has_original, sliding_jaccard(own, original, span), 0)
+    first, stop = runs_of(similarity >= search.min_similarity).T
+    begin, last = _shared_ends(own, original, first, stop + span - 1)
+    yield {
+        "doc_id": claims["doc_id"].take(claim[first]),
+        "start": words[begin],
+        "end": words[last] + search.shingle_words,
+        "source_id": claims["source_id"].take(claim[first]),
+        "similarity": np.maximum.reduceat(similarity, first),
+    }
+
+    faults = offsets_of(own != original)
+    is_verbatim = has_original & (faults.take(places + span, mode="clip") == faults[:-1])
+    first, stop = runs_of(is_passage & ~is_verbatim).T
+    keys = sliding_window_view(own, span)[ranges(first, stop)] @ odd_multipliers(span)
+    yield {
+        "doc_id": claims["doc_id"].take(claim[first]),
+        "start": words[first],
+        "keys": pa.ListArray.from_arrays(offsets_of(stop - first), keys.view(np.int64)),
+    }
+
+
+def _unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all rows, end to end, and where each row's begin; null has none."""
+    packed = column.fill_null(b"").to_pylist()
+    sizes = [len(each) // _SHINGLE.itemsize for each in packed]
+    return np.frombuffer(b"".join(packed), _SHINGLE), offsets_of(sizes)
+
+
+def _shared_ends(
+    own: np.ndarray, original: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each range's first and last shingle that the original has too; the rest is overhang."""
+    places, run = ranges(starts, ends), owners_of(offsets_of(ends - starts))
+    shared = pc.is_in(run << 32 | own[places], pa.array(run << 32 | original[places]))
+    shared = shared.to_numpy(zero_copy_only=False)
+    places, bounds = places[shared], offsets_of(np.bincount(run[shared]))
+    return places[bounds[:-1]], places[bounds[1:] - 1]
 
 
 def _columns(rows: list[tuple], names: list[str]) -> dict[str, list]:

@@ -5,9 +5,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ebbtide.llm.compact_windows import compact_windows, joint_windows, overlaps
+from ebbtide.llm.compact_windows import compact_windows, joint_windows, overlaps, sliding_jaccard
 from ebbtide.llm.queries import repeated_passages
-from ebbtide.llm.repeated_passages import cut_repeats, find_repeats
+from ebbtide.llm.repeated_passages import _shared_ends, cut_repeats, find_repeats
 from ebbtide.llm.words import odd_multipliers
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
@@ -72,6 +72,21 @@ def test_joint_windows_are_the_split_votes_of_every_passage():
     assert (joint.first // 32 == (joint.stop - 1) // 32).all()
 
 
+@pytest.mark.parametrize("n_values", [1, 7, 1000])
+def test_sliding_similarity_equals_that_of_the_sets(n_values):
+    draw = np.random.default_rng(3)
+    left, noise = draw.choice(draw.integers(0, 2**32, n_values, np.uint32), (2, 200))
+    right = np.where(draw.random(200) < 0.3, noise, np.roll(left, 2))
+    sets = ((set(left[at : at + 12]), set(right[at : at + 12])) for at in range(200))
+    assert sliding_jaccard(left, right, 12).tolist() == [len(a & b) / len(a | b) for a, b in sets]
+
+
+def test_overlapping_ranges_are_each_trimmed_on_their_own():
+    own, original = np.array([[9, 1, 2, 3, 4, 5, 9], [0, 1, 2, 3, 8, 5, 6]], np.uint32)
+    first, last = _shared_ends(own, original, np.array([0, 2]), np.array([5, 7]))
+    assert (first.tolist(), last.tolist()) == ([1, 2], [3, 5])
+
+
 def test_overlaps_count_within_a_group_only():
     first, stop, group = np.array([[0, 3, 6, 0, 20], [5, 8, 9, 9, 30], [1, 1, 1, 2, 1]])
     members, starts, ends = overlaps(first, stop, 2, group)
