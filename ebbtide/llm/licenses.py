@@ -8,7 +8,7 @@ shows where it stands.
 import json
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,6 @@ from ebbtide.llm.license_rules import BASE_RULES, RULES, Rule
 # In a lower-case text: digits, a to z, and everything beyond ASCII.
 _WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 _RULE = "struct<label: string, regex: string, confidence: double, rank: int, base: boolean>"
-_MATCH = """struct<start: long, end: long, label: string, confidence: double, rank: int,
-    base: boolean>"""
 
 
 def scan_licenses(
@@ -29,8 +27,8 @@ def scan_licenses(
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe all matches of the base
     rules, by their starting words from 0. ``detections`` lists what is left of all matches once
-    overlaps are resolved: one that lies within another is suppressed, and of two that cross or
-    coincide the more confident stays, or the earlier rule's. ``labels`` joins their labels and the
+    overlaps are resolved: one that lies within another is suppressed, and of two others that cross
+    or coincide the less confident goes, or the later rule's. ``labels`` joins their labels and the
     base ones, and ``score`` is the highest confidence of any match.
 
     A null or empty text has no words, empty label lists, null places and the score 0. Only the
@@ -54,7 +52,7 @@ def scan_licenses(
         .withColumn("numbered", F.when(F.size("keywords") > 0, F.array_join(numbered, "")))
         .withColumn("matches", F.flatten(F.transform(gated, _matches_of)))
         .withColumn("base", F.filter("matches", lambda match: match["base"]))
-        .withColumn("detections", _resolve_overlaps(F.col("matches")))
+        .transform(_resolve_overlaps)
         .select(
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
@@ -101,22 +99,51 @@ def _matches_of(rule: Column) -> Column:
     return F.transform(F.regexp_extract_all("numbered", rule["regex"], 0), locate)
 
 
-def _resolve_overlaps(matches: Column) -> Column:
-    """Sweep the matches from left to right, longer and then prior ones first."""
+def _resolve_overlaps(scanned: DataFrame) -> DataFrame:
+    """Add ``detections``: the longest and then prior of the ``matches`` at each word, if unbeaten.
+
+    A sweep with ``aggregate`` would copy its result at every step, which takes minutes for a text
+    with thousands of notices. Here each match meets only those that begin within it.
+    """
 
     def sortable(match: Column) -> Column:
         return F.struct(match["start"], -match["end"], match["rank"], match.alias("match"))
 
-    def admit(kept: Column, match: Column) -> Column:
-        last = F.try_element_at(kept, F.lit(-1))
-        return (
-            F.when(last.isNull() | (match["start"] >= last["end"]), F.concat(kept, F.array(match)))
-            .when((match["end"] <= last["end"]) | (match["rank"] > last["rank"]), kept)
-            .otherwise(F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(match)))
-        )
+    def leads(match: Column, n: Column) -> Column:
+        return ~match["start"].eqNullSafe(F.get("ordered", n - 1)["start"])
+
+    def contained(first: Column, later: Column) -> Column:
+        return F.when(later["end"] <= first["end"], later)
+
+    def outranked(first: Column, later: Column) -> Column:
+        weaker = F.when(first["rank"] < later["rank"], later).otherwise(first)
+        return F.when(later["start"] < first["end"], weaker)
+
+    return (
+        scanned.withColumn("ordered", F.sort_array(F.transform("matches", sortable))["match"])
+        .withColumn("leading", F.filter("ordered", leads))
+        .withColumn("outermost", _unbeaten("leading", contained))
+        .withColumn("detections", _unbeaten("outermost", outranked))
+    )
+
+
+def _unbeaten(matches: str, loser_of: Callable[[Column, Column], Column]) -> Column:
+    """The matches that lose to no neighbour; ``loser_of`` gives one of two matches, or null.
+
+    Their starts must rise strictly, so that a match of k words overlaps fewer than k later ones.
+    """
+
+    def at(n: Column) -> Column:
+        fields = (F.get(matches, n)[name].alias(name) for name in ("start", "end", "rank"))
+        return F.struct(*fields, n.alias("n"))
+
+    def losers(match: Column, n: Column) -> Column:
+        following = F.sequence(n + 1, n + (match["end"] - match["start"]).cast("int"))
+        return F.transform(following, lambda later: loser_of(at(n), at(later))["n"])
 
-    ordered = F.sort_array(F.transform(matches, sortable))["match"]
-    return F.aggregate(ordered, F.from_json(F.lit("[]"), f"array<{_MATCH}>"), admit)
+    everyone = F.transform(matches, lambda _, n: n)
+    left = F.array_except(everyone, F.flatten(F.transform(matches, losers)))
+    return F.transform(left, lambda n: F.get(matches, n))
 
 
 def _label_list(labels: Column) -> Column:

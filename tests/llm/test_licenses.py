@@ -1,5 +1,6 @@
 """The notices here are made up for the tests; they license nothing."""
 
+import random
 import re
 
 from ebbtide.llm.license_rules import RULES, parse_rules
@@ -74,6 +75,38 @@ def test_containment_and_priority_resolve_overlaps(spark):
     ]
 
 
+def test_overlaps_resolve_as_if_all_matches_were_compared(spark):
+    phrases = ["c a", "a b c d", "b", "d a b", "b c", "d c b a", "a d", "b c"]
+    lines = (f"rule{n}: <{phrase[0]}>{phrase[1:]}" for n, phrase in enumerate(phrases))
+    texts = [" ".join(random.Random(n).choices("abcd", k=120)) for n in range(40)]
+
+    def resolved(text):
+        matches = [
+            (found.start() // 2, (found.end() + 1) // 2, rank)
+            for rank, phrase in enumerate(phrases)
+            for found in re.finditer(phrase, text)
+        ]
+        outer = [
+            m
+            for m in matches
+            if not any(o[0] <= m[0] and m[1] <= o[1] and o[:2] != m[:2] for o in matches)
+        ]
+        return sorted(
+            (start, end, f"rule{rank}")
+            for start, end, rank in outer
+            if not any(o[0] < end and start < o[1] and o[2] < rank for o in outer)
+        )
+
+    found = scan_licenses(documents(spark, texts), parse_rules("\n".join(lines), 0.5), [])
+    for row in found.collect():
+        assert [tuple(each)[:3] for each in row.detections] == resolved(texts[row.doc_id])
+
+
+def test_a_long_text_of_nothing_but_notices(spark):
+    found = scan_licenses(documents(spark, ["CC BY 4.0, all rights reserved. " * 20_000]))
+    assert rows_of(found.selectExpr("n_base", "size(detections)")) == [(40_000, 40_000)]
+
+
 def test_every_rule_finds_its_own_plainest_form(spark):
     def plainest(pattern):
         pattern = re.sub(r"\[(.)[^]]*\]", r"\1", pattern).replace("V", "").replace("_", "word")
