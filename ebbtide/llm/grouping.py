@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.operators.skew import find_hot_keys
+from ebbtide.operators.ordering import OrderedGroups
+from ebbtide.operators.skew import find_hot_keys, look_up
 from ebbtide.sources.storage import stored_copy
 
 BROADCAST_ROWS_SETTING = "spark.ebbtide.broadcastRows"
@@ -100,23 +101,35 @@ def with_total_before(
 
     ``order`` must begin with an evenly spread 64-bit hash. Its top bits cut every group into
     ranges that are summed apart, so no task sees a whole group and no bounds need to be sampled.
+    Only a range swollen by rows of one hash, such as a row repeated en masse, is sliced further.
     The columns of ``group_facts``, which has one row per group, reach the rows by the same ranges.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hash_range = F.shiftright(order[0], 64 - (2 * partitions).bit_length())
+    bits = (2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    hash_range = F.shiftright(order[0], 64 - bits)
     rows = rows.withColumn("_range", F.struct(F.col(group).alias("of"), hash_range.alias("number")))
 
-    def before(partition: str, *sort: str):
-        earlier = Window.partitionBy(partition).orderBy(*sort)
-        return F.zeroifnull(F.sum(amount).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
-
-    totals = rows.groupBy("_range").agg(F.sum(amount).alias(amount))
-    carried = totals.select("_range", before("_range.of", "_range.number").alias("_carried"))
+    of_group = Window.partitionBy("_range.of")
+    earlier = of_group.orderBy("_range.number").rowsBetween(Window.unboundedPreceding, -1)
+    even_share = F.sum("n_rows").over(of_group) / (1 << bits)
+    ranges = stored_copy(
+        rows.groupBy("_range")
+        .agg(F.sum(amount).alias("total"), F.count("*").alias("n_rows"))
+        .select(
+            "_range",
+            F.zeroifnull(F.sum("total").over(earlier)).alias("_carried"),
+            (F.col("n_rows") - 2 * even_share).alias("excess"),
+        )
+    )
+    is_swollen = find_hot_keys(ranges, "_range", weight="excess")
+    carried = ranges.drop("excess")
     if group_facts is not None:
         carried = carried.join(group_facts, F.col("_range.of").eqNullSafe(F.col(group))).drop(group)
+    rows = look_up(rows, carried, "_range", is_swollen)
     return (
-        rows.join(carried, "_range")
-        .withColumn(name, F.col("_carried") + before("_range", *order))
+        OrderedGroups.slice_hot(rows, ["_range"], order, is_swollen)
+        .running_totals({name: F.col(amount)})
+        .rows()
+        .withColumn(name, F.col("_carried") + F.col(name) - F.col(amount))
         .drop("_range", "_carried")
     )
 

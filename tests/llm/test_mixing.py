@@ -3,9 +3,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ebbtide.llm.mixing import Budget, mix_sources, plan_mix, ramp_schedules
 from ebbtide.llm.queries import source_mix
+from ebbtide.operators.skew import HOT_KEY_ROWS_SETTING
 from ebbtide.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan, rows_of, settings, sql_rows
@@ -56,6 +58,18 @@ def test_odd_rows_meet_the_targets_under_any_partitioning(spark):
         assert_same_rows(plan_mix(docs.repartition(7), ramp_schedules(docs, (3, 1, 2))), plan)
 
 
+def test_one_row_repeated_en_masse_is_queued_by_several_tasks(spark, as_if_large):
+    rows = [(7, prose(-1, 9), "en", None)] * 300
+    rows += [(n, prose(n, 1 + n % 9), "en", [None, "a"][n % 2]) for n in range(10, 610)]
+    docs = with_clashing_columns(documents(spark, rows, partitions=6))
+    schedules = ramp_schedules(docs, (3, 1, 2))
+    plan = plan_mix(docs, schedules).withColumn("task", F.spark_partition_id()).collect()
+    assert_meets_targets(plan, [(text, source) for _, text, _, source in rows])
+    assert max(Counter(row.task for row in plan if row.doc_id == 7).values()) <= 200
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "1000"}):
+        assert_same_rows(plan_mix(docs, schedules), [row[:-1] for row in plan])
+
+
 def test_the_sequence_follows_the_schedules(spark):
     weights = {"fading": [4, 0], "steady": [1], "late": [None, -1, 3, 1]}
     weights |= {"unknown": [], "other": [9]}
