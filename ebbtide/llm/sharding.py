@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ebbtide.llm.grouping import unpack_rows, with_total_before
+from ebbtide.operators.ordering import number_rows
+from ebbtide.operators.skew import sieve
 from ebbtide.sources.storage import stored_copy
 
 # Stored with every text, for its length.
@@ -61,7 +63,7 @@ def assign_shards(
 
     Equal texts go to one shard, whatever their metadata, unless together they outweigh both the
     largest document and ``MAX_GROUP_SHARE`` of a shard. No shard is further from the mean than
-    the larger of those two; only repeated rows are never parted, and each has a slot of its own.
+    the larger of those two. Repeated rows are equal texts like any other, each with its own slot.
     Slots follow a hash of id and text, so rows without an id are spread over tasks too. A null
     text takes only its header, shards may stay empty where rows are few, and input columns with
     the names of the added ones are replaced.
@@ -86,6 +88,9 @@ def assign_shards(
     shards = shards or max(-(-total // target_bytes), 1)
 
     groups = _special_groups(points, max(largest, MAX_GROUP_SHARE * total / shards))
+    if (repeated := _repeats_to_part(points, groups)) is not None:
+        rows = _with_own_draws(rows, repeated)
+        points = rows.drop("row")
     points, rows = (_with_keys(each, groups, extents) for each in (points, rows))
     nodes = [_Node(0, shards, 0)]
     while nodes := [node for node in nodes if node.end - node.first > 1]:
@@ -126,6 +131,24 @@ def _special_groups(points: DataFrame, max_bytes: float) -> DataFrame | None:
     return None if groups.isEmpty() else groups
 
 
+def _repeats_to_part(points: DataFrame, groups: DataFrame | None) -> DataFrame | None:
+    """The draws that several rows of a heavy group share. No cut could fall between such rows."""
+    if groups is None or groups.where("heavy").isEmpty():
+        return None
+    in_heavy = sieve(points, groups.where("heavy"), "digest")
+    repeated = stored_copy(in_heavy.groupBy("draw").count().where("count > 1"))
+    return None if repeated.isEmpty() else repeated
+
+
+def _with_own_draws(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Number the copies of the ``repeated`` draws by content; all but the first draw anew."""
+    content = F.xxhash64(F.col("row").cast("string"))
+    copies = number_rows(sieve(rows, repeated, "draw"), ["draw"], [content], "copy")
+    own = F.when(F.col("copy") > 1, F.xxhash64("draw", "copy")).otherwise(F.col("draw"))
+    others = sieve(rows, repeated, "draw", how="left_anti")
+    return others.unionByName(copies.withColumn("draw", own).drop("copy"))
+
+
 def _with_keys(rows: DataFrame, groups: DataFrame | None, extents: list[list[float]]) -> DataFrame:
     """Add one sort key per dimension, and put every row at the root."""
     point, tie = F.col("point"), F.col("digest")

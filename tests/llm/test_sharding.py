@@ -50,6 +50,16 @@ def test_rows_without_an_id_are_not_numbered_in_one_task(spark, as_if_large):
     assert len({row.task for row in sharded}) > 1
 
 
+def test_one_row_repeated_en_masse_fills_several_shards(spark, as_if_large):
+    rows = [(7, prose(-1, 9), "ab"[n % 2]) for n in range(300)]
+    rows += [(n, prose(n, 9)) for n in range(10, 610)]
+    docs = with_clashing_columns(documents(spark, rows))
+    sharded = assign_shards(docs, 4).collect()
+    assert_balanced_and_gapless(sharded, 4)
+    assert_same_rows([(row.doc_id, row.text) for row in sharded], [row[:2] for row in rows])
+    assert_same_rows(assign_shards(docs.repartition(5), 4), sharded)
+
+
 def test_fewer_rows_than_shards(spark):
     docs = documents(spark, [None, "x" * 10**6])
     assert_balanced_and_gapless(assign_shards(docs, 4).collect(), 4)
