@@ -120,6 +120,8 @@ def with_total_before(
             (F.col("n_rows") - 2 * even_share).alias("excess"),
         )
     )
+    # Storage makes the key's fields nullable. Left to the join, this cast would cost a shuffle.
+    rows = rows.withColumn("_range", F.col("_range").cast(ranges.schema["_range"].dataType))
     is_swollen = find_hot_keys(ranges, "_range", weight="excess")
     carried = ranges.drop("excess")
     if group_facts is not None:

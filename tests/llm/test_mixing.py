@@ -70,6 +70,13 @@ def test_one_row_repeated_en_masse_is_queued_by_several_tasks(spark, as_if_large
         assert_same_rows(plan_mix(docs, schedules), [row[:-1] for row in plan])
 
 
+def test_the_queue_reuses_the_shuffle_of_its_join(spark, as_if_large):
+    docs = spark.range(9).selectExpr("id AS doc_id", "string(id) AS text", "string(id) AS source")
+    plan = physical_plan(plan_mix(docs, schedules_of(spark, {"1": [1]})))
+    above_join = plan[: plan.index("SortMergeJoin")]
+    assert "Window" in above_join and "Exchange" not in above_join
+
+
 def test_the_sequence_follows_the_schedules(spark):
     weights = {"fading": [4, 0], "steady": [1], "late": [None, -1, 3, 1]}
     weights |= {"unknown": [], "other": [9]}
