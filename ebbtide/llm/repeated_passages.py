@@ -11,9 +11,12 @@
    decides. Claims and pages have a fixed greatest size, however long or popular a document is.
 5. Passages whose min-hashes are all shared, but which matched nothing word for word, are matched
    among themselves by their full hash. No verbatim repeat escapes, and no pairs are listed.
+6. All later holders of a signature claim the same place. Those that differ from it are its
+   *variants*, and a passage that fails against the place is matched with the earlier variants too.
+   They meet by their newest shingles, which spares most pairs and loses none.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -22,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.llm.compact_windows import (
@@ -33,7 +36,7 @@ from ebbtide.llm.compact_windows import (
     runs_of,
     sliding_jaccard,
 )
-from ebbtide.llm.grouping import identified_texts, shared_buckets, unpack_rows
+from ebbtide.llm.grouping import fits_broadcast, identified_texts, shared_buckets, unpack_rows
 from ebbtide.llm.words import (
     Words,
     arrow_schema,
@@ -55,8 +58,11 @@ _CLAIMS_AT_ONCE = 256
 # the signatures of its passages.
 _PIECES = """doc_id long, start int, source_id long, page int, offset int, shingles binary,
     signatures array<struct<key: long, centre: int, first: int, stop: int>>"""
-# A confirmed range of words, or the full hashes of the passages that begin at ``start`` onwards.
-_FINDINGS = "doc_id long, start int, end int, source_id long, similarity double, keys array<long>"
+# A confirmed range of words; or, of the passages that begin at ``start`` onwards, either the full
+# hashes or, as a variant of the place that they claimed, the shingles.
+_FINDINGS = """doc_id long, start int, end int, source_id long, similarity double, keys array<long>,
+    page int, offset int, shingles binary, failed boolean"""
+_PREFIXES = "key long, tail long, doc_id long, variant long, held_earlier boolean"
 
 
 @dataclass(frozen=True)
@@ -109,15 +115,17 @@ def find_repeats(docs: DataFrame, search: PassageSearch = PassageSearch()) -> Da
     pieces = stored_copy(map_texts(suspects, partial(_claims_and_pages, search), _PIECES))
     pages, claims = pieces.where("doc_id IS NULL"), pieces.where("doc_id IS NOT NULL")
     originals = pages.selectExpr("source_id", "page", "shingles AS original")
-    findings = stored_copy(
+    claims = (
         claims.drop("signatures")
         .unionByName(_claims_by_signature(pages, search))
         .join(originals, ["source_id", "page"], "left")
-        .mapInArrow(partial(_verify, search, arrow_schema(_FINDINGS)), _FINDINGS)
     )
-    confirmed = findings.where("keys IS NULL").drop("keys")
+    findings = stored_copy(_map_claims(claims, partial(_judge, search), _FINDINGS))
+    further = _claims_among_variants(findings, search)
+    further = _map_claims(further, partial(_confirm, search), _FINDINGS)
     twins = _verbatim_twins(findings.where("keys IS NOT NULL"), search)
-    spans = _merge(confirmed.unionByName(twins))
+    confirmed = findings.unionByName(further).where("similarity IS NOT NULL")
+    spans = _merge(confirmed.select(twins.columns).unionByName(twins))
     return spans.where(F.col("end_word") - F.col("start_word") >= search.min_words)
 
 
@@ -157,11 +165,10 @@ def _claims_by_signature(pages: DataFrame, search: PassageSearch) -> DataFrame:
     )
     leads = (
         shared_buckets(signed, signatures, carry=["centre"])
-        .where("first_doc_id < doc_id")
+        .where("first_doc_id < doc_id OR first_centre != centre")
         .withColumn("shift", F.col("first_centre") - F.col("centre"))
         .groupBy("doc_id", "origin", F.col("first_doc_id").alias("source_id"), "shift")
-        .agg(F.greatest(F.min("first"), -shift).alias("first"), F.max("stop").alias("stop"))
-        .where("first < stop")
+        .agg(F.min("first").alias("first"), F.max("stop").alias("stop"))
     )
     ends = (F.floor((end + shift) / PAGE_WORDS) for end in (F.col("first"), F.col("stop") - 1))
     page_start = F.col("page") * PAGE_WORDS - shift
@@ -182,6 +189,125 @@ def _claims_by_signature(pages: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+def _claims_among_variants(findings: DataFrame, search: PassageSearch) -> DataFrame:
+    """Let each failed variant claim the earlier variants of its place that can be alike enough.
+
+    From the newest shingle that two passages share, only their tails count. So the earliest of
+    the passages with one tail stands for them all, and copies of a template make no crowd.
+    A variant that lies within a confirmed range has no word to add, and claims nothing.
+    """
+    columns = ["doc_id", "start", "source_id", "page", "offset", "shingles", "failed"]
+    variants = findings.where("shingles IS NOT NULL").select(columns)
+    variants = variants.withColumn("variant", F.xxhash64(*columns))
+    variants = stored_copy(_with_first_holders(variants, search))
+
+    confirmed = findings.where("similarity IS NOT NULL")
+    confirmed = confirmed.selectExpr("doc_id AS owner", "start AS low", "end AS high")
+    end = F.col("start") + F.length("shingles") / _SHINGLE.itemsize + search.shingle_words - 1
+    is_covered = F.expr("owner = doc_id AND low <= start") & (end <= F.col("high"))
+    unsettled = variants.where("failed").join(confirmed, is_covered, "anti")
+
+    prefixes = partial(_map_claims, kernel=partial(_prefixes, search), schema=_PREFIXES)
+    asked = stored_copy(prefixes(unsettled).where("held_earlier").drop("tail", "held_earlier"))
+    keys = asked.select("key")
+    earliest = (
+        prefixes(variants)
+        .join(F.broadcast(keys) if fits_broadcast(keys) else keys.distinct(), "key", "semi")
+        .groupBy("key", "tail")
+        .agg(F.min(F.struct("doc_id", "variant")).alias("earliest"))
+    )
+    pairs = (
+        asked.join(earliest, "key")
+        .where("earliest.doc_id < doc_id")
+        .selectExpr("variant", "earliest.variant AS other")
+        .distinct()
+    )
+    others = variants.selectExpr(
+        "variant AS other", "doc_id AS source_id", "offset AS origin", "shingles AS original"
+    )
+    return (
+        pairs.join(variants.drop("source_id", "failed", "holders"), "variant")
+        .join(others, "other")
+        .withColumn("offset", F.col("offset") - F.col("origin"))
+    )
+
+
+def _with_first_holders(variants: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add ``holders``: the first document for each shingle that several have in a page's variants.
+
+    Variants with too few such shingles for any of their passages to match are left out.
+    """
+    page = ["source_id", "page"]
+    steps = F.sequence(F.lit(0), (F.length("shingles") / _SHINGLE.itemsize).cast("int") - 1)
+
+    def key_at(step: Column) -> Column:
+        shingle = F.substr("shingles", step * _SHINGLE.itemsize + 1, F.lit(_SHINGLE.itemsize))
+        return F.xxhash64(*page, shingle)
+
+    held = variants.withColumn("step", F.explode(steps)).withColumn("key", key_at(F.col("step")))
+    shared = (
+        held.groupBy("key", *page)
+        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+        .where("first_doc_id < last")
+    )
+    last_failures = variants.where("failed").groupBy(page).agg(F.max("doc_id").alias("failure"))
+    shared = shared.join(last_failures, page).where("first_doc_id < failure")
+    shared = stored_copy(shared.select("key", "first_doc_id"))
+    holders = (
+        held.join(F.broadcast(shared) if fits_broadcast(shared) else shared, "key")
+        .groupBy("variant")
+        .agg(F.collect_list(F.struct("step", "first_doc_id")).alias("holders"))
+    )
+    recurring = F.size(steps) - F.size(F.array_distinct(F.transform(steps, key_at)))
+    needed = F.floor(search.min_similarity * (search.span - recurring))
+    return variants.join(holders, "variant").where(F.size("holders") >= needed)
+
+
+def _prefixes(search: PassageSearch, variants: pa.RecordBatch) -> Iterator[dict]:
+    """Each shingle of each passage that can be the newest one it shares with a match.
+
+    The later its first holder, the newer and mostly the rarer a shingle is. ``key`` stands for the
+    shingle and the claimed place, ``tail`` for the older shingles of the passage and its size.
+    """
+    (own, offsets), span = _unpack(variants["shingles"]), search.span
+    steps, holders = (column.to_numpy() for column in variants["holders"].flatten().flatten())
+    shared = np.repeat(offsets[:-1], variants["holders"].value_lengths().to_numpy()) + steps
+    holders, numbers = np.unique(holders, return_inverse=True)
+    # The high half of a rank is the shingle's age, or 0 if it cannot be shared.
+    ranks = own.astype(np.uint64)
+    ranks[shared] |= ((len(holders) - numbers) << 32).astype(np.uint64)
+
+    starts = ranges(offsets[:-1], offsets[1:] - span + 1)
+    ranked = np.sort(sliding_window_view(ranks, span)[starts])
+    distinct = np.insert(ranked[:, 1:] != ranked[:, :-1], 0, True, axis=1)
+    left = np.cumsum(distinct[:, ::-1], axis=1)[:, ::-1]
+    tails = np.cumsum((_mixed(ranked.astype(_SHINGLE)) * distinct)[:, ::-1], axis=1)[:, ::-1]
+    leads = distinct & (ranked >= 1 << 32) & (left / left[:, :1] >= search.min_similarity)
+
+    passage = np.nonzero(leads)[0]
+    variant = owners_of(offsets)[starts[passage]]
+    source, page, offset = (variants[name].to_numpy() for name in ("source_id", "page", "offset"))
+    place = starts[passage] + (page * PAGE_WORDS + offset - offsets[:-1])[variant]
+    key = _mixed(_mixed(source[variant]) + place.astype(np.uint64)) + ranked[leads].astype(_SHINGLE)
+    holder = holders[-(ranked[leads].view(np.int64) >> 32)]
+    yield {
+        "key": key.view(np.int64),
+        "tail": tails[leads].view(np.int64) + left[passage, 0],
+        "doc_id": variants["doc_id"].take(variant),
+        "variant": variants["variant"].take(variant),
+        "held_earlier": holder < variants["doc_id"].to_numpy()[variant],
+    }
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each value, such that sums of them tell sets apart."""
+    values = values.astype(np.uint64)
+    for multiplier in odd_multipliers(2):
+        values *= multiplier
+        values ^= values >> np.uint64(32)
+    return values
+
+
 def _verbatim_twins(unmatched: DataFrame, search: PassageSearch) -> DataFrame:
     def passages(runs: DataFrame) -> DataFrame:
         each = runs.select("doc_id", "start", F.posexplode("keys").alias("step", "key"))
@@ -254,19 +380,21 @@ def _claims_and_pages(search: PassageSearch, batch: pa.RecordBatch) -> dict:
     unclaimed = np.zeros(len(shingles), bool)
     unclaimed[ranges(*overlaps(windows.first, windows.stop, search.hashes)[1:])] = True
 
-    later, sources, shifts = windows.where(is_later), sources[is_later], shifts[is_later]
+    # A document claims its own first occurrences too, so that its variants of them are known.
+    recurs = is_later | (shifts != -offsets[windows.text])
+    later, sources, shifts = windows.where(recurs), sources[recurs], shifts[recurs]
     for vote, *run in zip(*overlaps(later.first, later.stop, search.min_votes, shifts, sources)):
         text = later.text[vote]
         for first, stop, page, offset in _by_page(*run, shifts[vote]):
             source = (sources[vote], page, offset)
             pieces.append((doc_ids[text], first - offsets[text], *source, passages(first, stop)))
-            unclaimed[first:stop] = False
+            unclaimed[first:stop] &= sources[vote] == doc_ids[text]
 
     for run in runs_of(unclaimed):
         text = np.searchsorted(offsets, run[0], "right") - 1
         for first, stop, page, _ in _by_page(*run, -offsets[text]):
             # No page has a negative number, so these stay spread out in the join and meet none.
-            source = (doc_ids[text], -1 - page, 0)
+            source = (doc_ids[text], -1 - page, None)
             pieces.append((doc_ids[text], first - offsets[text], *source, passages(first, stop)))
 
     page_starts = np.concatenate([np.arange(*text, PAGE_WORDS) for text in pairwise(offsets)])
@@ -294,8 +422,7 @@ def _signature_lists(signatures: Windows, starts: list[int], offsets: np.ndarray
 
 
 def _by_page(first: int, stop: int, shift: int) -> Iterator[tuple[int, int, int, int]]:
-    """Cut a range at the pages that it falls on when shifted; what falls before page 0 goes."""
-    first = max(first, -shift)
+    """Cut a range at the pages that it falls on when shifted, also at those before page 0."""
     while first < stop:
         page, offset = divmod(first + shift, PAGE_WORDS)
         yield first, min(first + PAGE_WORDS - offset, stop), page, offset
@@ -318,30 +445,45 @@ def _pages_in_demand(
     return np.unique(places - within_text % PAGE_WORDS)
 
 
-def _verify(
-    search: PassageSearch, fields: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), _CLAIMS_AT_ONCE):
-            for found in _judge(search, batch.slice(first, _CLAIMS_AT_ONCE)):
-                blank = {field.name: pa.nulls(len(found["doc_id"]), field.type) for field in fields}
-                yield pa.RecordBatch.from_pydict(blank | found, fields)
+def _map_claims(
+    claims: DataFrame, kernel: Callable[[pa.RecordBatch], Iterator[dict]], schema: str
+) -> DataFrame:
+    """The rows that ``kernel`` makes of a few claims at a time; columns that it omits are null."""
+    fields = arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _CLAIMS_AT_ONCE):
+                for found in kernel(batch.slice(first, _CLAIMS_AT_ONCE)):
+                    n_rows = len(found["doc_id"])
+                    blank = {field.name: pa.nulls(n_rows, field.type) for field in fields}
+                    yield pa.RecordBatch.from_pydict(blank | found, fields)
+
+    return claims.mapInArrow(apply, schema)
+
+
+def _confirm(search: PassageSearch, claims: pa.RecordBatch) -> Iterator[dict]:
+    """The confirmed ranges alone."""
+    yield next(_judge(search, claims))
 
 
 def _judge(search: PassageSearch, claims: pa.RecordBatch) -> Iterator[dict]:
-    """The confirmed ranges, then the full hashes of the passages that are no verbatim repeats.
+    """The confirmed ranges; then the full hashes, and the variants, of what is no verbatim repeat.
 
     The claims lie end to end, and beside each shingle lies the one that it claims to repeat.
     """
     (own, offsets), (pages, page_offsets) = _unpack(claims["shingles"]), _unpack(claims["original"])
     span, places, claim = search.span, np.arange(len(own)), owners_of(offsets)
     words = places + (claims["start"].to_numpy() - offsets[:-1])[claim]
-    beside = places + (page_offsets[:-1] + claims["offset"].to_numpy() - offsets[:-1])[claim]
+    on_page = places + (claims["offset"].fill_null(0).to_numpy() - offsets[:-1])[claim]
+    beside = on_page + page_offsets[claim]
     original = np.pad(pages, (0, 1)).take(beside, mode="clip")
     is_passage = places + span <= offsets[claim + 1]
-    has_original = is_passage & (beside + span <= page_offsets[claim + 1])
+    is_later = (claims["source_id"].to_numpy() < claims["doc_id"].to_numpy())[claim]
+    names_place = claims["offset"].is_valid().to_numpy(zero_copy_only=False)[claim]
+    has_original = is_passage & (on_page >= 0) & (beside + span <= page_offsets[claim + 1])
 
-    similarity = np.where(has_original, sliding_jaccard(own, original, span), 0)
+    similarity = np.where(has_original & is_later, sliding_jaccard(own, original, span), 0)
     first, stop = runs_of(similarity >= search.min_similarity).T
     begin, last = _shared_ends(own, original, first, stop + span - 1)
     yield {
@@ -354,7 +496,8 @@ def _judge(search: PassageSearch, claims: pa.RecordBatch) -> Iterator[dict]:
 
     faults = offsets_of(own != original)
     is_verbatim = has_original & (faults.take(places + span, mode="clip") == faults[:-1])
-    first, stop = runs_of(is_passage & ~is_verbatim).T
+    differs = is_passage & ~is_verbatim
+    first, stop = runs_of(differs & (is_later | ~names_place)).T
     keys = sliding_window_view(own, span)[ranges(first, stop)] @ odd_multipliers(span)
     yield {
         "doc_id": claims["doc_id"].take(claim[first]),
@@ -362,6 +505,17 @@ def _judge(search: PassageSearch, claims: pa.RecordBatch) -> Iterator[dict]:
         "keys": pa.ListArray.from_arrays(offsets_of(stop - first), keys.view(np.int64)),
     }
 
+    failed = is_later & (similarity < search.min_similarity)
+    for outcome in (failed, ~failed):
+        first, stop = runs_of(differs & names_place & outcome).T
+        yield {
+            **{name: claims[name].take(claim[first]) for name in ("doc_id", "source_id", "page")},
+            "start": words[first],
+            "offset": on_page[first],
+            "shingles": [own[a : b + span - 1].tobytes() for a, b in zip(first, stop)],
+            "failed": failed[first],
+        }
+
 
 def _unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of all rows, end to end, and where each row's begin; null has none."""

@@ -3,12 +3,13 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ebbtide.llm.compact_windows import compact_windows, joint_windows, overlaps, sliding_jaccard
 from ebbtide.llm.queries import repeated_passages
 from ebbtide.llm.repeated_passages import _shared_ends, cut_repeats, find_repeats
-from ebbtide.llm.words import odd_multipliers
+from ebbtide.llm.words import Words, odd_multipliers
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_same_rows, rows_of, sql_rows
@@ -158,3 +159,41 @@ def test_recall_of_edited_passages_made_wholly_of_earlier_phrases(spark, as_if_h
     found = rows_of(repeats["doc_id", "source_doc_id"])
     assert set(found) <= {(n + 100, n) for n in range(len(earlier), len(earlier) + 100)}
     assert len(found) >= 95
+
+
+def near_repeaters(texts, votes=0):
+    """The documents with a passage 0.8 alike to an earlier one's, and so many equal min-hashes."""
+    seen, repeaters = [], set()
+    for doc_id, text in enumerate(texts):
+        shingles = Words.split(pa.array([text])).shingles(5)[:-4]
+        own = [
+            (set(run), set(np.outer(run, odd_multipliers(6)).min(axis=0)))
+            for run in corpus.runs(shingles, 46)
+        ]
+        alike = (x & y for a, x in own for b, y in seen if len(a & b) / len(a | b) >= 0.8)
+        if any(len(equal) >= votes for equal in alike):
+            repeaters.add(doc_id)
+        seen += own
+    return repeaters
+
+
+@pytest.mark.parametrize("route", ["spark", "as_if_huge"])
+def test_variants_of_a_template_meet_beyond_its_first_holder(spark, request, route):
+    request.getfixturevalue(route)
+    draw, texts, alike, suggested = random.Random(3), [], set(), set()
+    for n in range(90):
+        # Forms with two fields, made up for the test. The first is unlike all that follow.
+        fields = ["yz", *(draw.choices("abcd", k=2) for _ in range(6))]
+        forms = [edited(edited(prose(n, 60), 20, mark=a), 38, mark=b) for a, b in fields]
+        if n % 3 == 1:
+            forms[:2] = [f"{forms[0]} {prose(1000 + n, 170)} {forms[1]}"]
+        if n % 3 == 2:
+            forms[0] = f"{forms[0].split(maxsplit=12)[-1]} {prose(1000 + n, 20)}"
+        alike |= {len(texts) + doc_id for doc_id in near_repeaters(forms)}
+        suggested |= {len(texts) + doc_id for doc_id in near_repeaters(forms, votes=3)}
+        texts += forms
+    found = rows_of(find_repeats(documents(spark, texts))["doc_id", "source_doc_id"])
+    repeaters = {doc_id for doc_id, _ in found}
+    assert len(repeaters) >= len(suggested) >= 0.98 * len(alike)
+    assert suggested <= repeaters <= alike
+    assert all(a < b and near_repeaters([texts[a], texts[b]]) for b, a in found)
