@@ -6,13 +6,16 @@
 3. Fingerprints are cut into blocks. Two that lie within the radius have a block with at most
    ``radius // blocks`` differing bits, and items are indexed under all such variants, so an
    equality join finds every such pair.
-4. A hit tells where the item would begin. The item-sized passage there is verified exactly.
+4. An edit can move a fingerprint beyond the radius. So the shingle at every word of a document is
+   also looked up among the items' *anchors*: so many of an item's heaviest shingles that no
+   passage is similar enough without one.
+5. A hit tells where the item would begin. The item-sized passage there is verified exactly.
 """
 
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.llm.grouping import filter_by_ids, fits_broadcast, identified_texts
@@ -23,6 +26,8 @@ from ebbtide.sources.storage import stored_copy
 MAX_WINDOW = 31
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# Shares of weights that were added in different orders differ by less than this.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -71,8 +76,8 @@ def find_leaks(
     Words are runs of letters and digits in lower case, counted from 0. ``similarity`` is the share
     of the item's shingle weight that the best passage holds, the earliest among equals, and
     ``first_word`` is where the first of those shingles begins. A shingle weighs less the more items
-    have it, so a common question template proves little. A verbatim copy is always found; an
-    edited one if one of its windows stays within the radius.
+    have it, so a common question template proves little. Every copy that is similar enough is
+    found, verbatim or edited, unless added words shift its parts by over a tenth of the item.
 
     Items of fewer words than a shingle match nothing, nor do rows of either table without an id
     or a text. Repeated rows count once, other columns are ignored, and an empty table gives no
@@ -87,6 +92,7 @@ def find_leaks(
     classes = _size_classes(items, search)
     index = stored_copy(_index(items, classes, search))
     weights = stored_copy(_shingle_weights(items, search))
+    anchors = _anchors(items, weights, search)
 
     texts = identified_texts(docs).select("doc_id", _word_hashes().alias("words"))
     probes = with_simhash(_windows(texts, classes)).withColumn(
@@ -95,12 +101,16 @@ def find_leaks(
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     is_near = (F.col("probe") == F.col("key")) & (distance <= search.radius)
     hit = ["doc_id", "item", "length", (F.col("start") - F.col("offset")).alias("place")]
+    shingles = _placed_shingles(texts, search)
     if fits_broadcast(index):
+        # The index has dozens of rows for each shingle of an item, so it bounds these two as well.
+        weights, anchors = F.broadcast(weights), F.broadcast(anchors)
         hits = probes.join(F.broadcast(index), is_near).select(*hit, "words")
-        # The index has dozens of rows for each shingle of an item, so it bounds the weights too.
-        weights = F.broadcast(weights)
+        hits = hits.union(shingles.join(anchors, "hash").select(*hit, "words"))
     else:
-        hits = probes.join(index, is_near).select(*hit).distinct().join(texts, "doc_id")
+        hits = probes.join(index, is_near).select(*hit)
+        hits = hits.union(shingles.join(anchors, "hash").select(*hit))
+        hits = hits.distinct().join(texts, "doc_id")
     return _verify(hits, weights, search)
 
 
@@ -170,6 +180,14 @@ def _shingles(words: str, search: LeakSearch) -> Column:
     return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, search.shingle_words)))
 
 
+def _placed_shingles(texts: DataFrame, search: LeakSearch) -> DataFrame:
+    """One row per shingle of ``words``, with its ``start`` and its ``hash``."""
+    last = F.size("words") - search.shingle_words
+    starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
+    shingle = F.slice("words", F.col("start") + 1, search.shingle_words)
+    return texts.withColumn("start", starts).withColumn("hash", F.xxhash64(shingle))
+
+
 def _windows(texts: DataFrame, classes: list[_SizeClass]) -> DataFrame:
     shapes = (
         F.struct(F.lit(each.width).alias("width"), F.lit(each.stride).alias("stride"))
@@ -215,6 +233,22 @@ def _shingle_weights(items: DataFrame, search: LeakSearch) -> DataFrame:
     )
 
 
+def _anchors(items: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
+    """Every ``offset`` of each item's heaviest shingles, until the rest cannot make a match."""
+    of_item = Window.partitionBy("item")
+    lighter = F.sum("weight").over(of_item.orderBy("weight", "hash"))
+    heaviest = (
+        weights.select("item", F.inline("shingles"))
+        .withColumn("share", lighter / F.sum("weight").over(of_item))
+        .where(F.col("share") >= search.min_similarity - _ROUNDING)
+    )
+    return (
+        _placed_shingles(items, search)
+        .join(heaviest, ["item", "hash"], "semi")
+        .select("hash", F.col("start").alias("offset"), "item", "length")
+    )
+
+
 def _verify(hits: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
     """Compare each item with the passage at its hits, a tenth wider to allow for added words."""
     margin = F.ceil(F.col("length") / 10).cast("int")

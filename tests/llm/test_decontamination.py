@@ -109,3 +109,23 @@ def test_recall_of_edited_copies_against_brute_force(spark):
     benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
     found = rows_of(find_leaks(documents(spark, texts), benchmark).select("doc_id", "item_id"))
     assert len(expected.intersection(found)) / len(expected) >= 0.95
+
+
+@pytest.mark.parametrize("route", ["spark", "as_if_huge"])
+def test_every_edited_copy_of_the_shortest_items_is_found(spark, request, route):
+    request.getfixturevalue(route)
+    draw, texts, expected = random.Random(2), [], []
+    items = [prose(n, 30 + n % 3).split() for n in range(60)]
+    for doc_id in range(1200):
+        # Edits made up for the test: a word is replaced, dropped or added.
+        item_id, words, place = doc_id % 60, list(items[doc_id % 60]), draw.randrange(30)
+        dropped, added = draw.choice([(1, 1), (1, 0), (0, 1)])
+        words[place : place + dropped] = ["edit"] * added
+        texts.append(f"{prose(1000 + doc_id, doc_id % 49)} {' '.join(words)} {prose(999, 20)}")
+        shingles = set(runs(items[item_id], 5))
+        share = len(shingles.intersection(runs(texts[-1].split(), 5))) / len(shingles)
+        expected += [(doc_id, item_id, share)] * (share >= 0.8)
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
+    found = find_leaks(documents(spark, texts), benchmark).drop("first_word").collect()
+    assert len(found) == len(expected)
+    assert_same_rows(found, expected)
