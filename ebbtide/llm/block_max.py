@@ -13,9 +13,13 @@ class BlockMaxIndex:
 
     The maxima bound what any row of a block can score. A search opens blocks from the highest
     bound down and stops when the next bound cannot reach its k-th result, so nothing is missed.
+    Only the ``cells``, or pairs of a term and a block, that have postings are stored.
     """
 
     block_size: int
+    n_blocks: int
+    term_starts: np.ndarray
+    cells: np.ndarray
     maxima: np.ndarray
     starts: np.ndarray
     rows: np.ndarray
@@ -28,19 +32,23 @@ class BlockMaxIndex:
         """Index the non-zero entries of a matrix. Alike rows should have nearby numbers."""
         n_blocks = int(rows.max(initial=0)) // block_size + 1
         cells = terms.astype(np.int64) * n_blocks + rows // block_size
-        maxima = np.zeros(n_terms * n_blocks)
-        np.maximum.at(maxima, cells, weights)
-        starts = offsets_of(np.bincount(cells, minlength=len(maxima)))
         order = np.argsort(cells, kind="stable")
+        cells, sizes = np.unique(cells, return_counts=True)
+        starts, weights = offsets_of(sizes), weights[order]
+        maxima = np.maximum.reduceat(weights, starts[:-1])
+        term_starts = np.searchsorted(cells, np.arange(n_terms + 1) * n_blocks)
         in_block = (rows[order] % block_size).astype(np.int32)
-        return cls(block_size, maxima.reshape(n_terms, n_blocks), starts, in_block, weights[order])
+        return cls(block_size, n_blocks, term_starts, cells, maxima, starts, in_block, weights)
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` rows with the highest positive dot products, and these; lower rows win ties."""
+        first, stop = self.term_starts[terms], self.term_starts[terms + 1]
+        held = ranges(first, stop)
+        highest = self.maxima[held] * np.repeat(weights, stop - first)
         # Bounds and scores add the same terms in the same order, so rounding cannot cross them.
-        bounds = np.cumsum(self.maxima[terms] * weights[:, None], axis=0)[-1:].ravel()
+        bounds = np.bincount(self.cells[held] % self.n_blocks, highest)
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         rows, scores, at_once = np.empty(0, np.int64), np.empty(0), 2
         while len(waiting):
@@ -57,8 +65,8 @@ class BlockMaxIndex:
     def _score_blocks(
         self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        cells = (terms[:, None] * self.maxima.shape[1] + blocks).ravel()
-        starts, ends = self.starts[cells], self.starts[cells + 1]
+        cells = (terms[:, None] * self.n_blocks + blocks).ravel()
+        starts, ends = self.starts[np.searchsorted(self.cells, [cells, cells + 1])]
         postings = ranges(starts, ends)
         term, block = np.divmod(np.repeat(np.arange(len(cells)), ends - starts), len(blocks))
         slots = block * self.block_size + self.rows[postings]

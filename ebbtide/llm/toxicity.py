@@ -44,12 +44,13 @@ class NeighbourVote:
     """How many neighbours vote, and the bounds on the model that is sent to every task.
 
     At most ``max_examples`` labelled rows, drawn by a hash of their ids, are learned from. A term
-    needs ``min_odds_ratio`` between the labels, and the ``max_terms`` most telling ones are kept.
+    needs ``min_odds_ratio`` between the labels. Every significant one is kept, unless the caller
+    asks for only the ``max_terms`` most telling.
     """
 
     neighbours: int = 10
     max_examples: int = 30_000
-    max_terms: int = 2048
+    max_terms: int | None = None
     min_odds_ratio: float = 8.0
 
 
@@ -234,8 +235,10 @@ def _telling_terms(
     strong = counts.where(F.abs(F.log(odds_ratio)) >= log(vote.min_odds_ratio))
     bar = log(counts.count() + 1)
     bar -= log(max(strong.where(gain > bar).count(), 1))
-    chosen = strong.where(gain > bar).orderBy(gain.desc(), "term").take(vote.max_terms)
-    return pa.array([row.term for row in chosen], pa.string())
+    chosen = strong.where(gain > bar).orderBy(gain.desc(), "term").select("term")
+    if vote.max_terms is not None:
+        chosen = chosen.limit(vote.max_terms)
+    return pa.array([row.term for row in chosen.collect()], pa.string())
 
 
 def _count_holders(terms: pa.Array, batch: pa.RecordBatch) -> dict:

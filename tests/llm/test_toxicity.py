@@ -92,3 +92,20 @@ def test_held_out_accuracy_on_the_tables(spark, large_dir):
     caught = outcomes.count((1, 1))
     assert caught > 9 * outcomes.count((1, 0)) and caught > 19 * outcomes.count((0, 1))
     assert np.mean([(row.score - row.toxic) ** 2 for row in rows if row.held_out]) < 0.02
+
+
+def test_the_rarest_of_thousands_of_telling_terms_still_count(spark):
+    common = " ".join(f"z{n:03x}" for n in range(2100))
+    insults = [common] * 30 + ["grumbat"] * 15 + [""] * 100
+    docs = documents(spark, [f"{prose(n, 40)} {each}" for n, each in enumerate(insults)])
+    model = fit_toxicity(docs, labels_of(spark, ((n, int(n < 45)) for n in range(145))))
+    (rude,) = model.score(documents(spark, [f"{prose(500, 40)} grumbat"])).collect()
+    assert rude.score > 0.8 and "grumbat" in rude.terms
+    assert set(common.split()) <= set(model.vocabulary.terms.to_pylist())
+
+
+def test_the_index_grows_with_its_entries_only():
+    rows = np.arange(5000)
+    index = BlockMaxIndex.build(rows, rows, rows + 1.0, 5001)
+    assert index.maxima.size == 5000
+    assert index.nearest(np.array([7, 4999, 5000]), np.ones(3), 3)[0].tolist() == [4999, 7]
