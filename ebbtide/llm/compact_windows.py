@@ -115,14 +115,15 @@ def runs_of(flags: np.ndarray) -> np.ndarray:
 
 def sliding_jaccard(left: np.ndarray, right: np.ndarray, span: int) -> np.ndarray:
     """For each place, the exact similarity of the two sets of 32-bit values in the next span."""
-    union = _sliding_distinct(span, left, right)
-    return (_sliding_distinct(span, left) + _sliding_distinct(span, right) - union) / union
+    union = sliding_distinct(span, left, right)
+    return (sliding_distinct(span, left) + sliding_distinct(span, right) - union) / union
 
 
-def _sliding_distinct(span: int, *sequences: np.ndarray) -> np.ndarray:
-    """A value counts in the passages that hold it but not its previous occurrence.
+def sliding_distinct(span: int, *sequences: np.ndarray) -> np.ndarray:
+    """For each place, the number of distinct 32-bit values in the next span of the sequences.
 
-    One sort finds those occurrences, so the cost does not grow with the span.
+    A value counts in the passages that hold it but not its previous occurrence. One sort finds
+    those occurrences, so the cost does not grow with the span.
     """
     starts = np.arange(len(sequences[0]))
     ranked = np.sort(np.concatenate([each.astype(np.int64) << 32 | starts for each in sequences]))

@@ -1,6 +1,8 @@
 import random
+import time
 from collections import defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,12 @@ import pytest
 
 from ebbtide.llm.compact_windows import compact_windows, joint_windows, overlaps, sliding_jaccard
 from ebbtide.llm.queries import repeated_passages
-from ebbtide.llm.repeated_passages import _shared_ends, cut_repeats, find_repeats
+from ebbtide.llm.repeated_passages import (
+    _claims_among_variants,
+    _shared_ends,
+    cut_repeats,
+    find_repeats,
+)
 from ebbtide.llm.words import Words, odd_multipliers
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
@@ -197,3 +204,38 @@ def test_variants_of_a_template_meet_beyond_its_first_holder(spark, request, rou
     assert len(repeaters) >= len(suggested) >= 0.98 * len(alike)
     assert suggested <= repeaters <= alike
     assert all(a < b and near_repeaters([texts[a], texts[b]]) for b, a in found)
+
+
+def test_a_crowd_of_variants_is_matched_across_tiles_with_few_pairs(spark, monkeypatch):
+    claims = []
+
+    def recorded(*arguments):
+        claims.append(_claims_among_variants(*arguments))
+        return claims[-1]
+
+    monkeypatch.setattr("ebbtide.llm.repeated_passages._claims_among_variants", recorded)
+    # Forms made up for the test. With two words of its own, each is just too unlike the others.
+    form, fields = prose(1, 50), [(a, b) for a, b in combinations(range(4, 46), 2) if b - a < 5]
+    crowd = [edited(form, *at, mark=f"own{n}x") for n, at in enumerate(fields * 4)]
+    near = [edited(text, 25, mark=f"again{n}") for n, text in enumerate(crowd[::20])]
+    texts = [form, *crowd, *near]
+    found = rows_of(find_repeats(documents(spark, texts))["doc_id", "source_doc_id"])
+    assert set(found) <= {(1 + len(crowd) + n, 1 + 20 * n) for n in range(len(near))}
+    suggested = near_repeaters(texts, votes=3)
+    assert {doc_id for doc_id, _ in found} >= suggested and len(suggested) >= 0.9 * len(near)
+    assert claims[0].count() < len(texts)
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    repeats = find_repeats(documents(spark, [prose(1, 60)] * 2))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert_same_rows(repeats.select(SPAN), [(1, 0, 60, 0)])
