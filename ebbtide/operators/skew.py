@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.ebbtide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+TASK_ROWS_SETTING = "spark.ebbtide.taskRows"
+DEFAULT_TASK_ROWS = 400_000
 MAX_HOT_KEYS = 4096
 SIEVE_SLOTS = 1 << 22
 
@@ -82,5 +84,19 @@ def sieve(rows: DataFrame, wanted: DataFrame, *key: str, how: str = "left_semi")
     return rows.join(slots, slot == F.col("_slot"), how)
 
 
+def deal(df: DataFrame, n_rows: int, *key: Column | str, by_range: bool = False) -> DataFrame:
+    """Shuffle some ``n_rows`` by key, at most about ``spark.ebbtide.taskRows`` to a task.
+
+    Before it shuffles for an aggregate, Spark combines the rows of each input split. Where nearly
+    every key is unique that saves nothing, and holds or spills the whole split. Dealt rows need no
+    further shuffle, and the number of tasks grows with them instead of the size of each task.
+    """
+    limit = int(df.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    repartition = df.repartitionByRange if by_range else df.repartition
+    if n_rows <= limit:
+        return repartition(*key)
+    return repartition(max(-(-n_rows // limit), _salts(df)), *key)
+
+
 def _salts(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

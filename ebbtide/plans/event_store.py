@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.clock import utc_date
 from ebbtide.operators.ordering import first_per_group
-from ebbtide.operators.skew import sieve
+from ebbtide.operators.skew import deal, sieve
 from ebbtide.schema import LOG_SCHEMA
 from ebbtide.sources.ledger import Ledger
-from ebbtide.sources.storage import Output
+from ebbtide.sources.storage import Output, stored_copy
 from ebbtide.sources.tables import small_table
 
 
@@ -36,18 +36,28 @@ class EventStore:
         self.merge(log.withColumn("batch_date", F.lit(None).cast("date")))
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Add one or more deliveries. A stored event stays; otherwise the earliest copy wins."""
+        """Add one or more deliveries. A stored event stays; otherwise the earliest copy wins.
+
+        Whole rows are shuffled once, into their stored order, in which copies of one date meet.
+        Only ids that are stored already, or that come under several dates, are settled beforehand.
+        """
         ledger = self._ledger()
         stored = self._events_in(ledger)
-        arrivals = first_per_group(deliveries, ["event_id"], ["batch_date"], 1, "_copy")
+        dates = {"first_batch_date": F.col("batch_date"), "event_date": utc_date()}
+        arrivals, nearby = deliveries.withColumns(dates).select(stored.columns), stored
         if ledger.segments:
             # Ids are given on arrival, so their range lets Parquet skip most of the old log.
             lowest, highest = deliveries.agg(F.min("event_id"), F.max("event_id")).first()
             nearby = stored.where(F.col("event_id").between(F.lit(lowest), F.lit(highest)))
-            arrivals = arrivals.join(sieve(nearby, deliveries, "event_id"), "event_id", "left_anti")
-        dates = {"first_batch_date": F.col("batch_date"), "event_date": utc_date()}
+            nearby = sieve(nearby, deliveries, "event_id")
+        contested = stored_copy(_contested_ids(arrivals, nearby))
+        known = contested.where("is_stored")
+        rivals = sieve(arrivals, contested, "event_id")
+        rivals = deal(rivals, rivals.count(), "event_id").join(known, "event_id", "left_anti")
+        new = sieve(arrivals, contested, "event_id", how="left_anti")
+        new = new.unionByName(_earliest(rivals, ["event_id"]))
         with Output(self.spark, self.folder).new_run() as run:
-            ledger.add(run, arrivals.withColumns(dates).select(stored.columns))
+            ledger.add(run, new, sort=_sorted_without_copies)
 
     def _ledger(self) -> Ledger:
         last_merge = Output(self.spark, self.folder).latest()
@@ -56,3 +66,30 @@ class EventStore:
     def _events_in(self, ledger: Ledger) -> DataFrame:
         columns = f"{self.schema}, first_batch_date date, event_date date"
         return ledger.read(like=small_table(self.spark, [], columns))
+
+
+def _contested_ids(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each arriving id that ``is_stored`` already or has several event dates, null being one."""
+    day = F.coalesce(F.unix_date("event_date"), F.lit(1 << 32)).alias("day")
+    ids = arrivals.select("event_id", day)
+    ids = ids.unionByName(stored.select("event_id"), allowMissingColumns=True)
+    return (
+        deal(ids, ids.count(), "event_id")
+        .groupBy("event_id")
+        .agg(
+            F.bool_or(F.isnull("day")).alias("is_stored"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+        )
+        .where("first_day < last_day OR (is_stored AND first_day IS NOT NULL)")
+        .select("event_id", "is_stored")
+    )
+
+
+def _sorted_without_copies(events: DataFrame, order: list[str]) -> DataFrame:
+    ranges = deal(events, events.count(), *order, by_range=True)
+    return _earliest(ranges, order).sortWithinPartitions(order)
+
+
+def _earliest(events: DataFrame, key: list[str]) -> DataFrame:
+    return first_per_group(events, key, ["first_batch_date"], 1, "_copy").drop("_copy")

@@ -40,11 +40,16 @@ class Ledger:
         return self._with_segments(like.limit(0), self.segments)
 
     def add(
-        self, run: Run, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        run: Run,
+        rows: DataFrame,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+        sort: Callable[[DataFrame, list[str]], DataFrame] | None = None,
     ) -> None:
         """Record in ``run`` that the table now also holds ``rows``, which are read twice.
 
         When segments are merged, ``condense`` may put fewer rows that say the same in their place.
+        ``sort`` orders a segment by the given columns, for callers with more to do in that shuffle.
         """
         sizes = [n_rows for _, n_rows in self.segments]
         outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
@@ -52,7 +57,8 @@ class Ledger:
         merged = self._with_segments(rows, self.segments[n_kept:])
         if condense and n_kept < len(sizes):
             merged = condense(merged)
-        ordered = merged.orderBy(*self.partition_by, *self.order)
+        order = [*self.partition_by, *self.order]
+        ordered = sort(merged, order) if sort else merged.orderBy(order)
         n_rows = run.write(self.name, ordered, self.partition_by).count()
         segments = [*self.segments[:n_kept], (run.path(self.name), n_rows)]
         filled = [segment for segment in segments if segment[1]]
