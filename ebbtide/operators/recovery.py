@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.clock import floor_to
-from ebbtide.functions.conditions import has_user
+from ebbtide.functions.conditions import column_named, has_user
 from ebbtide.operators.cleaning import drop_anonymous
-from ebbtide.operators.skew import sieve
+from ebbtide.operators.skew import deal, sieve
 from ebbtide.sources.storage import stored_copy
 
 MAX_GAP_MS = 30 * 60_000
 
 _INSTANT = ["session_id", "ts_ms"]
+_PLAIN_TYPES = ("int", "bigint", "string")
 
 
 def match_unowned(log: DataFrame, max_gap_ms: int = MAX_GAP_MS) -> DataFrame:
@@ -23,8 +24,8 @@ def match_unowned(log: DataFrame, max_gap_ms: int = MAX_GAP_MS) -> DataFrame:
     """
     if max_gap_ms < 0:
         raise ValueError(f"the allowed gap must not be negative, not {max_gap_ms}")
-    unowned = stored_copy(log.where(~has_user().eqNullSafe(True)).distinct())
-    instants = unowned.select(_INSTANT).dropna().distinct()
+    unowned = stored_copy(_each_once(log.where(~has_user().eqNullSafe(True))))
+    instants = unowned.select(_INSTANT).dropna()
     owned = sieve(drop_anonymous(log).dropna(subset=_INSTANT), instants, "session_id")
     candidates = stored_copy(_candidates(instants, owned, max_gap_ms))
     one_user = F.col("least_user") == F.col("greatest_user")
@@ -40,10 +41,17 @@ def match_unowned(log: DataFrame, max_gap_ms: int = MAX_GAP_MS) -> DataFrame:
 def repaired_log(log: DataFrame, matches: DataFrame) -> DataFrame:
     """The owned events and those that ``match_unowned`` has ``recovered``, each once."""
     recovered = drop_anonymous(matches.withColumn("user_id", F.col("recovered_user_id")))
-    owned = drop_anonymous(log).distinct().withColumn("recovered", F.lit(False))
+    owned = _each_once(drop_anonymous(log)).withColumn("recovered", F.lit(False))
     return owned.unionByName(recovered.select(*log.columns, F.lit(True).alias("recovered")))
 
 
+def _each_once(events: DataFrame) -> DataFrame:
+    """``distinct`` in tasks of bounded size, for rows of which few are copies."""
+    # Spark normalizes floats before it compares them, so dealing by one would cost another shuffle.
+    key = [column_named(name) for name, kind in events.dtypes if kind in _PLAIN_TYPES]
+    return deal(events, events.count(), *key).distinct()
+
+
 def _candidates(instants: DataFrame, owned: DataFrame, max_gap_ms: int) -> DataFrame:
     """Per instant, the least and greatest user and the nearest time among its candidates.
 
@@ -52,16 +60,19 @@ def _candidates(instants: DataFrame, owned: DataFrame, max_gap_ms: int) -> DataF
     extremes and no pairs are formed. However busy a session is, a stretch has only so many
     milliseconds.
     """
-    ts_ms = F.col("ts_ms")
+    ts_ms, n_owned, n_instants = F.col("ts_ms"), owned.count(), instants.count()
+    owned = deal(owned, n_owned, *_INSTANT, "user_id")
     owners = owned.groupBy(_INSTANT).agg(
         F.min("user_id").alias("least_user"), F.max("user_id").alias("greatest_user")
     )
     looks = [(ts_ms - max_gap_ms, -1), (ts_ms, -1), (ts_ms, 1), (ts_ms + max_gap_ms, 1)]
+    n_rows = n_owned + len(looks) * n_instants
     looks = F.array(*(F.struct(at.alias("at"), F.lit(side).alias("side")) for at, side in looks))
     # A probe on side -1 sorts before the owners of its time and looks ahead; on side 1, back.
     timeline = owners.withColumns({"at": ts_ms, "side": F.lit(0)}).unionByName(
-        instants.select("*", F.inline(looks)), allowMissingColumns=True
+        instants.distinct().select("*", F.inline(looks)), allowMissingColumns=True
     )
+    timeline = timeline.withColumn("stretch", floor_to("at", max_gap_ms + 1))
     stretch = Window.partitionBy("session_id", "stretch")
     so_far = (Window.unboundedPreceding, Window.currentRow)
     back = stretch.orderBy("at", "side").rowsBetween(*so_far)
@@ -79,7 +90,7 @@ def _candidates(instants: DataFrame, owned: DataFrame, max_gap_ms: int) -> DataF
     }
     gap_ms = F.least(F.abs(F.col("earliest") - ts_ms), F.abs(F.col("latest") - ts_ms))
     return (
-        timeline.withColumn("stretch", floor_to("at", max_gap_ms + 1))
+        deal(timeline, n_rows, "session_id", "stretch")
         .withColumns(seen)
         .where("side != 0")
         .groupBy(_INSTANT)

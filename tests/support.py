@@ -6,6 +6,8 @@ from pathlib import Path
 
 import duckdb
 
+from ebbtide.sources.storage import Run
+
 
 def rows_of(df) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
@@ -70,6 +72,19 @@ def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def written_plans(monkeypatch) -> dict[str, str]:
+    """From now on, the physical plan of each table that a run writes, by the table's name."""
+    plans, write = {}, Run.write
+
+    def recorded(run, name, df, *arguments):
+        with settings(df.sparkSession, {"spark.sql.debug.maxToStringFields": "100"}):
+            plans[name] = physical_plan(df)
+        return write(run, name, df, *arguments)
+
+    monkeypatch.setattr(Run, "write", recorded)
+    return plans
+
+
 @contextmanager
 def settings(spark, overrides: dict[str, str]):
     """Change session settings for the length of a block."""
